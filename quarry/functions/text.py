@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed by Python's str.strip(): ASCII blanks and controls plus Unicode spaces.
-_WS = r"[\s\p{Z}\x1c-\x1f\x85]"
+# White space removed by Python's str.strip(): ASCII blanks and separators plus Unicode spaces.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(col):
@@ -15,7 +16,7 @@ def _c(col):
 
 def strip_all(col: Column | str) -> Column:
     """Remove leading and trailing white space of every kind (tabs and Unicode spaces too)."""
-    return F.regexp_replace(_c(col), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def title_words(col: Column | str) -> Column:

@@ -79,37 +79,41 @@ def column_profile(text_df: DataFrame, columns: Sequence[str] | None = None) ->
     non-missing texts. After removing ',' and '$' a column whose non-missing
     values all read as numbers is 'numeric' and gets min, max and mean (2
     decimals); otherwise it is 'text'. ``null_pct`` has one decimal.
+
+    The cells are first reduced to one row per (column, exact text) with its
+    row count, map-side; the text tests (trimming, number pattern, parsing)
+    then run once per distinct text instead of once per row.
     """
     columns = list(columns or text_df.columns)
-    long = _long_form(text_df, columns, as_text=True)
+    per_value = (_long_form(text_df, columns, as_text=True)
+                 .groupBy("column_name", "position", "value").agg(F.count(F.lit(1)).alias("n")))
     raw = F.col("value")
     missing = raw.isNull() | (strip_all(raw) == "")
     cleaned = F.regexp_replace(raw, "[,$]", "")
     is_number = cleaned.rlike(NUMBER_TEXT)
     number = F.when(~missing & is_number, F.trim(cleaned).try_cast("double"))
-    long = long.select("column_name", "position", F.when(~missing, raw).alias("value"),
-                       missing.alias("missing"), (~missing & ~is_number).alias("not_number"),
-                       number.alias("number"))
-    prof = long.groupBy("column_name", "position").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(~F.col("missing")).alias("non_null"),
-        F.count_distinct("value").alias("distinct"),
+    flagged = per_value.select("column_name", "position", "n", missing.alias("missing"),
+                               (~missing & ~is_number).alias("not_number"), number.alias("number"))
+    present = ~F.col("missing")
+    prof = flagged.groupBy("column_name", "position").agg(
+        F.sum("n").alias("total"),
+        F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count_if(present).alias("distinct"),
         F.count_if("not_number").alias("_bad"),
-        F.min("number").alias("_min"), F.max("number").alias("_max"), F.avg("number").alias("_mean"))
+        F.min("number").alias("_min"), F.max("number").alias("_max"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(F.col("number").isNotNull(), F.col("n"))))
+        .alias("_mean"))
     numeric = (F.col("non_null") > 0) & (F.col("_bad") == 0)
+    null_count = F.col("total") - F.col("non_null")
     return prof.select(
-        "column_name", F.col("position").cast("int"), "total", "non_null",
-        (F.col("total") - F.col("non_null")).alias("null_count"),
-        "distinct", numeric.alias("_numeric"), "_min", "_max", "_mean",
-    ).select(
-        "column_name", "position", F.col("total").cast("long"), F.col("non_null").cast("long"),
-        F.col("null_count").cast("long"),
-        F.round(F.col("null_count") * 100.0 / F.col("total"), 1).alias("null_pct"),
+        "column_name", F.col("position").cast("int"), F.col("total").cast("long"),
+        F.col("non_null").cast("long"), null_count.cast("long").alias("null_count"),
+        F.round(null_count * 100.0 / F.col("total"), 1).alias("null_pct"),
         F.col("distinct").cast("long"),
-        F.when(F.col("_numeric"), "numeric").otherwise("text").alias("type"),
-        F.when(F.col("_numeric"), F.col("_min")).alias("min"),
-        F.when(F.col("_numeric"), F.col("_max")).alias("max"),
-        F.when(F.col("_numeric"), F.round("_mean", 2)).alias("mean"))
+        F.when(numeric, "numeric").otherwise("text").alias("type"),
+        F.when(numeric, F.col("_min")).alias("min"),
+        F.when(numeric, F.col("_max")).alias("max"),
+        F.when(numeric, F.round("_mean", 2)).alias("mean"))
 
 
 def missing_share(df: DataFrame, threshold: float = 20.0) -> DataFrame:

@@ -460,3 +460,63 @@ def text_standardize(spark: SparkSession, root: str) -> DataFrame:
         F.upper("trimmed").alias("upper"), F.char_length("trimmed").alias("name_length"),
         F.substring("trimmed", 1, 3).alias("prefix3"), first.alias("first_word"),
         rest.alias("rest"), F.replace(F.col("trimmed"), F.lit("&"), F.lit("and")).alias("replaced"))
+
+
+# ---------------------------------------------------------------- joins and set operations
+
+def join_chain_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines joined to the catalogue and the office table; revenue per (supplier, office state).
+
+    Catalogue and office table are dimensions: the planner broadcasts them
+    when their measured size is under the broadcast threshold and shuffles
+    otherwise; the feed is never shuffled for the joins in the first case.
+    """
+    feed = _feed(spark, root).select("product_id", "sales_office", "quantity", "unit_price")
+    products = read_table(spark, root, "products").select("product_id", "supplier")
+    offices = read_table(spark, root, "offices").select(F.col("office_name").alias("sales_office"), "state")
+    joined = feed.join(products, "product_id").join(offices, "sales_office")
+    return joined.groupBy("supplier", "state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias("revenue"))
+
+
+JOIN_CHAIN_SALES_SQL = """
+SELECT p.supplier, o.state, count(*)::BIGINT AS lines, coalesce(sum(f.quantity * f.unit_price), 0)::DOUBLE AS revenue
+FROM sales_feed f JOIN products p ON f.product_id = p.product_id JOIN offices o ON f.sales_office = o.office_name
+GROUP BY p.supplier, o.state
+"""
+
+
+def unmatched_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids on one side only: sold but not catalogued, or catalogued but never sold."""
+    sold = _feed(spark, root).groupBy("product_id").agg(F.count(F.lit(1)).alias("feed_rows"))
+    catalogue = read_table(spark, root, "products").select("product_id").distinct()
+    feed_only = sold.join(catalogue, "product_id", "left_anti").select(
+        "product_id", F.lit("feed_only").alias("side"), "feed_rows")
+    catalogue_only = catalogue.join(sold, "product_id", "left_anti").select(
+        "product_id", F.lit("catalogue_only").alias("side"), F.lit(0).cast("long").alias("feed_rows"))
+    return feed_only.unionByName(catalogue_only)
+
+
+UNMATCHED_PRODUCTS_SQL = """
+SELECT product_id, 'feed_only' AS side, count(*)::BIGINT AS feed_rows FROM sales_feed
+WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL) GROUP BY product_id
+UNION ALL
+SELECT DISTINCT product_id, 'catalogue_only', 0::BIGINT FROM products
+WHERE product_id NOT IN (SELECT product_id FROM sales_feed WHERE product_id IS NOT NULL)
+"""
+
+
+def product_set_ops(spark: SparkSession, root: str) -> DataFrame:
+    """Union, intersection and difference of sold product ids and catalogue product ids."""
+    from quarry.operators.relational import set_operations
+    return set_operations(_feed(spark, root), read_table(spark, root, "products"), "product_id")
+
+
+PRODUCT_SET_OPS_SQL = """
+SELECT 'union' AS operation, product_id FROM (SELECT product_id FROM sales_feed UNION SELECT product_id FROM products)
+UNION ALL
+SELECT 'intersect', product_id FROM (SELECT product_id FROM sales_feed INTERSECT SELECT product_id FROM products)
+UNION ALL
+SELECT 'except', product_id FROM (SELECT product_id FROM sales_feed EXCEPT SELECT product_id FROM products)
+"""
