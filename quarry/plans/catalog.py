@@ -87,3 +87,16 @@ FROM (SELECT unnest(embedding) AS x, generate_subscripts(embedding, 1) AS pos FR
       WHERE embedding IS NOT NULL)
 WHERE x IS NOT NULL GROUP BY pos
 """
+
+
+EVENT_PROPS_MAP_SQL = """
+SELECT event_id,
+       CASE WHEN json_valid(props) AND json_type(props::JSON) = 'OBJECT'
+            THEN list_sort(json_keys(props::JSON)) END AS keys,
+       coalesce(CASE WHEN json_valid(props) AND json_type(props::JSON) = 'OBJECT'
+                      AND json_type(props::JSON, '$.k') IN ('BIGINT', 'UBIGINT')
+                     THEN (props::JSON->>'k')::BIGINT END, -1) AS k_value
+FROM events
+"""
+
+JSON_RECORDS_ROUNDTRIP_SQL = "SELECT * FROM products"

@@ -212,3 +212,25 @@ SELECT genre, count(*)::BIGINT AS entries, stddev_pop(global_sales) AS std_pop,
        quantile_cont(global_sales, 0.75) AS p75
 FROM {CHART_SQL} GROUP BY genre
 """
+
+
+PUBLISHER_TOP_REGIONS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY global_sales DESC, publisher))::INT AS rank, *,
+       format('{{:,}}', round(global_sales)::BIGINT) || 'M' AS label
+FROM (SELECT coalesce(publisher, 'Unknown') AS publisher, sum(global_sales) AS global_sales,
+             sum(na_sales) AS na_sales, sum(eu_sales) AS eu_sales, sum(jp_sales) AS jp_sales,
+             sum(other_sales) AS other_sales
+      FROM {CHART_SQL} GROUP BY 1)
+ORDER BY global_sales DESC, publisher LIMIT 15
+"""
+
+STACKED_REGION_OFFSETS_SQL = f"""
+WITH top AS (
+  SELECT coalesce(publisher, 'Unknown') AS publisher, sum(na_sales) AS na, sum(eu_sales) AS eu,
+         sum(jp_sales) AS jp, sum(other_sales) AS ot, sum(global_sales) AS g
+  FROM {CHART_SQL} GROUP BY 1 ORDER BY g DESC, publisher LIMIT 15)
+SELECT publisher, 'North America' AS region, na AS sales, 0.0 AS "offset" FROM top UNION ALL
+SELECT publisher, 'Europe', eu, na FROM top UNION ALL
+SELECT publisher, 'Japan', jp, na + eu FROM top UNION ALL
+SELECT publisher, 'Other', ot, na + eu + jp FROM top
+"""

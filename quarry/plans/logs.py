@@ -131,3 +131,23 @@ UNION ALL
 SELECT 'daily', day, t || ' | ' || rpad(lv, 8, ' ') || ' | ' || msg FROM r, latest
 WHERE rk >= 10 AND day >= latest.d - INTERVAL 7 DAY
 """
+
+
+NDJSON_ROUNDTRIP_SQL = "SELECT * FROM app_logs"
+
+TEXT_REWRITE_SQL = """
+SELECT replace(unnest(string_split(
+  strftime(ts, '%Y-%m-%d %H:%M:%S.%f') || ' | ' || coalesce(level, '') || ' | ' || coalesce(logger, '') || ' | '
+  || coalesce(message, ''), chr(10))), 'ERROR', 'ERR') AS line
+FROM app_logs
+"""
+
+STREAM_ROUTE_LOGS_SQL = f"""
+WITH r AS (SELECT ts::DATE AS day, {LEVEL_SQL} AS lv, strftime(ts, '%Y-%m-%d %H:%M:%S') AS t, logger,
+                  coalesce(message, 'None') AS msg FROM app_logs)
+SELECT 'file' AS sink, day, t || ' | ' || rpad(lv, 8, ' ') || ' | ' || logger || ' | ' || msg AS line
+FROM r WHERE lv <> 'UNKNOWN'
+UNION ALL
+SELECT 'console', day, t || ' | ' || rpad(lv, 8, ' ') || ' | ' || logger || ' | ' || msg FROM r
+WHERE lv IN ('ERROR', 'CRITICAL')
+"""

@@ -124,3 +124,39 @@ def normalize_orders_entities(spark: SparkSession, root: str, out_dir: str | Non
         counts = row if counts is None else counts.unionByName(row)
     check = flat.agg(F.lit("rejoined").alias("entity"), F.count(F.lit(1)).alias("rows"), lossless.alias("lossless"))
     return counts.unionByName(check)
+
+
+# ---------------------------------------------------------------- reference queries (DuckDB dialect)
+
+_PIECES_SQL = """list_filter(list_transform(string_split_regex(coalesce(order_items, ''), '[,;]'), lambda p: trim(p)),
+                             lambda p: p <> '')"""
+_ITEM_RE = "'^(.*) x([0-9]+) @ (\\S+)$'"
+
+NORMALIZE_ORDERS_1NF_SQL = f"""
+WITH o AS (SELECT *, {_PIECES_SQL} AS pieces FROM raw_orders),
+x AS (SELECT o.*, unnest(CASE WHEN len(pieces) > 0 THEN pieces ELSE [NULL] END) AS piece,
+             unnest(CASE WHEN len(pieces) > 0 THEN range(1, len(pieces) + 1) ELSE [0] END) AS item_no FROM o)
+SELECT order_ref, item_no::INT AS item_no,
+       CASE WHEN regexp_matches(piece, {_ITEM_RE}) THEN trim(regexp_extract(piece, {_ITEM_RE}, 1)) ELSE piece END
+         AS item_name,
+       CASE WHEN regexp_matches(piece, {_ITEM_RE}) THEN TRY_CAST(regexp_extract(piece, {_ITEM_RE}, 2) AS INT) END
+         AS item_quantity,
+       CASE WHEN regexp_matches(piece, {_ITEM_RE})
+            THEN TRY_CAST(regexp_extract(piece, {_ITEM_RE}, 3) AS DECIMAL(18,2)) END AS item_price,
+       order_total, order_date,
+       CASE WHEN contains(trim(cust_name), ' ') THEN split_part(trim(cust_name), ' ', 1) ELSE trim(cust_name) END
+         AS cust_firstname,
+       CASE WHEN contains(trim(cust_name), ' ') THEN trim(cust_name)[strpos(trim(cust_name), ' ') + 1:] END
+         AS cust_lastname,
+       cust_address, cust_email, cust_pass
+FROM x
+"""
+
+ORDER_ITEM_ARRAYS_SQL = f"""
+WITH o AS (SELECT order_ref, list_transform({_PIECES_SQL},
+             lambda p: CASE WHEN regexp_matches(p, {_ITEM_RE}) THEN trim(regexp_extract(p, {_ITEM_RE}, 1)) ELSE p END)
+             AS items FROM raw_orders)
+SELECT order_ref, items, len(items)::INT AS n_items, list_sort(list_distinct(items)) AS distinct_sorted,
+       items[1] AS first_item, items[-1] AS last_item, list_reverse(items) AS reversed
+FROM o
+"""

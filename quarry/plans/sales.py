@@ -520,3 +520,109 @@ SELECT 'intersect', product_id FROM (SELECT product_id FROM sales_feed INTERSECT
 UNION ALL
 SELECT 'except', product_id FROM (SELECT product_id FROM sales_feed EXCEPT SELECT product_id FROM products)
 """
+
+
+# ---------------------------------------------------------------- further reference queries (DuckDB dialect)
+
+CLEAN_SALES_FEED_SQL = f"""
+WITH med AS (SELECT product_id, median(unit_price) AS m FROM sales_feed WHERE unit_price IS NOT NULL
+             GROUP BY product_id),
+s1 AS (SELECT f.product_id, {SALE_DAY_SQL} AS sale_date, coalesce(f.state, o.state) AS state, f.sales_office,
+              f.department, f.item_name, f.quantity, coalesce(f.unit_price, med.m) AS unit_price
+       FROM sales_feed f LEFT JOIN offices o ON o.office_name = f.sales_office
+       LEFT JOIN med ON med.product_id = f.product_id),
+s4 AS (SELECT DISTINCT * FROM s1),
+cap AS (SELECT quantile_cont(unit_price, 0.95) AS c FROM s4)
+SELECT product_id, sale_date, state,
+       CASE department WHEN 'Electronis' THEN 'Electronics' WHEN 'Stationary' THEN 'Stationery'
+         WHEN 'Clothng' THEN 'Clothing' WHEN 'Grocey' THEN 'Grocery' WHEN 'Home and Garden' THEN 'Home & Garden'
+         ELSE department END AS department,
+       item_name AS product_name, quantity,
+       CASE WHEN unit_price > cap.c THEN cap.c ELSE unit_price END AS price
+FROM s4, cap
+"""
+
+DEPARTMENT_MONTH_LONG_SQL = f"""
+WITH d AS (SELECT strftime({SALE_DAY_SQL}, '%Y-%m') AS month, department, quantity FROM sales_feed
+           WHERE {SALE_DAY_SQL} IS NOT NULL AND department IS NOT NULL),
+deps AS (SELECT DISTINCT department FROM d), months AS (SELECT DISTINCT month FROM d),
+cells AS (SELECT department, month, sum(quantity) AS q FROM d GROUP BY ALL)
+SELECT deps.department, months.month, coalesce(cells.q, 0)::BIGINT AS total_quantity
+FROM deps CROSS JOIN months LEFT JOIN cells ON cells.department = deps.department AND cells.month = months.month
+"""
+
+SALES_NULL_REPORT_SQL = """
+SELECT column_name, null_count::BIGINT AS null_count, round(100.0 * null_count / total, 2) AS null_pct
+FROM (UNPIVOT (SELECT count(*) AS total,
+        count(*) - count(feed_file) AS feed_file, count(*) - count(line_no) AS line_no,
+        count(*) - count(received_at) AS received_at, count(*) - count(product_id) AS product_id,
+        count(*) - count(sale_date) AS sale_date, count(*) - count(state) AS state,
+        count(*) - count(sales_office) AS sales_office, count(*) - count(department) AS department,
+        count(*) - count(item_name) AS item_name, count(*) - count(quantity) AS quantity,
+        count(*) - count(unit_price) AS unit_price FROM sales_feed)
+      ON COLUMNS(* EXCLUDE (total)) INTO NAME column_name VALUE null_count)
+"""
+
+SALES_DESCRIBE_ALL_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT feed_file, product_id, sale_date, state, sales_office, department, item_name FROM sales_feed)
+  ON COLUMNS(*) INTO NAME column_name VALUE v),
+names AS (SELECT unnest(['feed_file', 'product_id', 'sale_date', 'state', 'sales_office', 'department',
+                         'item_name']) AS column_name),
+counts AS (SELECT column_name, v, count(*) AS n FROM cells GROUP BY ALL),
+agg AS (SELECT column_name, sum(n)::BIGINT AS count, count(*)::BIGINT AS "unique",
+               arg_min(v, (-n, v)) AS top, max(n)::BIGINT AS freq FROM counts GROUP BY column_name)
+SELECT names.column_name, coalesce(count, 0)::BIGINT AS count, coalesce("unique", 0)::BIGINT AS "unique", top, freq
+FROM names LEFT JOIN agg USING (column_name)
+"""
+
+FLAG_DUPLICATE_SALES_SQL = """
+SELECT feed_file, line_no, product_id, sale_date,
+       row_number() OVER (PARTITION BY feed_file, line_no, received_at, product_id, sale_date, state, sales_office,
+                                       department, item_name, quantity, unit_price) > 1 AS is_repeat,
+       count(*) OVER (PARTITION BY product_id, sale_date) >= 2 AS shares_product_date
+FROM sales_feed
+"""
+
+PRICE_HISTOGRAM_SQL = """
+WITH v AS (SELECT unit_price AS x FROM sales_feed WHERE unit_price IS NOT NULL),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
+bins AS (SELECT i AS bin, lo + (i - 1) * (hi - lo) / 15 AS lower, lo + i * (hi - lo) / 15 AS upper
+         FROM b, range(1, 16) t(i))
+SELECT bin::INT AS bin, lower, upper,
+       (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 15 AND x <= upper)))::BIGINT AS count
+FROM bins
+"""
+
+PRICE_QUANTITY_TREND_SQL = """
+WITH p AS (SELECT unit_price::DOUBLE AS x, quantity::DOUBLE AS y FROM sales_feed
+           WHERE unit_price IS NOT NULL AND quantity IS NOT NULL),
+f AS (SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, min(x) AS lo, max(x) AS hi FROM p
+      HAVING count(DISTINCT x) >= 2)
+SELECT i::INT AS point, lo + i * (hi - lo) / 99 AS x, slope * (lo + i * (hi - lo) / 99) + intercept AS y,
+       slope, intercept
+FROM f, range(0, 100) t(i)
+"""
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM sales_feed"
+
+CSV_NULL_TOKENS_SQL = """
+SELECT DISTINCT feed_file, line_no,
+       CASE WHEN sale_date IN ('n/a', 'N/A', 'TBD', '') THEN NULL ELSE sale_date END AS sale_date,
+       CASE WHEN state IN ('n/a', 'N/A', 'TBD', '') THEN NULL ELSE state END AS state,
+       CASE WHEN department IN ('n/a', 'N/A', 'TBD', '') THEN NULL ELSE department END AS department,
+       quantity, unit_price
+FROM sales_feed
+"""
+
+CSV_ROW_WINDOW_SQL = """
+SELECT feed_file, row_in_file::INT AS row_in_file, line_no, product_id, sale_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_file ORDER BY line_no) AS row_in_file
+  FROM (SELECT DISTINCT feed_file, line_no, product_id, sale_date FROM sales_feed))
+WHERE row_in_file BETWEEN 3 AND 12
+"""
+
+CLUSTERED_WRITE_SQL = "SELECT * FROM sales_feed"
+
+INCREMENTAL_SALES_INGEST_SQL = "SELECT * FROM sales_feed WHERE department = 'Electronics'"

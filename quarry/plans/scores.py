@@ -136,3 +136,13 @@ def smoothed_score_fold(spark: SparkSession, root: str, alpha: float = 0.5, step
         a * F.pow(1 - a, F.col("_later")))
     folded = ranked.groupBy("student_id").agg(F.sum(weight * F.col("x")).alias("smoothed"))
     return counts.join(folded, "student_id", "left").select("student_id", "scores", "smoothed")
+
+
+GRADE_DISTRIBUTION_SQL = """
+WITH g AS (SELECT CASE WHEN score >= 90 THEN 'A' WHEN score >= 80 THEN 'B' WHEN score >= 70 THEN 'C'
+                       WHEN score >= 60 THEN 'D' ELSE 'F' END AS grade FROM score_sheets WHERE score IS NOT NULL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'F']) AS grade)
+SELECT letters.grade, count(g.grade)::BIGINT AS count,
+       count(g.grade) / (SELECT count(*) FROM g)::DOUBLE AS share
+FROM letters LEFT JOIN g USING (grade) GROUP BY letters.grade
+"""

@@ -569,3 +569,128 @@ def intake_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def sparse_column_flags(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
     """Columns of the submitted forms more than ``threshold`` percent missing."""
     return profile.missing_share(read_table(spark, root, "staff_intake"), threshold).drop("position")
+
+
+# ---------------------------------------------------------------- reference queries (DuckDB dialect)
+
+PARQUET_ROUNDTRIP_SQL = """
+SELECT codec, emp_id, emp_name, address FROM (SELECT unnest(['snappy', 'gzip', 'zstd']) AS codec), staff
+"""
+
+DATABASE_TABLE_COPY_SQL = """
+SELECT emp_id, emp_name, emp_title, department, emp_salary, manager_id, hire_date,
+       address.street AS address_street, address.city AS address_city, address.postcode AS address_postcode
+FROM staff
+"""
+
+STAFF_RAISE_UPDATE_SQL = """
+SELECT emp_id, department, emp_salary AS old_salary,
+       CASE WHEN department = 'Engineering' THEN round(emp_salary * 1.1, 2)::DECIMAL(18,2) ELSE emp_salary END
+         AS emp_salary
+FROM staff
+"""
+
+STAFF_PATCH_BY_KEY_SQL = """
+WITH r AS (SELECT * FROM staff_requests WHERE method = 'PATCH'),
+ok AS (SELECT r.* FROM r JOIN staff s USING (emp_id) WHERE r.emp_salary IS NULL OR r.emp_salary > 0),
+p AS (SELECT emp_id, count(*) AS patches,
+             arg_max(emp_name, (received_at, request_id)) FILTER (WHERE emp_name IS NOT NULL) AS n,
+             arg_max(emp_title, (received_at, request_id)) FILTER (WHERE emp_title IS NOT NULL) AS t,
+             arg_max(emp_salary, (received_at, request_id)) FILTER (WHERE emp_salary IS NOT NULL) AS sal
+      FROM ok GROUP BY emp_id)
+SELECT s.emp_id, coalesce(p.n, s.emp_name) AS emp_name, coalesce(p.t, s.emp_title) AS emp_title,
+       coalesce(round(p.sal::DECIMAL(38,10), 2)::DECIMAL(18,2), s.emp_salary) AS emp_salary,
+       coalesce(p.patches, 0)::INT AS patches
+FROM staff s LEFT JOIN p USING (emp_id)
+"""
+
+STAFF_REPLACE_BY_KEY_SQL = """
+WITH r AS (SELECT * FROM staff_requests WHERE method = 'PUT'),
+ok AS (SELECT r.* FROM r JOIN staff s USING (emp_id)
+       WHERE r.emp_name IS NOT NULL AND r.emp_title IS NOT NULL AND r.emp_salary IS NOT NULL AND r.emp_salary > 0),
+p AS (SELECT emp_id, arg_max({'n': emp_name, 't': emp_title, 's': emp_salary}, (received_at, request_id)) AS v
+      FROM ok GROUP BY emp_id)
+SELECT s.emp_id, coalesce(p.v.n, s.emp_name) AS emp_name, coalesce(p.v.t, s.emp_title) AS emp_title,
+       coalesce(round(p.v.s::DECIMAL(38,10), 2)::DECIMAL(18,2), s.emp_salary) AS emp_salary,
+       p.v IS NOT NULL AS replaced
+FROM staff s LEFT JOIN p USING (emp_id)
+"""
+
+STAFF_GUARDED_DELETE_SQL = """
+WITH r AS (SELECT * FROM staff_requests WHERE method = 'DELETE'),
+j AS (SELECT r.request_id, r.emp_id, s.department,
+             row_number() OVER (PARTITION BY r.emp_id ORDER BY r.received_at, r.request_id) AS k
+      FROM r LEFT JOIN staff s USING (emp_id))
+SELECT request_id, emp_id,
+       CASE WHEN department IS NULL THEN 'not_found' WHEN department = 'Executive' THEN 'refused'
+            WHEN k = 1 THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM j
+"""
+
+STAFF_CREATE_WITH_IDS_SQL = """
+WITH r AS (SELECT *, emp_name IS NOT NULL AND emp_title IS NOT NULL AND emp_salary IS NOT NULL AND emp_salary > 0
+                     AS ok FROM staff_requests WHERE method = 'POST'),
+c AS (SELECT request_id, row_number() OVER (ORDER BY received_at, request_id) AS k FROM r WHERE ok)
+SELECT r.request_id, CASE WHEN r.ok THEN 'created' ELSE 'rejected' END AS status,
+       CASE WHEN r.ok THEN (SELECT max(emp_id) FROM staff) + 2 + 2 * (c.k - 1) END AS emp_id,
+       r.emp_name, r.emp_title, round(r.emp_salary::DECIMAL(38,10), 2)::DECIMAL(18,2) AS emp_salary
+FROM r LEFT JOIN c USING (request_id)
+"""
+
+WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+INTAKE_ID_CONFLICTS_SQL = f"""
+WITH ids AS (SELECT trim(id, {WS})::BIGINT AS id FROM staff_intake
+             WHERE regexp_full_match(trim(id, {WS}), '[+-]?[0-9]+')),
+c AS (SELECT id, count(*)::BIGINT AS intake_rows FROM ids GROUP BY id)
+SELECT id, 'exists' AS reason, intake_rows FROM c WHERE id IN (SELECT emp_id FROM staff)
+UNION ALL
+SELECT id, 'repeated', intake_rows FROM c WHERE intake_rows >= 2
+"""
+
+SPARSE_COLUMN_FLAGS_SQL = f"""
+WITH m AS (SELECT count(*) AS total,
+  count(*) FILTER (WHERE intake_id IS NULL) AS intake_id, count(*) FILTER (WHERE batch_id IS NULL) AS batch_id,
+  count(*) FILTER (WHERE record_no IS NULL) AS record_no,
+  count(*) FILTER (WHERE submitted_at IS NULL) AS submitted_at,
+  count(*) FILTER (WHERE id IS NULL OR trim(id, {WS}) = '') AS id,
+  count(*) FILTER (WHERE name IS NULL OR trim(name, {WS}) = '') AS name,
+  count(*) FILTER (WHERE department IS NULL OR trim(department, {WS}) = '') AS department,
+  count(*) FILTER (WHERE salary IS NULL OR trim(salary, {WS}) = '') AS salary,
+  count(*) FILTER (WHERE manager IS NULL OR trim(manager, {WS}) = '') AS manager,
+  count(*) FILTER (WHERE address IS NULL) AS address FROM staff_intake)
+SELECT column_name, 100.0 * missing / total AS missing_pct, 100.0 * missing / total > 20 AS sparse
+FROM (UNPIVOT m ON COLUMNS(* EXCLUDE (total)) INTO NAME column_name VALUE missing)
+"""
+
+VALIDATE_STAFF_INTAKE_SQL = f"""
+WITH t AS (SELECT intake_id, batch_id, trim(id, {WS}) AS id, trim(name, {WS}) AS name,
+                  trim(department, {WS}) AS department, trim(salary, {WS}) AS salary, address FROM staff_intake),
+e AS (SELECT *, list_filter([
+    CASE WHEN id IS NULL THEN 'id_missing' END,
+    CASE WHEN id IS NOT NULL AND NOT regexp_full_match(id, '[+-]?[0-9]+') THEN 'id_invalid' END,
+    CASE WHEN name IS NULL THEN 'name_missing' END,
+    CASE WHEN name IS NOT NULL AND NOT length(name) BETWEEN 2 AND 100 THEN 'name_length' END,
+    CASE WHEN name IS NOT NULL AND NOT contains(name, ' ') THEN 'name_no_space' END,
+    CASE WHEN department IS NULL THEN 'department_missing' END,
+    CASE WHEN department IS NOT NULL AND department NOT IN ('Engineering', 'Executive', 'Marketing', 'Finance')
+         THEN 'department_invalid' END,
+    CASE WHEN salary IS NULL THEN 'salary_missing' END,
+    CASE WHEN salary IS NOT NULL AND NOT regexp_full_match(salary, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 'salary_invalid' END,
+    CASE WHEN regexp_full_match(salary, '[+-]?[0-9]+(\\.[0-9]+)?') AND salary::DOUBLE <= 0
+         THEN 'salary_not_positive' END,
+    CASE WHEN address IS NOT NULL AND (address.street IS NULL OR address.city IS NULL OR address.postcode IS NULL)
+         THEN 'address_incomplete' END,
+    CASE WHEN address IS NOT NULL AND address.postcode IS NOT NULL AND NOT length(address.postcode) BETWEEN 5 AND 10
+         THEN 'postcode_length' END], lambda x: x IS NOT NULL) AS errs FROM t),
+f AS (SELECT *, CASE WHEN len(errs) = 0 AND department = 'Executive' AND salary::DOUBLE < 80000
+                     THEN list_append(errs, 'executive_salary') ELSE errs END AS errors FROM e)
+SELECT intake_id, batch_id, CASE WHEN len(errors) = 0 THEN 'accepted' ELSE 'rejected' END AS status, errors,
+       CASE WHEN len(errors) = 0 THEN id::BIGINT END AS emp_id,
+       CASE WHEN len(errors) = 0 THEN array_to_string(list_transform(regexp_extract_all(name, '\\p{{L}}+|\\P{{L}}+'),
+            lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')
+       END AS emp_name,
+       CASE WHEN len(errors) = 0 THEN department END AS department,
+       CASE WHEN len(errors) = 0 THEN salary::DOUBLE END AS salary
+FROM f
+"""
