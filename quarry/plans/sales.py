@@ -412,6 +412,10 @@ ORDER BY revenue DESC, product_id LIMIT 15
 """
 
 
+# Largest k kept per task by an ordered limit; larger k is served by a distributed rank.
+TOP_K_IN_MEMORY = 100_000
+
+
 def sample_sales(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """A repeatable sample of ``min(n, lines)`` distinct feed lines without replacement.
 
@@ -421,7 +425,12 @@ def sample_sales(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -
     lines = _lines(_feed(spark, root)).select("feed_file", "line_no", "product_id", "sale_date",
                                               "quantity", "unit_price")
     h = F.xxhash64(F.lit(seed), "feed_file", "line_no")
-    return lines.orderBy(h, "feed_file", "line_no").limit(n)
+    order = [h, F.col("feed_file"), F.col("line_no")]
+    if n <= TOP_K_IN_MEMORY:
+        return lines.orderBy(*order).limit(n)
+    # A large n would make every task hold n rows; rank the lines instead.
+    from quarry.operators.ordinal import with_position
+    return with_position(lines, order, "_pos").filter(F.col("_pos") <= n).drop("_pos")
 
 
 def approx_price_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
