@@ -35,9 +35,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_COMMON).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written by ``write_csv`` with a declared schema (no inference pass)."""
-    df = (spark.read.schema(schema).options(**_COMMON).option("multiLine", "true")
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
+    """Read CSV written by ``write_csv`` with a declared schema (no inference pass).
+
+    ``multiline`` allows quoted line breaks inside fields; files are then read
+    whole by one task each. Without it large files are split across tasks.
+    """
+    df = (spark.read.schema(schema).options(**_COMMON).option("multiLine", str(multiline).lower())
           .option("emptyValue", _EMPTY).csv(path))
     return restore_empty(df)
 
