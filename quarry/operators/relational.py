@@ -53,3 +53,21 @@ def found_flags(keys: DataFrame, table: DataFrame, key: str, columns: Sequence[s
     t = table.select(key, *columns).withColumn("_found", F.lit(True))
     return (keys.join(t, key, "left")
             .select(key, F.coalesce("_found", F.lit(False)).alias("found"), *columns))
+
+
+def join_by_position(left: DataFrame, left_order: Sequence[Column], right: DataFrame,
+                     right_order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Align two tables row by row in their orders (``concat(axis=1)``); the shorter side is padded with NULL.
+
+    Both sides get dense positions (range partitioning, no single-task window)
+    and are full-outer joined on them.
+    """
+    from quarry.operators.ordinal import with_position
+    lp = with_position(left, left_order, name)
+    rp = with_position(right, right_order, name)
+    return lp.join(rp, name, "full")
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str], count: str = "rows") -> DataFrame:
+    """Key values held by two or more rows (a failed PRIMARY KEY / UNIQUE check), with their row counts."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)).filter(F.col(count) > 1)

@@ -100,3 +100,24 @@ FROM events
 """
 
 JSON_RECORDS_ROUNDTRIP_SQL = "SELECT * FROM products"
+
+
+def embedding_row_stats(spark: SparkSession, root: str, blocks: int = 8) -> DataFrame:
+    """Per vector (axis 1): size, sum, mean, min, max, and the means of ``blocks`` equal slices."""
+    from quarry.functions.arrays import row_stats, split_equal
+    e = read_table(spark, root, "embeddings").filter(F.col("embedding").isNotNull())
+    pieces = split_equal("embedding", blocks)
+    block_means = F.transform(pieces, lambda p: row_stats(p)["mean"])
+    return e.select("vec_id", row_stats("embedding").alias("s"), block_means.alias("block_means")).select(
+        "vec_id", "s.*", "block_means")
+
+
+def event_props_with_defaults(spark: SparkSession, root: str, defaults: dict | None = None) -> DataFrame:
+    """Each event's properties merged with defaults: ``filled`` keeps the event's values, ``forced`` the defaults'."""
+    from quarry.functions.arrays import map_setdefault, map_update
+    defaults = defaults or {"k": "-1", "source": "unknown"}
+    d = F.create_map(*[F.lit(x) for kv in defaults.items() for x in kv])
+    m = F.from_json("props", "map<string,string>")
+    return read_table(spark, root, "events").select(
+        "event_id", map_setdefault(F.coalesce(m, F.create_map().cast("map<string,string>")), d).alias("filled"),
+        map_update(F.coalesce(m, F.create_map().cast("map<string,string>")), d).alias("forced"))

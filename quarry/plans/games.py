@@ -234,3 +234,14 @@ SELECT publisher, 'Europe', eu, na FROM top UNION ALL
 SELECT publisher, 'Japan', jp, na + eu FROM top UNION ALL
 SELECT publisher, 'Other', ot, na + eu + jp FROM top
 """
+
+
+def platform_publisher_side_by_side(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Top platforms and top publishers aligned by rank in one table (rows joined by position)."""
+    from quarry.operators.relational import join_by_position
+    p = platform_top_regions(spark, root, k).select("platform", F.col("global_sales").alias("platform_sales"),
+                                                    F.col("rank").alias("_pr"))
+    q = publisher_top_regions(spark, root, k).select("publisher", F.col("global_sales").alias("publisher_sales"),
+                                                     F.col("rank").alias("_qr"))
+    side = join_by_position(p, [F.col("_pr")], q, [F.col("_qr")], "position")
+    return side.select(F.col("position").cast("int"), "platform", "platform_sales", "publisher", "publisher_sales")

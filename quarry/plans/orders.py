@@ -160,3 +160,59 @@ SELECT order_ref, items, len(items)::INT AS n_items, list_sort(list_distinct(ite
        items[1] AS first_item, items[-1] AS last_item, list_reverse(items) AS reversed
 FROM o
 """
+
+
+def _items_with_amounts(spark: SparkSession, root: str) -> DataFrame:
+    o = _orders(spark, root)
+    pieces = item_pieces("order_items")
+    parsed = F.transform(pieces, lambda p: F.struct(
+        piece_fields(p)[0].alias("name"), piece_fields(p)[1].alias("qty"),
+        piece_fields(p)[2].try_cast("decimal(18,2)").alias("price")))
+    return o.select("order_ref", "order_date", "cust_pass", "order_total", parsed.alias("items"))
+
+
+def order_total_check(spark: SparkSession, root: str, surcharge: float = 4.95) -> DataFrame:
+    """Order totals recomputed from the item list: sum of quantity x price folded over the items.
+
+    ``status`` is 'match', 'surcharge' (stated total is the item sum plus the
+    surcharge), 'mismatch', or 'unknown' when the total or an item amount is missing.
+    """
+    o = _items_with_amounts(spark, root)
+    amounts = F.transform("items", lambda it: it["qty"] * it["price"])
+    complete = F.forall("items", lambda it: it["qty"].isNotNull() & it["price"].isNotNull())
+    items_total = F.aggregate(amounts, F.lit(0).cast("decimal(28,2)"),
+                              lambda acc, x: (acc + F.coalesce(x, F.lit(0))).cast("decimal(28,2)"))
+    diff = F.col("order_total") - F.col("items_total")
+    status = (F.when(F.col("order_total").isNull() | ~F.col("_complete"), "unknown")
+              .when(diff == 0, "match").when(diff == F.lit(surcharge).cast("decimal(18,2)"), "surcharge")
+              .otherwise("mismatch"))
+    return (o.select("order_ref", "order_total", F.size("items").alias("n_items"),
+                     complete.alias("_complete"), items_total.cast("decimal(28,2)").alias("items_total"))
+            .select("order_ref", "n_items", "order_total", "items_total", diff.alias("difference"),
+                    status.alias("status")))
+
+
+def customer_item_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: items of the latest order against all items of earlier orders.
+
+    new_items = latest minus earlier, repeat_items = both, all_items = union
+    (distinct, sorted). The latest order is a ``max_by`` aggregate and the
+    earlier items are distinct (customer, item) pairs, so a customer with many
+    orders is never gathered as a list of orders.
+    """
+    o = _items_with_amounts(spark, root).select(
+        "cust_pass", "order_ref", "order_date", F.transform("items", lambda it: it["name"]).alias("names"))
+    latest = o.groupBy("cust_pass").agg(F.max_by(F.struct("order_ref", "names"),
+                                                 F.struct("order_date", "order_ref")).alias("_l"))
+    latest = latest.select("cust_pass", F.col("_l.order_ref").alias("latest_order"),
+                           F.array_sort(F.array_distinct("_l.names")).alias("latest_items"))
+    earlier = (o.join(latest.select("cust_pass", "latest_order"), "cust_pass")
+               .filter(F.col("order_ref") != F.col("latest_order"))
+               .select("cust_pass", F.explode("names").alias("item")).distinct()
+               .groupBy("cust_pass").agg(F.array_sort(F.collect_list("item")).alias("earlier_items")))
+    j = latest.join(earlier, "cust_pass", "left").withColumn(
+        "earlier_items", F.coalesce("earlier_items", F.array().cast("array<string>")))
+    return j.select("cust_pass", "latest_order", "latest_items", "earlier_items",
+                    F.array_sort(F.array_except("latest_items", "earlier_items")).alias("new_items"),
+                    F.array_sort(F.array_intersect("latest_items", "earlier_items")).alias("repeat_items"),
+                    F.array_sort(F.array_union("latest_items", "earlier_items")).alias("all_items"))

@@ -635,3 +635,76 @@ WHERE row_in_file BETWEEN 3 AND 12
 CLUSTERED_WRITE_SQL = "SELECT * FROM sales_feed"
 
 INCREMENTAL_SALES_INGEST_SQL = "SELECT * FROM sales_feed WHERE department = 'Electronics'"
+
+
+# ---------------------------------------------------------------- further reports
+
+def price_vs_product_median(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed line's price beside its product's median price: deviation, absolute and squared.
+
+    The group statistic is an aggregate joined back to the rows (no window over
+    a product, which could hold a large share of the feed).
+    """
+    feed = _lines(_feed(spark, root)).select("feed_file", "line_no", "product_id", "unit_price")
+    med = clean.group_median(_feed(spark, root), "product_id", "unit_price", "product_median")
+    dev = F.col("unit_price") - F.col("product_median")
+    return feed.join(med, "product_id", "left").select(
+        "feed_file", "line_no", "product_id", "unit_price", "product_median", dev.alias("deviation"),
+        F.abs(dev).alias("abs_deviation"), F.pow(dev, 2).alias("squared_deviation"))
+
+
+PRICE_VS_PRODUCT_MEDIAN_SQL = """
+WITH m AS (SELECT product_id, median(unit_price) AS product_median FROM sales_feed WHERE unit_price IS NOT NULL
+           GROUP BY product_id),
+l AS (SELECT DISTINCT feed_file, line_no, product_id, unit_price FROM sales_feed)
+SELECT feed_file, line_no, product_id, unit_price, product_median, unit_price - product_median AS deviation,
+       abs(unit_price - product_median) AS abs_deviation, pow(unit_price - product_median, 2) AS squared_deviation
+FROM l LEFT JOIN m USING (product_id)
+"""
+
+
+def feed_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first and the last ``n`` feed lines in arrival order (received_at, feed_file, line_no)."""
+    lines = _lines(_feed(spark, root)).select("received_at", "feed_file", "line_no", "product_id", "quantity")
+    order = [F.col("received_at"), F.col("feed_file"), F.col("line_no")]
+    head = lines.orderBy(*order).limit(n).withColumn("end", F.lit("head"))
+    tail = lines.orderBy(*[c.desc() for c in order]).limit(n).withColumn("end", F.lit("tail"))
+    return head.unionByName(tail).select("end", "received_at", "feed_file", "line_no", "product_id", "quantity")
+
+
+FEED_HEAD_TAIL_SQL = """
+(SELECT 'head' AS "end", received_at, feed_file, line_no, product_id, quantity
+ FROM (SELECT DISTINCT * FROM sales_feed) ORDER BY received_at, feed_file, line_no LIMIT 5)
+UNION ALL
+(SELECT 'tail', received_at, feed_file, line_no, product_id, quantity
+ FROM (SELECT DISTINCT * FROM sales_feed) ORDER BY received_at DESC, feed_file DESC, line_no DESC LIMIT 5)
+"""
+
+
+def sales_table_info(spark: SparkSession, root: str) -> DataFrame:
+    """``info()`` of the feed: per column its position, type and non-NULL count, plus the row count."""
+    feed = _feed(spark, root)
+    types = dict(feed.dtypes)
+    wide = feed.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in feed.columns])
+    return wide.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+                 F.col(c).alias("non_null")) for i, c in enumerate(feed.columns)]))).select(
+        "position", "column_name", "data_type", "non_null", F.col("_rows").alias("rows"))
+
+
+def product_sales_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every product id of the catalogue or the feed, with catalogue fields and feed totals (full outer join)."""
+    sold = _feed(spark, root).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("feed_rows"), F.sum("quantity").alias("quantity"))
+    catalogue = read_table(spark, root, "products").select("product_id", "item_name", "department")
+    return catalogue.join(sold, "product_id", "full").select(
+        "product_id", "item_name", "department", F.coalesce("feed_rows", F.lit(0)).alias("feed_rows"),
+        "quantity", F.col("item_name").isNotNull().alias("in_catalogue"))
+
+
+PRODUCT_SALES_COVERAGE_SQL = """
+SELECT coalesce(p.product_id, s.product_id) AS product_id, p.item_name, p.department,
+       coalesce(s.feed_rows, 0)::BIGINT AS feed_rows, s.quantity, p.item_name IS NOT NULL AS in_catalogue
+FROM products p FULL JOIN (SELECT product_id, count(*) AS feed_rows, sum(quantity) AS quantity FROM sales_feed
+                           GROUP BY product_id) s ON p.product_id = s.product_id
+"""
