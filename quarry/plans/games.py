@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import reshape
 from quarry.operators.relational import top_k
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 REGIONS = [("North America", "na_sales"), ("Europe", "eu_sales"), ("Japan", "jp_sales"),
@@ -144,18 +145,16 @@ SELECT rank, title, platform, {YEAR_SQL} AS year, genre, coalesce(publisher, 'Un
 
 def genre_platform_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Global sales by genre (rows) and platform (columns), empty cells 0."""
-    rows = chart(spark, root)
-    platforms = reshape.distinct_values(rows, "platform")
-    cells = rows.groupBy("genre", "platform").agg(F.sum("global_sales").alias("s"))
+    cells = materialize(chart(spark, root).groupBy("genre", "platform").agg(F.sum("global_sales").alias("s")))
+    platforms = reshape.distinct_values(cells, "platform")
     return reshape.pivot_sum(cells, "genre", "platform", "s", platforms,
                              [reshape.safe_name(p) for p in platforms], fill=0.0)
 
 
 def region_genre_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Regional sales transposed: one row per region, one column per genre."""
-    rows = chart(spark, root)
-    genres = reshape.distinct_values(rows, "genre")
-    per_genre = rows.groupBy("genre").agg(*[F.sum(c).alias(c) for _, c in REGIONS])
+    per_genre = materialize(chart(spark, root).groupBy("genre").agg(*[F.sum(c).alias(c) for _, c in REGIONS]))
+    genres = reshape.distinct_values(per_genre, "genre")
     long = per_genre.select("genre", F.inline(F.array(*[
         F.struct(F.lit(name).alias("region"), F.lit(i).alias("_ord"), F.col(c).alias("s"))
         for i, (name, c) in enumerate(REGIONS)])))

@@ -17,7 +17,7 @@ from quarry.functions.dates import month_end, month_label, parse_mixed_date, wee
 from quarry.functions.dates import day_name, month_name
 from quarry.operators import clean, profile, reshape
 from quarry.operators.relational import top_k
-from quarry.session import output_path
+from quarry.session import materialize, output_path
 from quarry.sources.tables import read_table
 
 # SQL (DuckDB dialect) for the four accepted sale-date layouts, used by the reference queries below.
@@ -51,9 +51,14 @@ def _dated(feed: DataFrame) -> DataFrame:
             .filter(F.col("sale_day").isNotNull() & F.col("department").isNotNull()))
 
 
-def _lines(feed: DataFrame) -> DataFrame:
-    """One row per (feed_file, line_no); copies of a line are identical."""
-    return feed.dropDuplicates(["feed_file", "line_no"])
+def _lines(feed: DataFrame, *cols: str) -> DataFrame:
+    """One row per (feed_file, line_no) with the given columns.
+
+    Copies of a line are identical, so a hash-aggregated ``distinct`` over the
+    selected columns (which include the key) keeps exactly one row per line.
+    """
+    keep = ["feed_file", "line_no"] + [c for c in cols if c not in ("feed_file", "line_no")]
+    return feed.select(*keep).distinct()
 
 
 # ---------------------------------------------------------------- calendar reports
@@ -76,7 +81,7 @@ GROUP BY ALL
 
 def _month_cells(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """(department, month, quantity) cells and the sorted list of months that have rows."""
-    cells = quantity_by_department_month(spark, root)
+    cells = materialize(quantity_by_department_month(spark, root))
     months = reshape.distinct_values(cells, "month")
     return cells, months
 
@@ -143,8 +148,8 @@ def resample_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Total, average and count of quantities per calendar month (by month end), gaps included."""
     dated = _feed(spark, root).withColumn("sale_day", parse_mixed_date("sale_date")).filter(
         F.col("sale_day").isNotNull())
-    per_month = (dated.groupBy(F.trunc("sale_day", "month").alias("m"))
-                 .agg(F.sum("quantity").alias("total"), F.count("quantity").alias("transactions")))
+    per_month = materialize(dated.groupBy(F.trunc("sale_day", "month").alias("m"))
+                            .agg(F.sum("quantity").alias("total"), F.count("quantity").alias("transactions")))
     cal = _calendar(per_month, F.min("m"), F.max("m"), "MONTH", "m")
     out = cal.join(per_month, "m", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
@@ -170,8 +175,8 @@ def resample_weekly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Quantity per Monday-to-Sunday week labelled by its Sunday, empty weeks as 0."""
     dated = _feed(spark, root).withColumn("sale_day", parse_mixed_date("sale_date")).filter(
         F.col("sale_day").isNotNull())
-    per_week = (dated.groupBy(week_ending_sunday(F.col("sale_day")).alias("week_end"))
-                .agg(F.sum("quantity").alias("total")))
+    per_week = materialize(dated.groupBy(week_ending_sunday(F.col("sale_day")).alias("week_end"))
+                           .agg(F.sum("quantity").alias("total")))
     cal = _calendar(per_week, F.min("week_end"), F.max("week_end"), "WEEK", "week_end")
     return (cal.join(per_week, "week_end", "left")
             .select("week_end", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
@@ -188,7 +193,7 @@ SELECT cal.week_end, coalesce(total, 0)::BIGINT AS total FROM cal LEFT JOIN w US
 
 def parse_sale_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each feed line with its parsed sale day and year, quarter, month and weekday names."""
-    lines = _lines(_feed(spark, root)).select("feed_file", "line_no", "sale_date")
+    lines = _lines(_feed(spark, root), "sale_date")
     day = parse_mixed_date("sale_date")
     return lines.withColumn("sale_day", day).select(
         "feed_file", "line_no", "sale_date", "sale_day",
@@ -245,7 +250,7 @@ def clean_sales_feed(spark: SparkSession, root: str, out_dir: str | None = None)
 def fill_price_group_median(spark: SparkSession, root: str) -> DataFrame:
     """Missing unit prices filled with the median price of the same product."""
     feed = _feed(spark, root)
-    lines = _lines(feed).select("feed_file", "line_no", "product_id", "unit_price")
+    lines = _lines(feed, "product_id", "unit_price")
     filled = clean.fill_group_median(lines, "product_id", "unit_price", out="price", stats_from=feed)
     return filled.select("feed_file", "line_no", "product_id", "unit_price", "price")
 
@@ -261,7 +266,7 @@ FROM l LEFT JOIN m USING (product_id)
 
 def fill_state_from_office(spark: SparkSession, root: str) -> DataFrame:
     """Missing states filled from the office table (exact office name)."""
-    lines = _lines(_feed(spark, root)).select("feed_file", "line_no", "sales_office", "state")
+    lines = _lines(_feed(spark, root), "sales_office", "state")
     return clean.fill_from_lookup(lines, "state", "sales_office", read_table(spark, root, "offices"),
                                   "office_name", "state", out="state_filled")
 
@@ -284,7 +289,7 @@ def clip_quantity_quantile(spark: SparkSession, root: str, level: float = 0.95)
     """Quantities capped at their ``level`` quantile over the whole feed."""
     feed = _feed(spark, root)
     cap = clean.quantile_of(feed, "quantity", level)
-    lines = _lines(feed).select("feed_file", "line_no", "quantity")
+    lines = _lines(feed, "quantity")
     return lines.select("feed_file", "line_no", "quantity", cap.alias("cap"),
                         clean.clip_upper(F.col("quantity").cast("double"), cap).alias("quantity_clipped"))
 
@@ -385,7 +390,7 @@ def above_average_price_sales(spark: SparkSession, root: str) -> DataFrame:
     """Feed lines priced strictly above the feed's mean unit price."""
     feed = _feed(spark, root)
     avg = feed.agg(F.avg("unit_price")).scalar()
-    return (_lines(feed).filter(F.col("unit_price") > avg)
+    return (_lines(feed, "product_id", "unit_price").filter(F.col("unit_price") > avg)
             .select("feed_file", "line_no", "product_id", "unit_price"))
 
 
@@ -422,8 +427,7 @@ def sample_sales(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -
     Lines are ordered by a seeded hash of their key and the first ``n`` kept;
     each task keeps only its own best ``n`` (TakeOrderedAndProject).
     """
-    lines = _lines(_feed(spark, root)).select("feed_file", "line_no", "product_id", "sale_date",
-                                              "quantity", "unit_price")
+    lines = _lines(_feed(spark, root), "product_id", "sale_date", "quantity", "unit_price")
     h = F.xxhash64(F.lit(seed), "feed_file", "line_no")
     order = [h, F.col("feed_file"), F.col("line_no")]
     if n <= TOP_K_IN_MEMORY:
@@ -645,7 +649,7 @@ def price_vs_product_median(spark: SparkSession, root: str) -> DataFrame:
     The group statistic is an aggregate joined back to the rows (no window over
     a product, which could hold a large share of the feed).
     """
-    feed = _lines(_feed(spark, root)).select("feed_file", "line_no", "product_id", "unit_price")
+    feed = _lines(_feed(spark, root), "product_id", "unit_price")
     med = clean.group_median(_feed(spark, root), "product_id", "unit_price", "product_median")
     dev = F.col("unit_price") - F.col("product_median")
     return feed.join(med, "product_id", "left").select(
@@ -665,7 +669,7 @@ FROM l LEFT JOIN m USING (product_id)
 
 def feed_head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first and the last ``n`` feed lines in arrival order (received_at, feed_file, line_no)."""
-    lines = _lines(_feed(spark, root)).select("received_at", "feed_file", "line_no", "product_id", "quantity")
+    lines = _lines(_feed(spark, root), "received_at", "product_id", "quantity")
     order = [F.col("received_at"), F.col("feed_file"), F.col("line_no")]
     head = lines.orderBy(*order).limit(n).withColumn("end", F.lit("head"))
     tail = lines.orderBy(*[c.desc() for c in order]).limit(n).withColumn("end", F.lit("tail"))

@@ -65,3 +65,14 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     if out_dir:
         return os.path.join(out_dir, name)
     return scratch_path(spark, name)
+
+
+def materialize(df):
+    """Write a small intermediate result to the shared checkpoint folder and read it from there.
+
+    Used for aggregates that feed both a driver-side decision (pivot values,
+    bounds) and the rest of the plan, so the large input is scanned once and
+    a re-run task after an executor loss reads the same values.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
