@@ -46,6 +46,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline
     return restore_empty(df)
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, date_format: str = "M/d/yyyy",
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed read of a plain CSV export: declared schema, dates in ``date_format``, only ``columns``.
+
+    The projection reaches the scan, so unlisted columns are never parsed.
+    ``M/d/yyyy`` reads both '1/5/2024' and '01/05/2024'.
+    """
+    df = (spark.read.schema(schema).option("header", "true").option("escape", '"')
+          .option("dateFormat", date_format).csv(path))
+    return df.select(*columns) if columns else df
+
+
 def restore_empty(df: DataFrame) -> DataFrame:
     """Turn the empty-field marker back into ''."""
     cols = []

@@ -190,3 +190,12 @@ def test_clustered_layout_laws(spark, tmp_path, data_dir):
     for a, b in zip(ranges, ranges[1:]):
         assert a["hi"] < b["lo"]
     assert back.count() == feed.count()
+
+
+def test_read_csv_typed_parses_unpadded_dates(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    # made-up export rows for the test
+    path.write_text("product_id,sale_date,quantity\nPRD-1,1/5/2024,3\nPRD-2,12/31/2023,\n")
+    df = csv.read_csv_typed(spark, str(path), "product_id STRING, sale_date DATE, quantity INT",
+                            columns=["sale_date", "quantity"])
+    assert [tuple(r) for r in df.collect()] == [(dt.date(2024, 1, 5), 3), (dt.date(2023, 12, 31), None)]
