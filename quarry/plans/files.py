@@ -43,7 +43,7 @@ def csv_row_window(spark: SparkSession, root: str, skip: int = 2, n: int = 10,
     path = output_path(spark, out_dir, "feed_files_csv")
     # All lines of one feed file go to one task, sorted, and become one file.
     (lines.repartition("feed_file").sortWithinPartitions("feed_file", "line_no")
-     .write.mode("overwrite").partitionBy("feed_file").options(**csv._COMMON).csv(path))
+     .write.mode("errorifexists").partitionBy("feed_file").options(**csv._COMMON).csv(path))
     back = csv.read_csv(spark, path, "line_no INT, product_id STRING, sale_date STRING, feed_file STRING")
     numbered = csv.with_row_in_file(back.select("*"))
     return (numbered.filter(F.col("row_in_file").between(skip + 1, skip + n))
@@ -80,11 +80,20 @@ def log_text_line(ts_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS"):
 
 def text_rewrite(spark: SparkSession, root: str, old: str = "ERROR", new: str = "ERR",
                  mode: str = "overwrite", out_dir: str | None = None) -> DataFrame:
-    """Write log records as text lines, read them back, replace ``old`` by ``new`` and rewrite."""
+    """Write log records as text lines, read them back, replace ``old`` by ``new`` and rewrite.
+
+    The folder is this run's own. It is never overwritten while it is read:
+    the replaced lines first go to a second folder of this run, and the
+    first folder is then rewritten from that copy (``mode``: 'overwrite'
+    replaces, 'append' adds the lines a second time).
+    """
     path = output_path(spark, out_dir, "app_logs_text")
-    text.write_lines(read_table(spark, root, "app_logs").select(log_text_line().alias("value")), path, mode)
-    rewritten = text.rewrite_lines(spark, path, F.replace(F.col("value"), F.lit(old), F.lit(new)))
-    return rewritten.select(F.col("value").alias("line"))
+    text.write_lines(read_table(spark, root, "app_logs").select(log_text_line().alias("value")), path)
+    staged = output_path(spark, out_dir, "app_logs_text_replaced")
+    replaced = text.read_lines(spark, path).select(F.replace(F.col("value"), F.lit(old), F.lit(new)).alias("value"))
+    text.write_lines(replaced, staged)
+    text.write_lines(text.read_lines(spark, staged), path, mode)
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 def clustered_write(spark: SparkSession, root: str, files: int | None = None,

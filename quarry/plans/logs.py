@@ -111,9 +111,9 @@ def route_logs(spark: SparkSession, root: str, out_dir: str | None = None, recen
     logs = _logs(spark, root)
     lines = sink_lines(logs, SINKS, recent_days)
     path = output_path(spark, out_dir, "routed_logs")
-    lines.write.mode("overwrite").partitionBy("sink", "day").text(path)
+    lines.write.mode("errorifexists").partitionBy("sink", "day").text(path)
     unknown = logs.filter(normalized_level("level") == "UNKNOWN")
-    unknown.write.mode("overwrite").parquet(output_path(spark, out_dir, "unrouted_logs"))
+    unknown.write.mode("errorifexists").parquet(output_path(spark, out_dir, "unrouted_logs"))
     return lines
 
 

@@ -111,7 +111,7 @@ def normalize_orders_entities(spark: SparkSession, root: str, out_dir: str | Non
     tables = {"customers": customers, "logins": logins, "products": products, "orders": orders,
               "order_items": items}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(output_path(spark, out_dir, f"orders_{name}"))
+        df.write.mode("errorifexists").parquet(output_path(spark, out_dir, f"orders_{name}"))
     rebuilt = (items.join(products, "product_id", "left").join(orders, "order_id")
                .join(customers, "customer_id").join(logins.select("customer_id", "login_id"), "customer_id")
                .select(*flat.columns))

@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     report = profile_path(spark, args.path, fmt)
     if args.out:
-        report.write.mode("overwrite").parquet(args.out)
+        report.write.mode("errorifexists").parquet(args.out)
     for row in report.collect():
         print(" | ".join(f"{k}={v}" for k, v in row.asDict().items()))
 

@@ -240,10 +240,15 @@ def clean_sales(feed: DataFrame, offices: DataFrame, fixes: Mapping[str, str] =
 
 
 def clean_sales_feed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the feed, write it as Parquet (replacing earlier output) and return what was written."""
+    """Clean the feed, write it as Parquet and return what was written.
+
+    Each run writes a new folder (``out_dir/clean_sales``, or a versioned
+    sibling when an earlier run's output is there), which supersedes earlier
+    runs' output without deleting anything the job did not write itself.
+    """
     cleaned = clean_sales(_feed(spark, root), read_table(spark, root, "offices"))
     path = output_path(spark, out_dir, "clean_sales")
-    cleaned.write.mode("overwrite").parquet(path)
+    cleaned.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -276,7 +276,7 @@ def parquet_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None
     parts = []
     for codec in codecs:
         path = output_path(spark, out_dir, f"staff_{codec}")
-        staff.write.mode("overwrite").option("compression", codec).parquet(path)
+        staff.write.mode("errorifexists").option("compression", codec).parquet(path)
         back = spark.read.parquet(path).select("emp_id", "emp_name", "address")
         parts.append(back.select(F.lit(codec).alias("codec"), "*"))
     out = parts[0]
@@ -295,12 +295,12 @@ def database_table_copy(spark: SparkSession, root: str, url: str | None = None,
     """
     url = url or f"jdbc:derby:memory:quarry_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby") else {}
-    table = "STAFF_COPY"
+    table = f"STAFF_COPY_{uuid.uuid4().hex[:8].upper()}"
     flat = _staff(spark, root).select(
         "emp_id", "emp_name", "emp_title", "department", "emp_salary", "manager_id", "hire_date",
         F.col("address.street").alias("address_street"), F.col("address.city").alias("address_city"),
         F.col("address.postcode").alias("address_postcode"))
-    flat.write.mode("overwrite").option("batchsize", batch_size).jdbc(url, table, properties=props)
+    flat.write.mode("errorifexists").option("batchsize", batch_size).jdbc(url, table, properties=props)
     # The writer creates quoted, case-preserving column names.
     bounds = spark.read.jdbc(url, f'(SELECT MIN("emp_id") AS LO, MAX("emp_id") AS HI FROM {table}) b',
                              properties=props).first()
@@ -320,14 +320,14 @@ def staff_raise_update(spark: SparkSession, root: str, department: str = "Engine
     new = s.withColumn("emp_salary", F.when(F.col("department") == department, raised)
                        .otherwise(F.col("emp_salary")))
     path = output_path(spark, out_dir, "staff_raised")
-    new.write.mode("overwrite").parquet(path)
+    new.write.mode("errorifexists").parquet(path)
     after = spark.read.parquet(path).select("emp_id", "emp_salary")
     return s.select("emp_id", "department", F.col("emp_salary").alias("old_salary")).join(after, "emp_id")
 
 
 def _outcome(spark: SparkSession, requests: DataFrame, status, out_dir, name):
     outcomes = requests.select("request_id", "emp_id", status.alias("status"))
-    outcomes.write.mode("overwrite").parquet(output_path(spark, out_dir, name))
+    outcomes.write.mode("errorifexists").parquet(output_path(spark, out_dir, name))
     return outcomes
 
 
@@ -345,7 +345,7 @@ def staff_patch_by_key(spark: SparkSession, root: str, out_dir: str | None = Non
     applied = reqs.filter(F.col("_status") == "applied").withColumn("emp_salary", to_cents("emp_salary"))
     new = changes.patch_by_key(staff, applied, "emp_id", EDITABLE, _arrival(), "patches")
     path = output_path(spark, out_dir, "staff_patched")
-    new.select(*STAFF_COLUMNS).write.mode("overwrite").parquet(path)
+    new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     _outcome(spark, reqs, F.col("_status"), out_dir, "patch_outcomes")
     counts = new.select("emp_id", "patches")
     return spark.read.parquet(path).join(counts, "emp_id").select("emp_id", *EDITABLE, "patches")
@@ -362,7 +362,7 @@ def staff_replace_by_key(spark: SparkSession, root: str, out_dir: str | None = N
     applied = reqs.filter(F.col("_status") == "applied").withColumn("emp_salary", to_cents("emp_salary"))
     new = changes.replace_by_key(staff, applied, "emp_id", EDITABLE, _arrival(), "replaced")
     path = output_path(spark, out_dir, "staff_replaced")
-    new.select(*STAFF_COLUMNS).write.mode("overwrite").parquet(path)
+    new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     _outcome(spark, reqs, F.col("_status"), out_dir, "put_outcomes")
     return spark.read.parquet(path).join(new.select("emp_id", "replaced"), "emp_id").select(
         "emp_id", *EDITABLE, "replaced")
@@ -383,7 +383,7 @@ def staff_guarded_delete(spark: SparkSession, root: str, out_dir: str | None = N
     result = j.select("request_id", "emp_id", outcome.alias("outcome"))
     deleted = result.filter(F.col("outcome") == "deleted").select("emp_id")
     path = output_path(spark, out_dir, "staff_after_delete")
-    staff.join(deleted, "emp_id", "left_anti").select(*STAFF_COLUMNS).write.mode("overwrite").parquet(path)
+    staff.join(deleted, "emp_id", "left_anti").select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     return result
 
 
@@ -411,7 +411,7 @@ def staff_create_with_ids(spark: SparkSession, root: str, start: int | None = No
         F.lit(None).cast("long").alias("manager_id"), F.to_date("received_at").alias("hire_date"),
         F.lit(None).cast(staff.schema["address"].dataType).alias("address"))
     path = output_path(spark, out_dir, "staff_created")
-    staff.select(*STAFF_COLUMNS).unionByName(new_rows).write.mode("overwrite").parquet(path)
+    staff.select(*STAFF_COLUMNS).unionByName(new_rows).write.mode("errorifexists").parquet(path)
     return posts.select("request_id", "status", "emp_id", "emp_name", "emp_title", "emp_salary")
 
 
@@ -465,10 +465,10 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
         F.lit(None).cast(staff.schema["address"].dataType).alias("address"))
     table = new.select(*STAFF_COLUMNS).unionByName(created)
     path = output_path(spark, out_dir, "staff_replayed")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("errorifexists").parquet(path)
     outcomes = k.select("request_id", "method", "emp_id", F.col("_status").alias("status")).unionByName(
         posts.select("request_id", F.lit("POST").alias("method"), "emp_id", "status"))
-    outcomes.write.mode("overwrite").parquet(output_path(spark, out_dir, "request_outcomes"))
+    outcomes.write.mode("errorifexists").parquet(output_path(spark, out_dir, "request_outcomes"))
     return spark.read.parquet(path)
 
 
@@ -478,12 +478,12 @@ def validate_staff_intake(spark: SparkSession, root: str, out_dir: str | None =
     """Judge every submitted form; write accepted records and a quarantine of rejected ones."""
     judged = quality.validate_intake(read_table(spark, root, "staff_intake"))
     path = output_path(spark, out_dir, "intake_judged")
-    judged.write.mode("overwrite").parquet(path)
+    judged.write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
-    back.filter(F.col("status") == "accepted").drop("errors").write.mode("overwrite").parquet(
+    back.filter(F.col("status") == "accepted").drop("errors").write.mode("errorifexists").parquet(
         output_path(spark, out_dir, "intake_validated"))
     back.filter(F.col("status") == "rejected").select("intake_id", "batch_id", "errors").write.mode(
-        "overwrite").parquet(output_path(spark, out_dir, "intake_quarantine"))
+        "errorifexists").parquet(output_path(spark, out_dir, "intake_quarantine"))
     return back.select("intake_id", "batch_id", "status", "errors", "emp_id", "emp_name", "department", "salary")
 
 
@@ -547,7 +547,7 @@ def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None =
         to_cents("salary").alias("emp_salary"), F.lit(None).cast("long").alias("manager_id"),
         F.lit(None).cast("date").alias("hire_date"), "address")
     path = output_path(spark, out_dir, "staff_loaded")
-    staff.select(*STAFF_COLUMNS).unionByName(new_rows).write.mode("overwrite").parquet(path)
+    staff.select(*STAFF_COLUMNS).unionByName(new_rows).write.mode("errorifexists").parquet(path)
     return result
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,10 +59,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """Where a job writes ``name``: under ``out_dir`` when given, else a fresh scratch path."""
+    """A location that does not exist yet where a job writes ``name``.
+
+    Under ``out_dir`` it is ``out_dir/name``, or ``out_dir/name-<id>`` when an
+    earlier run left ``name`` there; without ``out_dir`` it is a fresh folder
+    under the checkpoint folder. Jobs never delete or overwrite what they did
+    not write themselves in the same run.
+    """
     if out_dir:
-        return os.path.join(out_dir, name)
+        candidate = f"{out_dir.rstrip('/')}/{name}"
+        if not path_exists(spark, candidate):
+            return candidate
+        return f"{candidate}-{uuid.uuid4().hex[:12]}"
     return scratch_path(spark, name)
 
 

@@ -30,7 +30,7 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write with a header line; fields holding ',', quotes or line breaks are quoted."""
     df.write.mode(mode).options(**_COMMON).csv(path)
 

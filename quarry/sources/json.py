@@ -23,7 +23,7 @@ def record_json(cols: Sequence[str]) -> Column:
 
 
 def write_record_arrays(df: DataFrame, path: str, rows_per_document: int = 50_000,
-                        mode: str = "overwrite") -> None:
+                        mode: str = "errorifexists") -> None:
     """Write the table as JSON documents, each an array of record objects.
 
     Rows are dealt into ``ceil(rows / rows_per_document)`` shards by a hash of
@@ -65,7 +65,7 @@ def keyed_document(df: DataFrame, key: str, orient: str) -> DataFrame:
     raise ValueError(f"unknown orient {orient!r}")
 
 
-def write_ndjson(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line, microsecond timestamps."""
     df.write.mode(mode).options(**_JSON_OPTS).json(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``key``.
 
     Every key value lands in exactly one file, files cover disjoint key

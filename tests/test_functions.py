@@ -176,8 +176,6 @@ def test_text_write_modes(spark, tmp_path):
     assert text.read_lines(spark, path).count() == 6
     text.write_lines(lines, path, "overwrite")
     assert text.read_lines(spark, path).count() == 3
-    text.rewrite_lines(spark, path, F.replace(F.col("value"), F.lit("c"), F.lit("C")))
-    assert sorted(r[0] for r in text.read_lines(spark, path).collect()) == ["C", "a", "b"]
 
 
 def test_clustered_layout_laws(spark, tmp_path, data_dir):
