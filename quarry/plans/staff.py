@@ -525,11 +525,11 @@ def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None =
         per_id = state.groupBy("emp_id").agg(
             F.min(F.when(F.coalesce(F.col("applied"), F.lit(False)), F.col("batch_id"))).alias("_first_applied"),
             F.min(F.when(F.col("_clean") & F.col("applied").isNull(), F.col("batch_id"))).alias("_first_open"))
-        verdict = (state.filter(F.col("applied").isNull()).join(per_id, "emp_id")
+        per_batch_outcome = (state.filter(F.col("applied").isNull()).join(per_id, "emp_id")
                    .groupBy("batch_id").agg(
                        F.bool_or(F.col("_first_applied") < F.col("batch_id")).alias("_blocked"),
                        F.bool_or(F.col("_first_open") < F.col("batch_id")).alias("_waiting")))
-        decided = (decided.join(verdict, "batch_id", "left")
+        decided = (decided.join(per_batch_outcome, "batch_id", "left")
                    .withColumn("applied", F.when(F.col("applied").isNotNull(), F.col("applied"))
                                .when(F.coalesce("_blocked", F.lit(False)), F.lit(False))
                                .when(~F.coalesce("_waiting", F.lit(False)), F.lit(True)))
