@@ -44,8 +44,27 @@ def clip_upper(col: Column, cap: Column) -> Column:
 
 
 def quantile_of(df: DataFrame, col: str, q: float) -> Column:
-    """Exact quantile (linear interpolation) of a whole column as a scalar subquery."""
-    return df.agg(F.percentile(F.col(col), F.lit(q))).scalar()
+    """Exact quantile (linear interpolation at q*(n-1)) of a whole column, as a scalar subquery.
+
+    A single ``percentile`` aggregate would merge every distinct value in one
+    final task. Here the values are first counted per distinct value (a
+    partial aggregate), the counts get running totals over range partitions,
+    and only the one or two values around the quantile's rank are picked.
+    NULL when the column has no values.
+    """
+    from quarry.operators.ordinal import with_running_total
+    counts = (df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    cum = with_running_total(counts, [F.col("_v")], "_c", "_cum")
+    n = cum.agg(F.max("_cum")).scalar()
+    h = F.lit(q) * (n - 1)
+    lo, hi = F.floor(h), F.ceil(h)
+
+    def at(k):
+        return F.max(F.when((F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum")), F.col("_v")))
+
+    picked = cum.agg(at(lo).alias("_lo"), at(hi).alias("_hi"))
+    return picked.select(F.col("_lo") + (h - lo) * (F.col("_hi") - F.col("_lo"))).scalar()
 
 
 def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -41,3 +41,26 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return (ordered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running",
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order``.
+
+    Rows are range-partitioned on the (unique) order keys; each range
+    partition computes its own running sum, and a per-partition total table
+    (one row per partition) supplies the offsets. No task sees more than its
+    own key range.
+    """
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()))
+    local = F.sum(weight).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.withColumn("_local", local).checkpoint(eager=True)
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_t"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset"))

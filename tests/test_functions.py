@@ -197,3 +197,25 @@ def test_read_csv_typed_parses_unpadded_dates(spark, tmp_path):
     df = csv.read_csv_typed(spark, str(path), "product_id STRING, sale_date DATE, quantity INT",
                             columns=["sale_date", "quantity"])
     assert [tuple(r) for r in df.collect()] == [(dt.date(2024, 1, 5), 3), (dt.date(2023, 12, 31), None)]
+
+
+def test_exact_quantile_matches_numpy(spark):
+    import numpy as np
+    vals = [5.0, 1.0, 1.0, 3.0, 9.0, 9.0, 9.0, 2.5, None, 7.0, 4.0]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(3)
+    present = [v for v in vals if v is not None]
+    for q in (0.0, 0.25, 0.5, 0.95, 1.0):
+        got = spark.range(1).select(clean.quantile_of(df, "x", q)).first()[0]
+        assert got == pytest.approx(float(np.quantile(present, q)))
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert spark.range(1).select(clean.quantile_of(empty, "x", 0.5)).first()[0] is None
+
+
+def test_running_total(spark):
+    from quarry.operators.ordinal import with_running_total
+    df = spark.range(0, 500, numPartitions=6).select(F.col("id").alias("k"), (F.col("id") % 7).alias("w"))
+    got = with_running_total(df, [F.col("k")], "w", "cum", partitions=4).orderBy("k").collect()
+    acc = 0
+    for r in got:
+        acc += r["w"]
+        assert r["cum"] == acc
