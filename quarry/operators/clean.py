@@ -43,18 +43,27 @@ def clip_upper(col: Column, cap: Column) -> Column:
     return F.when(col > cap, cap).otherwise(col)
 
 
-def quantile_of(df: DataFrame, col: str, q: float) -> Column:
+# Up to this many distinct values one task merges them for an exact quantile.
+QUANTILE_VALUES_IN_ONE_TASK = 1_000_000
+
+
+def quantile_of(df: DataFrame, col: str, q: float,
+                values_in_one_task: int = QUANTILE_VALUES_IN_ONE_TASK) -> Column:
     """Exact quantile (linear interpolation at q*(n-1)) of a whole column, as a scalar subquery.
 
-    A single ``percentile`` aggregate would merge every distinct value in one
-    final task. Here the values are first counted per distinct value (a
-    partial aggregate), the counts get running totals over range partitions,
-    and only the one or two values around the quantile's rank are picked.
-    NULL when the column has no values.
+    The values are first counted per distinct value (a partial aggregate) and
+    that table is materialised. When it is small enough, ``percentile`` with
+    the counts as frequencies finishes in one task. Beyond the bound the
+    counts get running totals over range partitions and only the one or two
+    values around the quantile's rank are picked, so no task holds all
+    distinct values. NULL when the column has no values.
     """
     from quarry.operators.ordinal import with_running_total
-    counts = (df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    from quarry.session import materialize
+    counts = materialize(df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+                         .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    if counts.limit(values_in_one_task + 1).count() <= values_in_one_task:
+        return counts.agg(F.percentile("_v", F.lit(q), F.col("_c"))).scalar()
     cum = with_running_total(counts, [F.col("_v")], "_c", "_cum")
     n = cum.agg(F.max("_cum")).scalar()
     h = F.lit(q) * (n - 1)

@@ -205,8 +205,9 @@ def test_exact_quantile_matches_numpy(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(3)
     present = [v for v in vals if v is not None]
     for q in (0.0, 0.25, 0.5, 0.95, 1.0):
-        got = spark.range(1).select(clean.quantile_of(df, "x", q)).first()[0]
-        assert got == pytest.approx(float(np.quantile(present, q)))
+        for bound in (1_000_000, 2):
+            got = spark.range(1).select(clean.quantile_of(df, "x", q, values_in_one_task=bound)).first()[0]
+            assert got == pytest.approx(float(np.quantile(present, q)))
     empty = spark.createDataFrame([(None,)], "x double")
     assert spark.range(1).select(clean.quantile_of(empty, "x", 0.5)).first()[0] is None
 
