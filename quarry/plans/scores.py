@@ -126,11 +126,13 @@ def smoothed_score_fold(spark: SparkSession, root: str, alpha: float = 0.5, step
         folded = fold_groups(scores, "student_id", ["submitted_at", "course", "term", "score"], "score", step,
                              "smoothed")
         return counts.join(folded, "student_id", "left").select("student_id", "scores", "smoothed")
+    # Rows are numbered newest first (a streaming window); the count per student
+    # comes from the aggregate above, not from a second window that would buffer
+    # a student's rows.
     w = Window.partitionBy("student_id").orderBy(*[c.desc() for c in order])
     later = F.row_number().over(w) - 1           # number of scores after this one
-    cnt = F.count(F.lit(1)).over(Window.partitionBy("student_id"))
-    ranked = scores.select("student_id", F.col("score").cast("double").alias("x"), later.alias("_later"),
-                           cnt.alias("_n"))
+    ranked = (scores.select("student_id", F.col("score").cast("double").alias("x"), later.alias("_later"))
+              .join(counts.select("student_id", F.col("scores").alias("_n")), "student_id"))
     a = F.lit(alpha)
     weight = F.when(F.col("_later") == F.col("_n") - 1, F.pow(1 - a, F.col("_later"))).otherwise(
         a * F.pow(1 - a, F.col("_later")))
