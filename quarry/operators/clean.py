@@ -90,13 +90,14 @@ def flag_repeats(df: DataFrame, pair: Sequence[str], flag: str = "is_repeat",
 
     ``flag``: within k identical rows, k-1 are true. ``shared``: the row's
     ``pair`` values (NULLs equal) occur on two or more rows. Identical rows are
-    first collapsed with a count, the pair counts come from those collapsed
-    rows, and the copies are re-expanded at the end, so no window has to hold a
-    hot key's rows.
+    collapsed with a count and re-expanded at the end; the pair counts are a
+    separate narrow aggregate of the input (two columns, combined map-side).
+    No window has to hold a hot key's rows, and the wide row aggregate is
+    computed once.
     """
     cols = df.columns
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-    pair_counts = copies.groupBy(*pair).agg(F.sum("_k").alias("_pk"))
+    pair_counts = df.groupBy(*pair).agg(F.count(F.lit(1)).alias("_pk"))
     pc = pair_counts.select(*[F.col(c).alias(f"_p_{c}") for c in pair], "_pk")
     cond = None
     for c in pair:

@@ -223,13 +223,17 @@ def clean_sales(feed: DataFrame, offices: DataFrame, fixes: Mapping[str, str] =
     6. Correct misspelt departments.
     7. Drop sales_office.
     8. Cap price at its ``clip_level`` quantile (computed after step 4).
+
+    The rows after step 4 are checkpointed to the shared checkpoint folder.
     """
     step1 = clean.fill_from_lookup(feed, "state", "sales_office", offices, "office_name", "state")
     step2 = clean.fill_group_median(step1, "product_id", "unit_price")
     step3 = step2.withColumn("sale_date", parse_mixed_date("sale_date"))
     keys = ["product_id", "sale_date", "state", "sales_office", "department", "item_name",
             "quantity", "unit_price"]
-    step4 = step3.select(*keys).dropDuplicates(keys)
+    # The deduplicated rows feed both the price cap and the output: materialise
+    # them once instead of running the fill, parse and dedup pipeline twice.
+    step4 = materialize(step3.select(*keys).distinct())
     step5 = step4.withColumnsRenamed({"item_name": "product_name", "unit_price": "price"})
     step6 = clean.replace_values(step5, "department", fixes)
     step7 = step6.drop("sales_office")
