@@ -721,3 +721,44 @@ SELECT coalesce(p.product_id, s.product_id) AS product_id, p.item_name, p.depart
 FROM products p FULL JOIN (SELECT product_id, count(*) AS feed_rows, sum(quantity) AS quantity FROM sales_feed
                            GROUP BY product_id) s ON p.product_id = s.product_id
 """
+
+
+def price_entry_errors(spark: SparkSession, root: str, factor: float = 50.0) -> DataFrame:
+    """Feed lines priced at ``factor`` times their product's median price or more (entry errors).
+
+    The suggested correction divides by 100, the usual slip of a missing
+    decimal point.
+    """
+    dev = price_vs_product_median(spark, root)
+    ratio = F.try_divide(F.col("unit_price"), F.when(F.col("product_median") > 0, F.col("product_median")))
+    return (dev.withColumn("ratio", ratio).filter(F.col("ratio") >= factor)
+            .select("feed_file", "line_no", "product_id", "unit_price", "product_median", "ratio",
+                    (F.col("unit_price") / 100).alias("corrected_price")))
+
+
+PRICE_ENTRY_ERRORS_SQL = f"""
+SELECT feed_file, line_no, product_id, unit_price, product_median, unit_price / product_median AS ratio,
+       unit_price / 100 AS corrected_price
+FROM ({PRICE_VS_PRODUCT_MEDIAN_SQL})
+WHERE product_median > 0 AND unit_price / product_median >= 50
+"""
+
+
+def office_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per office and sale month: quantity sold, quantity returned (negative lines) and return lines."""
+    dated = _feed(spark, root).withColumn("sale_day", parse_mixed_date("sale_date")).filter(
+        F.col("sale_day").isNotNull())
+    q = F.col("quantity")
+    return dated.groupBy("sales_office", month_label(F.col("sale_day")).alias("month")).agg(
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("long").alias("sold"),
+        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("long").alias("returned"),
+        F.count_if(q < 0).cast("long").alias("return_lines"))
+
+
+OFFICE_MONTHLY_RETURNS_SQL = f"""
+SELECT sales_office, strftime({SALE_DAY_SQL}, '%Y-%m') AS month,
+       coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0)::BIGINT AS sold,
+       coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0)::BIGINT AS returned,
+       count(*) FILTER (WHERE quantity < 0)::BIGINT AS return_lines
+FROM sales_feed WHERE {SALE_DAY_SQL} IS NOT NULL GROUP BY ALL
+"""
