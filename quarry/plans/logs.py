@@ -151,3 +151,31 @@ UNION ALL
 SELECT 'console', day, t || ' | ' || rpad(lv, 8, ' ') || ' | ' || logger || ' | ' || msg FROM r
 WHERE lv IN ('ERROR', 'CRITICAL')
 """
+
+
+# Latency written in messages as '<digits> ms'.
+LATENCY_PATTERN = r"([0-9]+) ms"
+
+
+def logger_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Latencies parsed from messages ('... 1524 ms'), per logger and day: count, median and 95th percentile.
+
+    Groups are (logger, day), so each exact percentile holds one day of one
+    logger's distinct latencies.
+    """
+    msg = F.col("message")
+    latency = F.when(msg.rlike(LATENCY_PATTERN), F.regexp_extract(msg, LATENCY_PATTERN, 1).try_cast("long"))
+    rows = _logs(spark, root).select("logger", F.to_date("ts").alias("day"), latency.alias("ms")).filter(
+        F.col("ms").isNotNull())
+    return rows.groupBy("logger", "day").agg(
+        F.count(F.lit(1)).alias("requests"), F.median("ms").alias("p50_ms"),
+        F.percentile("ms", F.lit(0.95)).alias("p95_ms"), F.max("ms").alias("max_ms"))
+
+
+LOGGER_LATENCY_PERCENTILES_SQL = """
+WITH r AS (SELECT logger, ts::DATE AS day, TRY_CAST(regexp_extract(message, '([0-9]+) ms', 1) AS BIGINT) AS ms
+           FROM app_logs WHERE regexp_matches(message, '([0-9]+) ms'))
+SELECT logger, day, count(*)::BIGINT AS requests, quantile_cont(ms, 0.5) AS p50_ms,
+       quantile_cont(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM r WHERE ms IS NOT NULL GROUP BY ALL
+"""
