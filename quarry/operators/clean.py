@@ -43,37 +43,16 @@ def clip_upper(col: Column, cap: Column) -> Column:
     return F.when(col > cap, cap).otherwise(col)
 
 
-# Up to this many distinct values one task merges them for an exact quantile.
-QUANTILE_VALUES_IN_ONE_TASK = 1_000_000
-
-
-def quantile_of(df: DataFrame, col: str, q: float,
-                values_in_one_task: int = QUANTILE_VALUES_IN_ONE_TASK) -> Column:
+def quantile_of(df: DataFrame, col: str, q: float, values_in_one_task: int | None = None) -> Column:
     """Exact quantile (linear interpolation at q*(n-1)) of a whole column, as a scalar subquery.
 
-    The values are first counted per distinct value (a partial aggregate) and
-    that table is materialised. When it is small enough, ``percentile`` with
-    the counts as frequencies finishes in one task. Beyond the bound the
-    counts get running totals over range partitions and only the one or two
-    values around the quantile's rank are picked, so no task holds all
-    distinct values. NULL when the column has no values.
+    See ``quarry.operators.quantiles``: per-value counts, one task below a
+    bound on distinct values, range-partitioned running totals above it.
+    NULL when the column has no values.
     """
-    from quarry.operators.ordinal import with_running_total
-    from quarry.session import materialize
-    counts = materialize(df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-                         .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-    if counts.limit(values_in_one_task + 1).count() <= values_in_one_task:
-        return counts.agg(F.percentile("_v", F.lit(q), F.col("_c"))).scalar()
-    cum = with_running_total(counts, [F.col("_v")], "_c", "_cum")
-    n = cum.agg(F.max("_cum")).scalar()
-    h = F.lit(q) * (n - 1)
-    lo, hi = F.floor(h), F.ceil(h)
-
-    def at(k):
-        return F.max(F.when((F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum")), F.col("_v")))
-
-    picked = cum.agg(at(lo).alias("_lo"), at(hi).alias("_hi"))
-    return picked.select(F.col("_lo") + (h - lo) * (F.col("_hi") - F.col("_lo"))).scalar()
+    from quarry.operators.quantiles import VALUES_IN_ONE_TASK, exact_quantiles
+    bound = VALUES_IN_ONE_TASK if values_in_one_task is None else values_in_one_task
+    return exact_quantiles(df, [], col, [q], ["_q"], bound).select("_q").scalar()
 
 
 def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:

@@ -42,14 +42,16 @@ def null_report(df: DataFrame, decimals: int = 2) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+    from quarry.operators.quantiles import exact_quantiles
     long = _long_form(df, columns, as_text=False).withColumn("value", F.col("value").cast("double"))
     v = F.col("value")
-    return (long.groupBy("column_name", "position").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("p25"), F.percentile(v, F.lit(0.5)).alias("p50"),
-        F.percentile(v, F.lit(0.75)).alias("p75"), F.max(v).alias("max"))
-        .withColumn("count", F.col("count").cast("long")))
+    moments = long.groupBy("column_name", "position").agg(
+        F.count(v).cast("long").alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(long, ["column_name", "position"], "value", [0.25, 0.5, 0.75],
+                                ["p25", "p50", "p75"])
+    return (moments.join(quartiles, ["column_name", "position"], "left")
+            .select("column_name", "position", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -198,11 +198,12 @@ QUALIFY row_number() OVER (PARTITION BY year ORDER BY global_sales DESC, rank) =
 
 def genre_sales_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: entries, population std and quartiles of global sales."""
+    from quarry.operators.quantiles import exact_quantiles
+    rows = chart(spark, root)
     g = F.col("global_sales")
-    return chart(spark, root).groupBy("genre").agg(
-        F.count(F.lit(1)).alias("entries"), F.stddev_pop(g).alias("std_pop"),
-        F.percentile(g, F.lit(0.25)).alias("p25"), F.median(g).alias("median"),
-        F.percentile(g, F.lit(0.75)).alias("p75"))
+    spread = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("entries"), F.stddev_pop(g).alias("std_pop"))
+    quartiles = exact_quantiles(rows, ["genre"], "global_sales", [0.25, 0.5, 0.75], ["p25", "median", "p75"])
+    return spread.join(quartiles, "genre", "left").select("genre", "entries", "std_pop", "p25", "median", "p75")
 
 
 GENRE_SALES_SPREAD_SQL = f"""
