@@ -418,29 +418,42 @@ def staff_create_with_ids(spark: SparkSession, root: str, start: int | None = No
 def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Replay all requests (POST, PUT, PATCH, DELETE) in arrival order and publish the new table.
 
-    Per employee the replay reduces to aggregates: the first effective DELETE
-    cuts off everything after it; the last valid PUT before the cut sets all
-    fields; PATCH fields sent after that PUT (and before the cut) override one
-    by one. POSTs create new employees with fresh ids. Outcomes per request are
-    written beside the table. The result is the new staff table.
+    POSTs create employees with fresh ids (start above the largest id, step 2);
+    from its creation on, a created employee can be changed or deleted like
+    any other. Per employee the replay reduces to aggregates: a request finds
+    the employee only if it arrives after the employee exists; the first
+    effective DELETE cuts off everything after it; the last valid PUT before
+    the cut sets all fields; PATCH fields sent after that PUT (and before the
+    cut) override one by one. Outcomes per request are written beside the
+    table. The result is the new staff table.
     """
     staff = _staff(spark, root)
     reqs = read_table(spark, root, "staff_requests")
     order = _arrival()
-    info = staff.select("emp_id", (F.col("department") == "Executive").alias("_exec"))
-    keyed = reqs.filter(F.col("method") != "POST").join(info, "emp_id", "left")
-    known = F.col("_exec").isNotNull()
+    posts = _post_requests(spark, root, staff).withColumn("emp_salary", to_cents("emp_salary"))
+    created = posts.filter(F.col("status") == "created").select(
+        "emp_id", "emp_name", "emp_title", F.lit(None).cast("string").alias("department"), "emp_salary",
+        F.lit(None).cast("long").alias("manager_id"), F.to_date("received_at").alias("hire_date"),
+        F.lit(None).cast(staff.schema["address"].dataType).alias("address"),
+        F.struct("received_at", "request_id").alias("_born"))
+    people = staff.select(*STAFF_COLUMNS, F.lit(None).cast(created.schema["_born"].dataType).alias("_born")
+                          ).unionByName(created)
+    info = people.select("emp_id", F.coalesce(F.col("department") == "Executive", F.lit(False)).alias("_exec"),
+                         "_born")
+    keyed = (reqs.filter(F.col("method") != "POST").withColumn("_order", order)
+             .join(info, "emp_id", "left"))
+    known = F.col("_exec").isNotNull() & (F.col("_born").isNull() | (F.col("_order") > F.col("_born")))
     valid = (F.when(F.col("method") == "PATCH", F.col("emp_salary").isNull() | (F.col("emp_salary") > 0))
              .when(F.col("method") == "PUT", F.col("emp_name").isNotNull() & F.col("emp_title").isNotNull()
                    & F.col("emp_salary").isNotNull() & (F.col("emp_salary") > 0))
              .otherwise(F.lit(True)))
-    keyed = keyed.withColumn("_valid", valid).withColumn("_order", order)
-    cut = (keyed.filter((F.col("method") == "DELETE") & known & ~F.col("_exec"))
+    keyed = keyed.withColumn("_valid", valid).withColumn("_known", known)
+    cut = (keyed.filter((F.col("method") == "DELETE") & F.col("_known") & ~F.col("_exec"))
            .groupBy("emp_id").agg(F.min("_order").alias("_cut")))
     k = keyed.join(cut, "emp_id", "left")
     before_cut = F.col("_cut").isNull() | (F.col("_order") < F.col("_cut"))
     status = (F.when(~F.col("_valid"), "rejected")
-              .when(~known, "not_found")
+              .when(~F.col("_known"), "not_found")
               .when((F.col("method") == "DELETE") & F.col("_exec"), "refused")
               .when((F.col("method") == "DELETE") & (F.col("_order") == F.col("_cut")), "deleted")
               .when(before_cut & (F.col("method") != "DELETE"), "applied")
@@ -454,18 +467,12 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
     per_patch = patches.groupBy("emp_id").agg(
         *[changes.last_non_null(F.col(f), F.col("_order")).alias(f"_p_{f}") for f in EDITABLE])
     deleted = k.filter(F.col("_status") == "deleted").select("emp_id").distinct()
-    new = staff.join(deleted, "emp_id", "left_anti").join(last_put, "emp_id", "left").join(
+    new = people.join(deleted, "emp_id", "left_anti").join(last_put, "emp_id", "left").join(
         per_patch, "emp_id", "left")
     for f in EDITABLE:
         new = new.withColumn(f, F.coalesce(F.col(f"_p_{f}"), F.col(f"_put.{f}"), F.col(f)))
-    posts = _post_requests(spark, root, staff).withColumn("emp_salary", to_cents("emp_salary"))
-    created = posts.filter(F.col("status") == "created").select(
-        "emp_id", "emp_name", "emp_title", F.lit(None).cast("string").alias("department"), "emp_salary",
-        F.lit(None).cast("long").alias("manager_id"), F.to_date("received_at").alias("hire_date"),
-        F.lit(None).cast(staff.schema["address"].dataType).alias("address"))
-    table = new.select(*STAFF_COLUMNS).unionByName(created)
     path = output_path(spark, out_dir, "staff_replayed")
-    table.write.mode("errorifexists").parquet(path)
+    new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     outcomes = k.select("request_id", "method", "emp_id", F.col("_status").alias("status")).unionByName(
         posts.select("request_id", F.lit("POST").alias("method"), "emp_id", "status"))
     outcomes.write.mode("errorifexists").parquet(output_path(spark, out_dir, "request_outcomes"))

@@ -27,15 +27,34 @@ def _cents(x):
     return Decimal(repr(float(x))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def test_apply_requests_matches_sequential_replay(spark, root, out_dir):
+@pytest.fixture(params=["given", "targets_created"])
+def replay_root(request, spark, root, tmp_path):
+    """The given tables, or a copy whose requests also target employees created earlier in the replay."""
+    if request.param == "given":
+        return root
+    from pyspark.sql import functions as F
+    folder = str(tmp_path / "tables")
+    staff_df = spark.read.parquet(os.path.join(root, "staff.parquet"))
+    staff_df.write.parquet(os.path.join(folder, "staff.parquet"))
+    reqs = spark.read.parquet(os.path.join(root, "staff_requests.parquet"))
+    first_new = staff_df.agg(F.max("emp_id")).first()[0] + 2
+    late = F.col("received_at") > F.lit("2024-06-01").cast("timestamp_ntz")
+    # Some later non-POST requests are pointed at the ids the first POSTs create.
+    retarget = F.when(late & (F.col("method") != "POST") & (F.col("request_id") % 5 == 0),
+                      F.lit(first_new) + 2 * (F.col("request_id") % 3)).otherwise(F.col("emp_id"))
+    reqs.withColumn("emp_id", retarget.cast("long")).write.parquet(os.path.join(folder, "staff_requests.parquet"))
+    return folder
+
+
+def test_apply_requests_matches_sequential_replay(spark, replay_root, out_dir):
+    root = replay_root
     base = pd.read_parquet(os.path.join(root, "staff.parquet"))
     reqs = pd.read_parquet(os.path.join(root, "staff_requests.parquet")).sort_values(
         ["received_at", "request_id"], kind="mergesort")
     table = {int(r.emp_id): {"emp_name": r.emp_name, "emp_title": r.emp_title,
                              "emp_salary": _none(r.emp_salary), "department": r.department}
              for r in base.itertuples()}
-    known = set(table)
-    next_id = max(known) + 2
+    next_id = max(table) + 2
     for r in reqs.itertuples():
         name, title, sal = _none(r.emp_name), _none(r.emp_title), _none(r.emp_salary)
         eid = None if _none(r.emp_id) is None else int(r.emp_id)
@@ -46,11 +65,11 @@ def test_apply_requests_matches_sequential_replay(spark, root, out_dir):
                 next_id += 2
         elif r.method == "PUT":
             ok = name is not None and title is not None and sal is not None and sal > 0
-            if ok and eid in table and eid in known:
+            if ok and eid in table:
                 table[eid].update(emp_name=name, emp_title=title, emp_salary=_cents(sal))
         elif r.method == "PATCH":
             ok = sal is None or sal > 0
-            if ok and eid in table and eid in known:
+            if ok and eid in table:
                 if name is not None:
                     table[eid]["emp_name"] = name
                 if title is not None:
@@ -58,7 +77,7 @@ def test_apply_requests_matches_sequential_replay(spark, root, out_dir):
                 if sal is not None:
                     table[eid]["emp_salary"] = _cents(sal)
         elif r.method == "DELETE":
-            if eid in table and eid in known and table[eid]["department"] != "Executive":
+            if eid in table and table[eid]["department"] != "Executive":
                 del table[eid]
     got = {r["emp_id"]: r for r in staff.staff_apply_requests(spark, root, out_dir=out_dir).collect()}
     assert set(got) == set(table)
