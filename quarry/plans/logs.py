@@ -179,3 +179,16 @@ SELECT logger, day, count(*)::BIGINT AS requests, quantile_cont(ms, 0.5) AS p50_
        quantile_cont(ms, 0.95) AS p95_ms, max(ms) AS max_ms
 FROM r WHERE ms IS NOT NULL GROUP BY ALL
 """
+
+
+def log_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Log records written more than once (identical in every column), with how many copies exist."""
+    logs = _logs(spark, root)
+    return (logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1))
+
+
+LOG_DUPLICATE_RECORDS_SQL = """
+SELECT ts, level, logger, message, ingested_at, count(*)::BIGINT AS copies FROM app_logs
+GROUP BY ALL HAVING count(*) > 1
+"""
