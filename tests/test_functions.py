@@ -236,3 +236,11 @@ def test_grouped_exact_quantiles_match_pandas(spark, bound):
     for g, part in pdf.groupby("g"):
         want = [part["x"].quantile(q) for q in (0.25, 0.5, 0.95)]
         assert got[g] == pytest.approx(want)
+
+
+def test_cli_lists_and_runs_jobs(spark, small, capsys):
+    from quarry import cli
+    registry = cli.jobs()
+    assert {"department_month_totals", "staff_patch_by_key", "route_logs", "join_chain"} <= set(registry)
+    df = registry["grade_distribution"](spark, small)
+    assert [r["grade"] for r in df.orderBy("grade").collect()] == ["A", "B", "C", "D", "F"]
