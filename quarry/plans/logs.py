@@ -192,3 +192,27 @@ LOG_DUPLICATE_RECORDS_SQL = """
 SELECT ts, level, logger, message, ingested_at, count(*)::BIGINT AS copies FROM app_logs
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def late_log_records(spark: SparkSession, root: str, threshold_minutes: int = 60) -> DataFrame:
+    """Per logger and event day: records ingested more than ``threshold_minutes`` after their event time.
+
+    Gives the number of late records, the share of the day's records that
+    were late and the largest delay in seconds.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ingested_at")) / 1_000_000
+    rows = _logs(spark, root).select("logger", F.to_date("ts").alias("day"), delay.alias("_delay"))
+    late = F.col("_delay") > threshold_minutes * 60
+    return rows.groupBy("logger", "day").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).cast("long").alias("late_records"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.max("_delay").alias("max_delay_seconds"))
+
+
+LATE_LOG_RECORDS_SQL = """
+SELECT logger, ts::DATE AS day, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(ts)) / 1e6 > 3600)::BIGINT AS late_records,
+       count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(ts)) / 1e6 > 3600) / count(*) AS late_share,
+       max((epoch_us(ingested_at) - epoch_us(ts)) / 1e6) AS max_delay_seconds
+FROM app_logs GROUP BY ALL
+"""

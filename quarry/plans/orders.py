@@ -216,3 +216,42 @@ def customer_item_changes(spark: SparkSession, root: str) -> DataFrame:
                     F.array_sort(F.array_except("latest_items", "earlier_items")).alias("new_items"),
                     F.array_sort(F.array_intersect("latest_items", "earlier_items")).alias("repeat_items"),
                     F.array_sort(F.array_union("latest_items", "earlier_items")).alias("all_items"))
+
+
+def customer_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: canonical e-mail (trimmed, lower case) and address (trimmed, single blanks).
+
+    ``email_variants`` and ``address_variants`` count the spellings as written
+    on the customer's orders; the canonical form is the most frequent
+    normalised value (ties: smallest).
+    """
+    from quarry.functions.text import strip_all
+    o = _orders(spark, root)
+    email = F.lower(strip_all("cust_email"))
+    address = F.regexp_replace(strip_all("cust_address"), r"\s+", " ")
+    per = o.select("cust_pass", "cust_email", "cust_address", email.alias("_e"), address.alias("_a"))
+    e_counts = per.filter(F.col("_e").isNotNull()).groupBy("cust_pass", "_e").agg(F.count(F.lit(1)).alias("_n"))
+    a_counts = per.groupBy("cust_pass", "_a").agg(F.count(F.lit(1)).alias("_n"))
+    best_e = e_counts.groupBy("cust_pass").agg(F.min_by("_e", F.struct(-F.col("_n"), F.col("_e"))).alias("email"))
+    best_a = a_counts.groupBy("cust_pass").agg(F.min_by("_a", F.struct(-F.col("_n"), F.col("_a"))).alias("address"))
+    variants = per.groupBy("cust_pass").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("cust_email").alias("email_variants"),
+        F.count_distinct("cust_address").alias("address_variants"))
+    return (variants.join(best_e, "cust_pass", "left").join(best_a, "cust_pass", "left")
+            .select("cust_pass", "orders", "email", "email_variants", "address", "address_variants"))
+
+
+CUSTOMER_CONTACTS_SQL = """
+WITH p AS (SELECT cust_pass, cust_email, cust_address,
+                  lower(trim(cust_email, ' ' || chr(9) || chr(10) || chr(13))) AS e,
+                  regexp_replace(trim(cust_address, ' ' || chr(9) || chr(10) || chr(13)), '\\s+', ' ', 'g') AS a
+           FROM raw_orders),
+ec AS (SELECT cust_pass, e, count(*) AS n FROM p WHERE e IS NOT NULL GROUP BY ALL),
+ac AS (SELECT cust_pass, a, count(*) AS n FROM p GROUP BY ALL),
+be AS (SELECT cust_pass, arg_min(e, (-n, e)) AS email FROM ec GROUP BY cust_pass),
+ba AS (SELECT cust_pass, arg_min(a, (-n, a)) AS address FROM ac GROUP BY cust_pass),
+v AS (SELECT cust_pass, count(*)::BIGINT AS orders, count(DISTINCT cust_email)::BIGINT AS email_variants,
+             count(DISTINCT cust_address)::BIGINT AS address_variants FROM p GROUP BY cust_pass)
+SELECT v.cust_pass, orders, email, email_variants, address, address_variants
+FROM v LEFT JOIN be USING (cust_pass) LEFT JOIN ba USING (cust_pass)
+"""

@@ -148,3 +148,49 @@ SELECT letters.grade, count(g.grade)::BIGINT AS count,
        count(g.grade) / (SELECT count(*) FROM g)::DOUBLE AS share
 FROM letters LEFT JOIN g USING (grade) GROUP BY letters.grade
 """
+
+
+def latest_score_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (student, course, term): the latest submission wins (ties: higher score).
+
+    Resubmissions and exact repeats collapse to one row through a ``max_by``
+    aggregate, so a student with many submissions is reduced map-side.
+    """
+    s = _scores(spark, root)
+    latest = F.max_by(F.struct("score", "submitted_at"),
+                      F.struct(F.col("submitted_at"), F.coalesce(F.col("score"), F.lit(-(2 ** 31)))))
+    return (s.groupBy("student_id", "course", "term").agg(latest.alias("_l"), F.count(F.lit(1)).alias("submissions"))
+            .select("student_id", "course", "term", F.col("_l.score").alias("score"),
+                    F.col("_l.submitted_at").alias("submitted_at"), "submissions"))
+
+
+LATEST_SCORE_PER_KEY_SQL = """
+SELECT student_id, course, term, arg_max({'s': score, 't': submitted_at},
+         (submitted_at, coalesce(score, -2147483648))).s AS score,
+       max(submitted_at) AS submitted_at, count(*)::BIGINT AS submissions
+FROM score_sheets GROUP BY ALL
+"""
+
+
+def course_term_averages(spark: SparkSession, root: str, low: int = 0, high: int = 100) -> DataFrame:
+    """Per course and term, over the latest submission of each student: graded students, mean and pass rate.
+
+    Scores outside ``low``..``high`` (entry errors) are left out of the statistics.
+    """
+    latest = latest_score_per_key(spark, root)
+    valid = F.col("score").between(low, high)
+    return latest.groupBy("course", "term").agg(
+        F.count_if(valid).cast("long").alias("students"),
+        F.avg(F.when(valid, F.col("score"))).alias("mean_score"),
+        F.try_divide(F.count_if(valid & (F.col("score") >= PASS_MARK)).cast("double"),
+                     F.count_if(valid).cast("double")).alias("pass_rate"))
+
+
+COURSE_TERM_AVERAGES_SQL = f"""
+WITH l AS ({LATEST_SCORE_PER_KEY_SQL})
+SELECT course, term, count(*) FILTER (WHERE score BETWEEN 0 AND 100)::BIGINT AS students,
+       avg(score) FILTER (WHERE score BETWEEN 0 AND 100) AS mean_score,
+       (count(*) FILTER (WHERE score BETWEEN 0 AND 100 AND score >= 50))::DOUBLE
+         / nullif(count(*) FILTER (WHERE score BETWEEN 0 AND 100), 0) AS pass_rate
+FROM l GROUP BY ALL
+"""
