@@ -17,3 +17,14 @@ def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, key).sortWithinPartitions(key)
      .write.mode(mode).option("maxRecordsPerFile", 0).parquet(path))
+
+
+def read_key(spark, path: str, key: str, value) -> DataFrame:
+    """Rows of a clustered table with ``key == value``.
+
+    The equality reaches the Parquet scan as a pushed filter; with the
+    clustered layout, row-group min/max statistics let the reader skip every
+    file whose key range excludes the value.
+    """
+    from pyspark.sql import functions as F
+    return spark.read.parquet(path).filter(F.col(key) == value)

@@ -244,3 +244,13 @@ def test_cli_lists_and_runs_jobs(spark, small, capsys):
     assert {"department_month_totals", "staff_patch_by_key", "route_logs", "join_chain"} <= set(registry)
     df = registry["grade_distribution"](spark, small)
     assert [r["grade"] for r in df.orderBy("grade").collect()] == ["A", "B", "C", "D", "F"]
+
+
+def test_read_key_pushes_the_filter(spark, tmp_path, data_dir):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sales_feed.parquet"))
+    path = str(tmp_path / "clustered")
+    layout.write_clustered(feed, path, "product_id", files=4)
+    df = layout.read_key(spark, path, "product_id", "PRD-00017")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(product_id), EqualTo(product_id,PRD-00017)]" in plan
+    assert df.count() == feed.filter("product_id = 'PRD-00017'").count()
