@@ -21,13 +21,15 @@ def fill_from_lookup(df: DataFrame, col: str, key: str, lookup: DataFrame,
 
 
 def group_median(df: DataFrame, key: str, col: str, name: str = "_median") -> DataFrame:
-    """Exact median (linear interpolation) of non-NULL ``col`` per ``key``, one row per key.
+    """Exact median (linear interpolation) of non-NULL ``col`` per ``key``, one row per key with values.
 
-    ``median`` aggregates partially per task (a map of distinct values), so a
-    key holding a large share of the rows is reduced before the shuffle.
+    Goes through ``quarry.operators.quantiles``: values are counted per
+    (key, value) map-side, so a key holding a large share of the rows is
+    reduced before any shuffle, and no task has to hold all of a key's
+    distinct values once they exceed the one-task bound.
     """
-    return (df.filter(F.col(col).isNotNull()).groupBy(key)
-            .agg(F.median(col).alias(name)))
+    from quarry.operators.quantiles import exact_quantiles
+    return exact_quantiles(df.filter(F.col(key).isNotNull()), [key], col, [0.5], [name])
 
 
 def fill_group_median(df: DataFrame, key: str, col: str, out: str | None = None,
