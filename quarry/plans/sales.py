@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_end, month_label, parse_mixed_date, week_ending_sunday
@@ -762,3 +762,48 @@ SELECT sales_office, strftime({SALE_DAY_SQL}, '%Y-%m') AS month,
        count(*) FILTER (WHERE quantity < 0)::BIGINT AS return_lines
 FROM sales_feed WHERE {SALE_DAY_SQL} IS NOT NULL GROUP BY ALL
 """
+
+
+SALE_VALUES = ["product_id", "sale_date", "state", "sales_office", "department", "item_name", "quantity",
+               "unit_price"]
+
+
+def resend_reconciliation(spark: SparkSession, root: str, resend_prefix: str = "resend_") -> DataFrame:
+    """Each line of a re-sent file matched to the sale it repeats, with the delay between them.
+
+    A re-sent line carries the same sale values (NULLs equal) as an earlier
+    line of a regular file. This is an as-of match: within each group of equal
+    sale values, rows are ordered by arrival and each re-sent line takes the
+    latest regular line that arrived before it (``last`` ignoring NULLs over a
+    running window). No pairs of lines are formed, so a common combination of
+    values costs one sorted pass, not a quadratic join.
+    """
+    lines = _lines(_feed(spark, root), "received_at", *SALE_VALUES)
+    base_name = F.element_at(F.split("feed_file", "/"), -1)
+    rows = lines.withColumn("_resend", base_name.startswith(resend_prefix))
+    original = F.when(~F.col("_resend"), F.struct(F.col("feed_file").alias("file"), F.col("line_no").alias("line"),
+                                                   F.col("received_at").alias("at")))
+    w = (Window.partitionBy(*SALE_VALUES).orderBy("received_at", "feed_file", "line_no")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    matched = rows.withColumn("_orig", F.last(original, ignorenulls=True).over(w)).filter("_resend")
+    delay = F.timestamp_diff("MICROSECOND", F.col("_orig.at"), F.col("received_at")) / 1_000_000
+    return matched.select(
+        F.col("feed_file").alias("resend_file"), F.col("line_no").alias("resend_line"), "received_at",
+        F.col("_orig.file").alias("original_file"), F.col("_orig.line").alias("original_line"),
+        F.col("_orig.at").alias("original_received_at"), delay.alias("delay_seconds"),
+        F.col("_orig").isNotNull().alias("matched"))
+
+
+RESEND_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT feed_file, line_no, received_at, product_id, sale_date, state, sales_office, department,
+                  item_name, quantity, unit_price,
+                  starts_with(split_part(feed_file, '/', -1), 'resend_') AS resend FROM sales_feed),
+w AS (SELECT *, last_value(CASE WHEN NOT resend THEN {'file': feed_file, 'line': line_no, 'at': received_at} END
+                IGNORE NULLS) OVER (PARTITION BY product_id, sale_date, state, sales_office, department, item_name,
+                quantity, unit_price ORDER BY received_at, feed_file, line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS o FROM l)
+SELECT feed_file AS resend_file, line_no AS resend_line, received_at, o.file AS original_file,
+       o.line AS original_line, o.at AS original_received_at,
+       (epoch_us(received_at) - epoch_us(o.at)) / 1e6 AS delay_seconds, o IS NOT NULL AS matched
+FROM w WHERE resend
+"""
