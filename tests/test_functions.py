@@ -32,6 +32,7 @@ def test_week_ending_sunday(spark):
 
 
 def test_text_helpers(spark):
+    # made-up names for the test
     rows = [("  slo-mo o'neil\t",), (" ÉCOLE été ",), ("single",), (None,)]
     df = spark.createDataFrame(rows, "s string").withColumn("t", strip_all("s"))
     first, rest = split_first(F.col("t"))
@@ -121,6 +122,7 @@ def test_tables_equal(spark):
 
 
 def test_describe_text_ties_and_empty_column(spark):
+    # made-up values for the test
     df = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None), ("c", None)],
                                "s string, e string")
     got = {r["column_name"]: r for r in profile.describe_text(df, ["s", "e"]).collect()}
@@ -141,6 +143,7 @@ def test_column_profile_on_odd_text(spark):
 
 
 def test_csv_round_trip_keeps_blanks_empty_and_null(spark, tmp_path):
+    # made-up cells for the test: empty text, NULL, padding, quotes, separators, line breaks, non-ASCII
     rows = [("", None, " pad ", 'q"uo,te\nline', 1, dt.datetime(2024, 1, 2, 3, 4, 5, 123456)),
             ("x", "", "\t", "日本", None, None)]
     schema = "a string, b string, c string, d string, n int, t timestamp_ntz"
