@@ -347,8 +347,10 @@ def staff_patch_by_key(spark: SparkSession, root: str, out_dir: str | None = Non
     path = output_path(spark, out_dir, "staff_patched")
     new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     _outcome(spark, reqs, F.col("_status"), out_dir, "patch_outcomes")
-    counts = new.select("emp_id", "patches")
-    return spark.read.parquet(path).join(counts, "emp_id").select("emp_id", *EDITABLE, "patches")
+    # The result reads the written table back; only the small per-employee count is recomputed.
+    counts = applied.groupBy("emp_id").agg(F.count(F.lit(1)).cast("int").alias("patches"))
+    return (spark.read.parquet(path).join(counts, "emp_id", "left")
+            .select("emp_id", *EDITABLE, F.coalesce("patches", F.lit(0)).alias("patches")))
 
 
 def staff_replace_by_key(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -364,8 +366,9 @@ def staff_replace_by_key(spark: SparkSession, root: str, out_dir: str | None = N
     path = output_path(spark, out_dir, "staff_replaced")
     new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     _outcome(spark, reqs, F.col("_status"), out_dir, "put_outcomes")
-    return spark.read.parquet(path).join(new.select("emp_id", "replaced"), "emp_id").select(
-        "emp_id", *EDITABLE, "replaced")
+    touched = applied.select("emp_id").distinct().withColumn("replaced", F.lit(True))
+    return (spark.read.parquet(path).join(touched, "emp_id", "left")
+            .select("emp_id", *EDITABLE, F.coalesce("replaced", F.lit(False)).alias("replaced")))
 
 
 def staff_guarded_delete(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
