@@ -44,3 +44,17 @@ def test_results_do_not_depend_on_partition_counts(spark, data_dir, job):
             spark.conf.set("spark.sql.shuffle.partitions", "4")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("job", [logs.last_logs_per_logger, scores.latest_scores_per_student],
+                         ids=["last_logs_per_logger", "latest_scores_per_student"])
+def test_top_n_per_key_limits_before_the_shuffle(spark, data_dir, job):
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_dimension_tables_are_broadcast(spark, data_dir):
+    df = sales.join_chain_sales(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2
