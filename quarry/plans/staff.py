@@ -704,3 +704,28 @@ SELECT intake_id, batch_id, CASE WHEN len(errors) = 0 THEN 'accepted' ELSE 'reje
        CASE WHEN len(errors) = 0 THEN salary::DOUBLE END AS salary
 FROM f
 """
+
+
+def manager_span_of_control(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager present in staff: direct reports, their mean salary and the manager's own salary.
+
+    Reports are counted by ``manager_id`` first (a partial aggregate), then
+    joined to the managers' rows, so a manager with very many reports is one
+    count, not a group of rows.
+    """
+    s = _staff(spark, root)
+    reports = (s.filter(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id").alias("emp_id"))
+               .agg(F.count(F.lit(1)).alias("direct_reports"),
+                    F.avg("emp_salary").cast("double").alias("reports_mean_salary")))
+    return s.select("emp_id", "emp_name", "department", "emp_salary").join(reports, "emp_id").select(
+        F.col("emp_id").alias("manager_id"), F.col("emp_name").alias("manager_name"), "department",
+        F.col("emp_salary").alias("manager_salary"), "direct_reports", "reports_mean_salary")
+
+
+MANAGER_SPAN_OF_CONTROL_SQL = """
+SELECT m.emp_id AS manager_id, m.emp_name AS manager_name, m.department, m.emp_salary AS manager_salary,
+       r.direct_reports, r.reports_mean_salary
+FROM staff m JOIN (SELECT manager_id, count(*)::BIGINT AS direct_reports,
+                          avg(emp_salary)::DOUBLE AS reports_mean_salary
+                   FROM staff WHERE manager_id IS NOT NULL GROUP BY manager_id) r ON r.manager_id = m.emp_id
+"""
