@@ -110,7 +110,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fea
     # Near copies of a document would make its rare words look telling: one stays of those that
     # agree in their label and in the least hashes of their words.
     rows = stored(rows.withColumn("sketch", F.slice(F.array_sort(F.transform(
-        "words", lambda w: F.xxhash64(w))), 1, 4)).dropDuplicates(["toxic", "sketch"]).drop("sketch"), "labelled")
+        "words", lambda w: F.xxhash64(w))), 1, 4)).groupBy("toxic", "sketch").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words")).drop("sketch"), "labelled")
     counts = rows.groupBy().agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
     if not min(counts):
         return SeverityModel({}, [700.0] * GRADES)
@@ -138,7 +139,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fea
                 sum(not foul.isdisjoint(fs) for fs in each) / max(1, len(each)))
     encoded = F.udf(encode, "features ARRAY<INT>, share DOUBLE", useArrow=False)
     data = rows.select("doc_id", "toxic", held_out.alias("held"), encoded("words").alias("x")).select(
-        "toxic", "held", "x.*").collect()
+        "doc_id", "toxic", "held", "x.*").orderBy("doc_id", "toxic").collect()
     toxic, held_rows = np.array([r.toxic > 0 for r in data]), np.array([r.held for r in data])
     share, found = np.array([r.share for r in data]), [np.array(r.features, np.int64) for r in data]
     fit = ~held_rows if (toxic & ~held_rows).any() and (~toxic & ~held_rows).any() else ~held_rows | True
