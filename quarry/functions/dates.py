@@ -10,7 +10,7 @@ SALE_DATE_FORMATS = [
     (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
     (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
-    (r"^[0-9]{4}-[A-Za-z]{3}-[0-9]{1,2}$", "yyyy-MMM-d"),
+    (r"^[0-9]{4}-[A-Za-z]{3}-[0-9]{2}$", "yyyy-MMM-dd"),
 ]
 
 

@@ -20,7 +20,8 @@ def floor_mod(a, b) -> Column:
 def floor_div(a, b) -> Column:
     """Python ``a // b`` on integers: rounds toward negative infinity."""
     a, b = _c(a), _c(b)
-    return ((a - floor_mod(a, b)) / b).cast("long")
+    # ``div`` stays in BIGINT and rounds toward zero; a remainder of the other sign means one less.
+    return F.call_function("div", a, b) - F.when((a % b != 0) & ((a < 0) != (b < 0)), 1).otherwise(0)
 
 
 def safe_divide(a, b) -> Column:

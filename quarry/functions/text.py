@@ -38,9 +38,3 @@ def split_first(col: Column | str, sep: str = " ") -> tuple[Column, Column]:
     first = F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)
     rest = F.when(pos > 0, F.substring(c, pos + len(sep), 1 << 30))
     return first, rest
-
-
-def extract_or_null(col: Column | str, pattern: str, group: int = 1) -> Column:
-    """First match group of ``pattern``, NULL (not '') when the text does not match."""
-    c = _c(col)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))

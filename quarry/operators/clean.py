@@ -26,7 +26,7 @@ def group_median(df: DataFrame, key: str, col: str, name: str = "_median") -> Da
     Goes through ``quarry.operators.quantiles``: values are counted per
     (key, value) map-side, so a key holding a large share of the rows is
     reduced before any shuffle, and no task has to hold all of a key's
-    distinct values once they exceed the one-task bound.
+    distinct values.
     """
     from quarry.operators.quantiles import exact_quantiles
     return exact_quantiles(df.filter(F.col(key).isNotNull()), [key], col, [0.5], [name])
@@ -45,16 +45,14 @@ def clip_upper(col: Column, cap: Column) -> Column:
     return F.when(col > cap, cap).otherwise(col)
 
 
-def quantile_of(df: DataFrame, col: str, q: float, values_in_one_task: int | None = None) -> Column:
+def quantile_of(df: DataFrame, col: str, q: float) -> Column:
     """Exact quantile (linear interpolation at q*(n-1)) of a whole column, as a scalar subquery.
 
-    See ``quarry.operators.quantiles``: per-value counts, one task below a
-    bound on distinct values, range-partitioned running totals above it.
-    NULL when the column has no values.
+    See ``quarry.operators.quantiles``: per-value counts with running totals
+    over range partitions. NULL when the column has no values.
     """
-    from quarry.operators.quantiles import VALUES_IN_ONE_TASK, exact_quantiles
-    bound = VALUES_IN_ONE_TASK if values_in_one_task is None else values_in_one_task
-    return exact_quantiles(df, [], col, [q], ["_q"], bound).select("_q").scalar()
+    from quarry.operators.quantiles import exact_quantiles
+    return exact_quantiles(df, [], col, [q], ["_q"]).select("_q").scalar()
 
 
 def replace_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:

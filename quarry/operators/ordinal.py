@@ -26,7 +26,7 @@ _LOW_BITS = (1 << 33) - 1
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (unique keys required)."""
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
@@ -52,7 +52,7 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     (one row per partition) supplies the offsets. No task sees more than its
     own key range.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id()))
     local = F.sum(weight).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(

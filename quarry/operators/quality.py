@@ -47,7 +47,7 @@ def validate_intake(forms: DataFrame, departments: Sequence[str] = DEPARTMENTS,
     pc_len = F.char_length(addr["postcode"])
     field_rules = [
         rule("id_missing", id_.isNull()),
-        rule("id_invalid", id_.isNotNull() & ~id_.rlike(SIGNED_INT)),
+        rule("id_invalid", id_.isNotNull() & (~id_.rlike(SIGNED_INT) | id_.try_cast("long").isNull())),
         rule("name_missing", name.isNull()),
         rule("name_length", name.isNotNull() & ~F.char_length(name).between(2, 100)),
         rule("name_no_space", name.isNotNull() & ~name.contains(" ")),

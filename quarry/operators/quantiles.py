@@ -1,12 +1,10 @@
 """Exact quantiles (linear interpolation at q*(n-1)) that stay distributed.
 
 Values are first counted per (group, distinct value), a partial aggregate
-that shrinks repeated values map-side, and that table is materialised. When
-it has at most ``values_in_one_task`` rows, ``percentile`` with the counts as
-frequencies finishes each group in one task. Beyond that bound the counts get
-running totals over range partitions of (group, value); each group's start
-and size come from a small aggregate, and only the values at the one or two
-ranks around each quantile are picked, so no task holds a group's values.
+that shrinks repeated values map-side. The counts get running totals over
+range partitions of (group, value); each group's start and size come from a
+small aggregate, and only the values at the one or two ranks around each
+quantile are picked, so no task holds a group's values.
 """
 
 from __future__ import annotations
@@ -17,42 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordinal import with_running_total
-from quarry.session import materialize
-
-VALUES_IN_ONE_TASK = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    names: Sequence[str] | None = None,
-                    values_in_one_task: int = VALUES_IN_ONE_TASK) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """One row per group (non-NULL group keys) with one column per quantile of non-NULL ``value``."""
     names = list(names or [f"q{i}" for i in range(len(qs))])
     keys = list(groups) or ["_g"]
     base = df if groups else df.withColumn("_g", F.lit(0))
-    counts = materialize(base.select(*keys, F.col(value).cast("double").alias("_v"))
-                         .filter(F.col("_v").isNotNull())
-                         .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    if counts.limit(values_in_one_task + 1).count() <= values_in_one_task:
-        out = counts.groupBy(*keys).agg(*[F.percentile("_v", F.lit(q), F.col("_c")).alias(n)
-                                          for q, n in zip(qs, names)])
-    else:
-        cum = with_running_total(counts, [*[F.col(k) for k in keys], F.col("_v")], "_c", "_cum")
-        spans = cum.groupBy(*keys).agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"),
-                                       F.sum("_c").alias("_n"))
-        local = (cum.join(spans, keys)
-                 .withColumn("_end", F.col("_cum") - F.col("_start"))
-                 .withColumn("_begin", F.col("_end") - F.col("_c")))
-        picks = []
-        for i, q in enumerate(qs):
-            h = F.lit(q) * (F.col("_n") - 1)
-            for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-                picks.append(F.max(F.when((F.col("_begin") <= k) & (k < F.col("_end")), F.col("_v")))
-                             .alias(f"_{side}{i}"))
-        agg = local.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
-        cols = []
-        for i, (q, n) in enumerate(zip(qs, names)):
-            h = F.lit(q) * (F.col("_n") - 1)
-            lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-            cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(n))
-        out = agg.select(*keys, *cols)
-    return out if groups else out.drop("_g")
+    counts = (base.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    cum = with_running_total(counts, [*[F.col(k) for k in keys], F.col("_v")], "_c", "_cum")
+    spans = cum.groupBy(*keys).agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+    local = (cum.join(spans, keys)
+             .withColumn("_end", F.col("_cum") - F.col("_start"))
+             .withColumn("_begin", F.col("_end") - F.col("_c")))
+    picks = []
+    for i, q in enumerate(qs):
+        h = F.lit(q) * (F.col("_n") - 1)
+        for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            picks.append(F.max(F.when((F.col("_begin") <= k) & (k < F.col("_end")), F.col("_v")))
+                         .alias(f"_{side}{i}"))
+    agg = local.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
+    cols = []
+    for i, (q, n) in enumerate(zip(qs, names)):
+        h = F.lit(q) * (F.col("_n") - 1)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(n))
+    return agg.select(*groups, *cols)

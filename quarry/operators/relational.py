@@ -20,13 +20,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def anti_both_ways(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(left keys without a partner, right keys without a partner)."""
-    lk = left.select(key).distinct()
-    rk = right.select(key).distinct()
-    return lk.join(rk, key, "left_anti"), rk.join(lk, key, "left_anti")
-
-
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL child key values with no parent row, with the number of child rows holding each.
 
@@ -66,8 +59,3 @@ def join_by_position(left: DataFrame, left_order: Sequence[Column], right: DataF
     lp = with_position(left, left_order, name)
     rp = with_position(right, right_order, name)
     return lp.join(rp, name, "full")
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str], count: str = "rows") -> DataFrame:
-    """Key values held by two or more rows (a failed PRIMARY KEY / UNIQUE check), with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)).filter(F.col(count) > 1)

@@ -8,33 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 10_000
-
 
 def safe_name(value: str) -> str:
     """Column name for a pivot value: anything but ASCII letters, digits and '_' becomes '_'."""
     return re.sub(r"[^A-Za-z0-9_]", "_", value)
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct non-NULL values of one column (bounded metadata for a pivot).
-
-    Fails rather than building an unbounded schema when there are more than
-    ``limit`` values.
-    """
-    rows = (df.select(col).filter(F.col(col).isNotNull()).distinct()
-            .orderBy(col).limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; pass the pivot values")
-    return [r[0] for r in rows]
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-NULL values of one column: the column names of a pivot."""
+    return [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
 
 
-def pivot_sum(df: DataFrame, index: str, column: str, value: str, values: Sequence,
+def pivot_sum(df: DataFrame, index: str | Sequence[str], column: str, value: str, values: Sequence,
               names: Sequence[str] | None = None, fill=0) -> DataFrame:
-    """Wide table: one row per ``index``, one column per pivot value, cells summed."""
+    """Wide table: one row per ``index`` (one or more columns), one column per pivot value, cells summed."""
     names = list(names or [str(v) for v in values])
-    wide = df.groupBy(index).pivot(column, list(values)).agg(F.sum(value))
-    renamed = wide.select(index, *[F.col(f"`{v}`").alias(n) for v, n in zip(
+    keys = [index] if isinstance(index, str) else list(index)
+    wide = df.groupBy(*keys).pivot(column, list(values)).agg(F.sum(value))
+    renamed = wide.select(*keys, *[F.col(f"`{v}`").alias(n) for v, n in zip(
         [str(v) for v in values], names)])
     if fill is not None:
         renamed = renamed.fillna(fill, subset=names)
@@ -60,9 +51,9 @@ def tables_equal(a: DataFrame, b: DataFrame) -> Column:
 def strict_pivot(df: DataFrame, index: str, column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Pivot where every (index, column) cell holds at most one row; a repeat raises an error."""
     counted = df.groupBy(index, column).agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias("_v"))
-    checked = counted.withColumn(
-        "_v", F.when(F.col("_n") > 1, F.raise_error(F.concat(
-            F.lit("repeated pivot cell: "), F.col(index).cast("string"), F.lit(" / "),
-            F.col(column).cast("string")))).otherwise(F.col("_v")))
+    # The check filters rows, so it also runs when the result's value columns are not read.
+    checked = counted.filter(F.when(F.col("_n") > 1, F.raise_error(F.concat(
+        F.lit("repeated pivot cell: "), F.coalesce(F.col(index).cast("string"), F.lit("NULL")), F.lit(" / "),
+        F.coalesce(F.col(column).cast("string"), F.lit("NULL")))).cast("boolean")).otherwise(F.lit(True)))
     wide = checked.groupBy(index).pivot(column, list(values)).agg(F.first("_v"))
     return wide.select(index, *[F.col(f"`{v}`").alias(v) for v in values])

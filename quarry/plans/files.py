@@ -35,6 +35,34 @@ def csv_null_tokens(spark: SparkSession, root: str, tokens=("n/a", "N/A", "TBD",
     return typed.dropDuplicates(["feed_file", "line_no"])
 
 
+def csv_typed_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load some columns of the feed's CSV with declared types; dates must be month/day/year.
+
+    Lines with another date text get a null date and are also written, with
+    that text, to a table of rejects.
+    """
+    schema = SCHEMAS["sales_feed"]
+    path = output_path(spark, out_dir, "sales_feed_csv_typed")
+    csv.write_csv(read_table(spark, root, "sales_feed"), path)
+    lines = csv.read_csv(spark, path, schema).select(
+        "feed_file", "line_no", "sale_date", "product_id", "department", "item_name", "quantity", "unit_price")
+    fits = F.col("sale_date").rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+    day = F.when(fits, F.try_to_date("sale_date", "M/d/yyyy"))
+    lines.filter(F.col("sale_date").isNotNull() & day.isNull()).write.mode("errorifexists").parquet(
+        output_path(spark, out_dir, "sales_feed_rejects"))
+    return lines.select("feed_file", "line_no", "product_id", day.alias("sale_date"), "department", "item_name",
+                        "quantity", "unit_price")
+
+
+CSV_TYPED_LOAD_SQL = """
+SELECT feed_file, line_no, product_id,
+       CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            THEN try_strptime(sale_date, '%m/%d/%Y')::DATE END AS sale_date,
+       department, item_name, quantity, unit_price
+FROM sales_feed
+"""
+
+
 def csv_row_window(spark: SparkSession, root: str, skip: int = 2, n: int = 10,
                    out_dir: str | None = None) -> DataFrame:
     """Write each feed file as one CSV (lines in order); read rows skip+1..skip+n of every file."""

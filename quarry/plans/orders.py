@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_first
 from quarry.operators.ordinal import with_position
-from quarry.session import output_path
+from quarry.session import output_path, store_table
 from quarry.sources.tables import read_table
 
 ITEM_SEPARATORS = "[,;]"
@@ -54,6 +54,37 @@ def normalize_orders_1nf(spark: SparkSession, root: str) -> DataFrame:
         first.alias("cust_firstname"), rest.alias("cust_lastname"), "cust_address", "cust_email", "cust_pass")
 
 
+def order_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Each web order as an invoice: priced lines, and an adjustment when they miss the order total.
+
+    Item names may hold commas and semicolons, so an item ends at its first
+    quantity and price that a separator or the end of the text follows.
+    """
+    item = r"(?s)(.*?) x([0-9]+) @ ([0-9]+(?:\.[0-9]+)?)\s*(?:[,;]|\z)"
+    edge, money = r"^[\s,;]+|[\s,;]+\z", "decimal(18,2)"
+    text = F.coalesce(F.col("order_items"), F.lit(""))
+    names, amounts, prices = (F.regexp_extract_all(text, F.lit(item), F.lit(k)) for k in (1, 2, 3))
+
+    def line(name, quantity, price, amount):
+        return F.struct(name.alias("item_name"), quantity.cast("int").alias("quantity"), price.cast(money).alias("price"),
+                        amount.cast(money).alias("amount"))
+    none = F.lit(None)
+    lines = F.transform(F.arrays_zip(names.alias("n"), amounts.alias("q"), prices.alias("p")), lambda x: line(
+        F.regexp_replace(x["n"], edge, ""), x["q"].try_cast("int"), x["p"].try_cast(money),
+        x["q"].try_cast("int") * x["p"].try_cast(money)))
+    left = F.regexp_replace(F.regexp_replace(text, item, ""), edge, "")
+    rest = F.when(left != "", F.array(line(left, none, none, none))).otherwise(F.array().cast(
+        f"array<struct<item_name:string,quantity:int,price:{money},amount:{money}>>"))
+    priced = _orders(spark, root).select("order_ref", "order_total", F.concat(lines, rest).alias("lines"))
+    total = F.aggregate("lines", F.lit(0).cast("decimal(28,2)"), lambda a, x: (
+        a + F.coalesce(x["amount"], F.lit(0).cast(money))).cast("decimal(28,2)"))
+    missing = F.col("order_total") - total
+    full = F.when(missing != 0, F.array_append("lines", line(F.lit("Adjustment"), none, none, missing))).otherwise(
+        F.col("lines"))
+    return priced.select("order_ref", "order_total", full.alias("lines")).select(
+        "order_ref", "order_total", F.size("lines").alias("n_lines"), "lines")
+
+
 def order_item_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Each order's item names as an array with count, first, last, sorted distinct and reversed."""
     items = F.transform(item_pieces("order_items"), lambda p: piece_fields(p)[0])
@@ -94,7 +125,7 @@ def normalize_orders_entities(spark: SparkSession, root: str, out_dir: str | Non
     with its row count, plus a row 'rejoined' whose ``lossless`` tells whether
     joining the five tables back gives exactly the first normal form.
     """
-    flat = normalize_orders_1nf(spark, root)
+    flat = store_table(normalize_orders_1nf(spark, root), "order-lines")
     customers = with_position(flat.select("cust_pass", "cust_firstname", "cust_lastname").dropDuplicates(
         ["cust_pass"]), [F.col("cust_pass")], "customer_id")
     logins = with_position(customers.select("customer_id", "cust_pass"), [F.col("customer_id")], "login_id")
@@ -111,7 +142,10 @@ def normalize_orders_entities(spark: SparkSession, root: str, out_dir: str | Non
     tables = {"customers": customers, "logins": logins, "products": products, "orders": orders,
               "order_items": items}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(output_path(spark, out_dir, f"orders_{name}"))
+        path = output_path(spark, out_dir, f"orders_{name}")
+        df.write.mode("errorifexists").parquet(path)
+        tables[name] = spark.read.parquet(path)  # the counts and the check below read what was written
+    customers, logins, products, orders, items = tables.values()
     rebuilt = (items.join(products, "product_id", "left").join(orders, "order_id")
                .join(customers, "customer_id").join(logins.select("customer_id", "login_id"), "customer_id")
                .select(*flat.columns))

@@ -17,7 +17,7 @@ from quarry.functions.dates import month_end, month_label, parse_mixed_date, wee
 from quarry.functions.dates import day_name, month_name
 from quarry.operators import clean, profile, reshape
 from quarry.operators.relational import top_k
-from quarry.session import materialize, output_path
+from quarry.session import materialize, output_path, store_table
 from quarry.sources.tables import read_table
 
 # SQL (DuckDB dialect) for the four accepted sale-date layouts, used by the reference queries below.
@@ -28,7 +28,7 @@ SALE_DAY_SQL = """coalesce(
        THEN try_strptime(trim(sale_date), '%Y-%m-%d')::DATE END,
   CASE WHEN regexp_full_match(trim(sale_date), '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}')
        THEN try_strptime(trim(sale_date), '%B %d, %Y')::DATE END,
-  CASE WHEN regexp_full_match(trim(sale_date), '[0-9]{4}-[A-Za-z]{3}-[0-9]{1,2}')
+  CASE WHEN regexp_full_match(trim(sale_date), '[0-9]{4}-[A-Za-z]{3}-[0-9]{2}')
        THEN try_strptime(trim(sale_date), '%Y-%b-%d')::DATE END)"""
 
 # Department spellings corrected by the cleaning recipe (misspelling: correct name).
@@ -105,10 +105,9 @@ def department_month_totals(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("gm") == 1, F.lit("Total")).otherwise(F.col("month")).alias("month"),
                     "q", "gd"))
     names = [_month_column(m) for m in months] + ["Total"]
-    wide = reshape.pivot_sum(cube, "department", "month", "q", months + ["Total"], names, fill=0)
-    # Department rows first, the Total row last.
-    order = F.when(F.col("department") == "Total", 1).otherwise(0)
-    return wide.select("department", *[F.col(n).cast("long").alias(n) for n in names]).orderBy(order, "department")
+    # The grouping flag keeps the margin apart from a department that is called Total, and last.
+    wide = reshape.pivot_sum(cube, ["gd", "department"], "month", "q", months + ["Total"], names, fill=0)
+    return wide.orderBy("gd", "department").select("department", *[F.col(n).cast("long").alias(n) for n in names])
 
 
 def department_month_long(spark: SparkSession, root: str) -> DataFrame:
@@ -224,16 +223,17 @@ def clean_sales(feed: DataFrame, offices: DataFrame, fixes: Mapping[str, str] =
     7. Drop sales_office.
     8. Cap price at its ``clip_level`` quantile (computed after step 4).
 
-    The rows after step 4 are checkpointed to the shared checkpoint folder.
+    The rows after step 4 are stored in the shared checkpoint folder; the price
+    cap reads only their price column.
     """
     step1 = clean.fill_from_lookup(feed, "state", "sales_office", offices, "office_name", "state")
     step2 = clean.fill_group_median(step1, "product_id", "unit_price")
     step3 = step2.withColumn("sale_date", parse_mixed_date("sale_date"))
     keys = ["product_id", "sale_date", "state", "sales_office", "department", "item_name",
             "quantity", "unit_price"]
-    # The deduplicated rows feed both the price cap and the output: materialise
+    # The deduplicated rows feed both the price cap and the output: store
     # them once instead of running the fill, parse and dedup pipeline twice.
-    step4 = materialize(step3.select(*keys).distinct())
+    step4 = store_table(step3.select(*keys).distinct(), "distinct-sales")
     step5 = step4.withColumnsRenamed({"item_name": "product_name", "unit_price": "price"})
     step6 = clean.replace_values(step5, "department", fixes)
     step7 = step6.drop("sales_office")
@@ -243,17 +243,20 @@ def clean_sales(feed: DataFrame, offices: DataFrame, fixes: Mapping[str, str] =
                         "quantity", "price")
 
 
-def clean_sales_feed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def clean_sales_feed(spark: SparkSession, root: str, out_dir: str | None = None,
+                     view: str = "clean_sales") -> DataFrame:
     """Clean the feed, write it as Parquet and return what was written.
 
     Each run writes a new folder (``out_dir/clean_sales``, or a versioned
-    sibling when an earlier run's output is there), which supersedes earlier
-    runs' output without deleting anything the job did not write itself.
+    sibling when an earlier run's output is there) and points ``view`` at it, so
+    readers of the view see the new rows in place of the earlier output.
+    Nothing is deleted that the job did not write itself in the same run.
     """
     cleaned = clean_sales(_feed(spark, root), read_table(spark, root, "offices"))
     path = output_path(spark, out_dir, "clean_sales")
     cleaned.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(view)
 
 
 def fill_price_group_median(spark: SparkSession, root: str) -> DataFrame:
@@ -287,11 +290,13 @@ FROM sales_feed f LEFT JOIN offices o ON o.office_name = f.sales_office
 
 
 def flag_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed row, flagged as a repeat of an identical row and as sharing (product, date)."""
-    flagged = clean.flag_repeats(_feed(spark, root), ["product_id", "sale_date"], "is_repeat",
-                                 "shares_product_date")
-    return flagged.select("feed_file", "line_no", "product_id", "sale_date", "is_repeat",
-                          "shares_product_date")
+    """Every feed row, flagged as a repeat of an identical row and as sharing (product, date).
+
+    A file and line number always stand for the same values, so the four
+    columns returned are enough to tell copies.
+    """
+    lines = _feed(spark, root).select("feed_file", "line_no", "product_id", "sale_date")
+    return clean.flag_repeats(lines, ["product_id", "sale_date"], "is_repeat", "shares_product_date")
 
 
 def clip_quantity_quantile(spark: SparkSession, root: str, level: float = 0.95) -> DataFrame:
@@ -426,22 +431,15 @@ ORDER BY revenue DESC, product_id LIMIT 15
 """
 
 
-# Largest k kept per task by an ordered limit; larger k is served by a distributed rank.
-TOP_K_IN_MEMORY = 100_000
-
-
 def sample_sales(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """A repeatable sample of ``min(n, lines)`` distinct feed lines without replacement.
 
-    Lines are ordered by a seeded hash of their key and the first ``n`` kept;
-    each task keeps only its own best ``n`` (TakeOrderedAndProject).
+    Lines are ranked by a seeded hash of their key, over range partitions, and
+    the first ``n`` kept.
     """
     lines = _lines(_feed(spark, root), "product_id", "sale_date", "quantity", "unit_price")
     h = F.xxhash64(F.lit(seed), "feed_file", "line_no")
     order = [h, F.col("feed_file"), F.col("line_no")]
-    if n <= TOP_K_IN_MEMORY:
-        return lines.orderBy(*order).limit(n)
-    # A large n would make every task hold n rows; rank the lines instead.
     from quarry.operators.ordinal import with_position
     return with_position(lines, order, "_pos").filter(F.col("_pos") <= n).drop("_pos")
 
@@ -780,7 +778,10 @@ def resend_reconciliation(spark: SparkSession, root: str, resend_prefix: str = "
     """
     lines = _lines(_feed(spark, root), "received_at", *SALE_VALUES)
     base_name = F.element_at(F.split("feed_file", "/"), -1)
-    rows = lines.withColumn("_resend", base_name.startswith(resend_prefix))
+    rows = lines.withColumn("_resend", base_name.startswith(resend_prefix)).withColumn(
+        "_values", F.xxhash64(*SALE_VALUES))
+    # Few sales are ever re-sent: only lines whose values may match one go on to the window.
+    rows = rows.join(rows.filter("_resend").select("_values").distinct(), "_values", "left_semi")
     original = F.when(~F.col("_resend"), F.struct(F.col("feed_file").alias("file"), F.col("line_no").alias("line"),
                                                    F.col("received_at").alias("at")))
     w = (Window.partitionBy(*SALE_VALUES).orderBy("received_at", "feed_file", "line_no")

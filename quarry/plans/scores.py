@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,31 @@ FROM score_sheets
 """
 
 
+def curve_scores(spark: SparkSession, root: str, curve: Callable[[int], int] = lambda s: min(s + 5, 100),
+                 bands=GRADE_BANDS) -> DataFrame:
+    """Every score after a user's own function, with the grades before and after.
+
+    ``curve`` is plain Python and gets one score; missing scores don't reach it.
+    """
+    apply = F.udf(lambda s: None if s is None else curve(s), "int")
+    curved = _scores(spark, root).withColumn("curved", apply("score"))
+    return curved.select("student_id", "course", "term", "submitted_at", "score", "curved",
+                         letter_grade(F.col("score"), bands).alias("grade"),
+                         letter_grade(F.col("curved"), bands).alias("curved_grade"))
+
+
+def _grade_sql(score: str) -> str:
+    return (f"CASE WHEN {score} >= 90 THEN 'A' WHEN {score} >= 80 THEN 'B' WHEN {score} >= 70 THEN 'C' "
+            f"WHEN {score} >= 60 THEN 'D' WHEN {score} IS NOT NULL THEN 'F' END")
+
+
+CURVE_SCORES_SQL = f"""
+SELECT student_id, course, term, submitted_at, score, curved, {_grade_sql('score')} AS grade,
+       {_grade_sql('curved')} AS curved_grade
+FROM (SELECT *, CASE WHEN score IS NOT NULL THEN least(score + 5, 100) END::INT AS curved FROM score_sheets)
+"""
+
+
 def grade_distribution(spark: SparkSession, root: str, bands=GRADE_BANDS) -> DataFrame:
     """Count and share of each letter grade; every grade appears, even with count 0.
 

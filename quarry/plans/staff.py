@@ -19,8 +19,8 @@ from quarry.functions.numeric import to_cents
 from quarry.operators import changes, profile, quality
 from quarry.operators.ordinal import with_position
 from quarry.operators.relational import found_flags, orphans
-from quarry.session import checkpoint_root, output_path
-from quarry.sources.tables import read_table
+from quarry.session import checkpoint_root, output_path, store_table
+from quarry.sources.tables import read_table, table_path
 
 DEPARTMENTS = quality.DEPARTMENTS
 EDITABLE = ["emp_name", "emp_title", "emp_salary"]
@@ -77,8 +77,8 @@ FROM staff
 
 def staff_above_average(spark: SparkSession, root: str, view: str = "staff_above_average") -> DataFrame:
     """Employees earning more than the mean salary, defined as a named view over the table."""
-    source = f"staff_source_{uuid.uuid4().hex[:8]}"
-    _staff(spark, root).createOrReplaceTempView(source)
+    # The view names the files' folder, not a list of files, so it follows later changes.
+    source = f"parquet.`{table_path(root, 'staff')}`"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {view} AS
         SELECT emp_id, emp_name, emp_title, emp_salary FROM {source}
@@ -109,8 +109,8 @@ GROUP BY emp_title HAVING avg(emp_salary) > 100000
 def staff_salary_range_count(spark: SparkSession, root: str, lo: float = 90000,
                              hi: float = 160000) -> DataFrame:
     """Employees with lo <= salary <= hi, through a registered SQL function ``salary_range_count``."""
-    source = f"staff_source_{uuid.uuid4().hex[:8]}"
-    _staff(spark, root).createOrReplaceTempView(source)
+    # The view names the files' folder, not a list of files, so it follows later changes.
+    source = f"parquet.`{table_path(root, 'staff')}`"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION salary_range_count(lo DECIMAL(18,2), hi DECIMAL(18,2))
         RETURNS BIGINT
@@ -269,6 +269,36 @@ def staff_table_setup(spark: SparkSession, root: str, schema: str = "quarry_hr")
         Window.orderBy(F.monotonically_increasing_id())).cast("int")).select("position", "col_name", "data_type")
 
 
+def staff_schema_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Build a schema with the staff table and drop both again; the state after each step.
+
+    The schema's name is new in every run, so nothing of other runs is touched,
+    and it is dropped with its tables also when a step fails.
+    """
+    schema = f"quarry_rebuild_{uuid.uuid4().hex[:10]}"
+    columns = ["emp_id", "emp_name", "emp_title", "emp_salary"]
+    rows = _staff(spark, root).select(*columns)
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    steps = [
+        ("drop schema", lambda: spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")),
+        ("create schema", lambda: spark.sql(f"CREATE SCHEMA {schema}")),
+        ("create table", lambda: spark.sql(f"CREATE TABLE {schema}.employees ({types}) USING parquet")),
+        ("insert rows", lambda: rows.write.insertInto(f"{schema}.employees")),
+        ("drop table", lambda: spark.sql(f"DROP TABLE {schema}.employees")),
+        ("drop schema", lambda: spark.sql(f"DROP SCHEMA {schema} CASCADE")),
+    ]
+    states = []
+    try:
+        for k, (action, run) in enumerate(steps, 1):
+            run()
+            exists = spark.catalog.databaseExists(schema)
+            tables = spark.sql(f"SHOW TABLES IN {schema}").filter("NOT isTemporary").count() if exists else 0
+            states.append((k, action, exists, tables, spark.table(f"{schema}.employees").count() if tables else None))
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+    return spark.createDataFrame(states, "step INT, action STRING, schema_exists BOOLEAN, tables INT, row_count LONG")
+
+
 def parquet_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,
                       codecs: Sequence[str] = ("snappy", "gzip", "zstd")) -> DataFrame:
     """Write staff once per codec and read back only emp_id, emp_name and address."""
@@ -317,12 +347,12 @@ def staff_raise_update(spark: SparkSession, root: str, department: str = "Engine
     """Raise every salary of one department by ``factor`` (cents, half up); write the new table."""
     s = _staff(spark, root)
     raised = to_cents(F.col("emp_salary") * F.lit(Decimal(str(factor))))
-    new = s.withColumn("emp_salary", F.when(F.col("department") == department, raised)
-                       .otherwise(F.col("emp_salary")))
+    salary = F.when(F.col("department") == department, raised).otherwise(F.col("emp_salary"))
+    new = s.withColumn("emp_salary", salary)
     path = output_path(spark, out_dir, "staff_raised")
     new.write.mode("errorifexists").parquet(path)
-    after = spark.read.parquet(path).select("emp_id", "emp_salary")
-    return s.select("emp_id", "department", F.col("emp_salary").alias("old_salary")).join(after, "emp_id")
+    return s.select("emp_id", "department", F.col("emp_salary").alias("old_salary"),
+                    salary.alias("emp_salary"))
 
 
 def _outcome(spark: SparkSession, requests: DataFrame, status, out_dir, name):
@@ -353,6 +383,43 @@ def staff_patch_by_key(spark: SparkSession, root: str, out_dir: str | None = Non
             .select("emp_id", *EDITABLE, F.coalesce("patches", F.lit(0)).alias("patches")))
 
 
+def staff_patch_sent_fields(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply PATCH requests by the keys sent: a field that was sent wins even when it is null.
+
+    Writes the new table and one outcome per request, 'applied' or 'not_found'.
+    """
+    staff = _staff(spark, root)
+    reqs = changes.known_keys(_requests(spark, root, "PATCH"), staff, "emp_id").withColumn(
+        "emp_salary", to_cents("emp_salary"))
+    sent = {f: F.coalesce(F.array_contains("present_fields", f), F.lit(False)) for f in EDITABLE}
+    last = reqs.filter("_known").groupBy("emp_id").agg(
+        F.count(F.lit(1)).cast("int").alias("patches"),
+        *[F.max_by(F.struct(f), F.when(sent[f], _arrival())).alias(f"_sent_{f}") for f in EDITABLE],
+        *[F.bool_or(sent[f]).alias(f"_any_{f}") for f in EDITABLE])
+    new = staff.join(last, "emp_id", "left").withColumns({
+        f: F.when(F.coalesce(f"_any_{f}", F.lit(False)), F.col(f"_sent_{f}")[f]).otherwise(F.col(f)) for f in EDITABLE})
+    new = new.withColumn("patches", F.coalesce("patches", F.lit(0)))
+    path = output_path(spark, out_dir, "staff_patched_as_sent")
+    new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
+    _outcome(spark, reqs, F.when(F.col("_known"), "applied").otherwise("not_found"), out_dir, "patch_sent_outcomes")
+    return new.select("emp_id", *EDITABLE, "patches")
+
+
+STAFF_PATCH_SENT_FIELDS_SQL = """
+WITH p AS (SELECT * FROM staff_requests WHERE method = 'PATCH'),
+n AS (SELECT emp_id,
+        arg_max({'v': emp_name}, (received_at, request_id)) FILTER (list_contains(present_fields, 'emp_name')) AS a,
+        arg_max({'v': emp_title}, (received_at, request_id)) FILTER (list_contains(present_fields, 'emp_title')) AS b,
+        arg_max({'v': emp_salary}, (received_at, request_id)) FILTER (list_contains(present_fields, 'emp_salary')) AS c,
+        count(*)::INT AS patches FROM p GROUP BY emp_id)
+SELECT s.emp_id, CASE WHEN a IS NULL THEN emp_name ELSE a.v END AS emp_name,
+       CASE WHEN b IS NULL THEN emp_title ELSE b.v END AS emp_title,
+       CASE WHEN c IS NULL THEN emp_salary ELSE round(c.v::DECIMAL(28,6), 2)::DECIMAL(18,2) END AS emp_salary,
+       coalesce(patches, 0)::INT AS patches
+FROM staff s LEFT JOIN n USING (emp_id)
+"""
+
+
 def staff_replace_by_key(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply PUT requests: the last valid request for a known employee overwrites all fields."""
     staff = _staff(spark, root)
@@ -430,10 +497,35 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
     cut) override one by one. Outcomes per request are written beside the
     table. The result is the new staff table.
     """
+    path, _ = _replay(spark, root, read_table(spark, root, "staff_requests").filter("method <> 'POST'"), out_dir)
+    return spark.read.parquet(path)
+
+
+def staff_request_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One outcome per request of a replay that includes the follow-ups on newly created employees.
+
+    A follow-up names the POST that created its employee. The replayed table is
+    written beside the outcomes.
+    """
+    follow_ups = read_table(spark, root, "staff_followups")
+    _, outcomes = _replay(spark, root, read_table(spark, root, "staff_requests").filter("method <> 'POST'"), out_dir,
+                          follow_ups)
+    return outcomes.select("request_id", "method", "emp_id", F.col("status").alias("outcome"))
+
+
+def _replay(spark: SparkSession, root: str, reqs: DataFrame, out_dir: str | None,
+            follow_ups: DataFrame | None = None) -> tuple[str, DataFrame]:
+    """(path of the new staff table, written outcomes) after all POSTs, ``reqs`` and ``follow_ups``."""
     staff = _staff(spark, root)
-    reqs = read_table(spark, root, "staff_requests")
     order = _arrival()
-    posts = _post_requests(spark, root, staff).withColumn("emp_salary", to_cents("emp_salary"))
+    posts = store_table(_post_requests(spark, root, staff).withColumn("emp_salary", to_cents("emp_salary")), "posts")
+    if follow_ups is not None:
+        born = posts.filter(F.col("status") == "created").select(
+            F.col("request_id").alias("created_by"), F.col("emp_id"), F.struct("received_at", "request_id").alias("_at"))
+        targeted = follow_ups.join(born, "created_by", "left")
+        fields = ["request_id", "received_at", "method", *EDITABLE]
+        reqs = reqs.select("emp_id", *fields).unionByName(targeted.select(
+            F.when(F.col("_at") < F.struct("received_at", "request_id"), F.col("emp_id")).alias("emp_id"), *fields))
     created = posts.filter(F.col("status") == "created").select(
         "emp_id", "emp_name", "emp_title", F.lit(None).cast("string").alias("department"), "emp_salary",
         F.lit(None).cast("long").alias("manager_id"), F.to_date("received_at").alias("hire_date"),
@@ -443,7 +535,7 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
                           ).unionByName(created)
     info = people.select("emp_id", F.coalesce(F.col("department") == "Executive", F.lit(False)).alias("_exec"),
                          "_born")
-    keyed = (reqs.filter(F.col("method") != "POST").withColumn("_order", order)
+    keyed = (reqs.withColumn("_order", order)
              .join(info, "emp_id", "left"))
     known = F.col("_exec").isNotNull() & (F.col("_born").isNull() | (F.col("_order") > F.col("_born")))
     valid = (F.when(F.col("method") == "PATCH", F.col("emp_salary").isNull() | (F.col("emp_salary") > 0))
@@ -461,7 +553,8 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
               .when((F.col("method") == "DELETE") & (F.col("_order") == F.col("_cut")), "deleted")
               .when(before_cut & (F.col("method") != "DELETE"), "applied")
               .otherwise("not_found"))
-    k = k.withColumn("_status", status).withColumn("emp_salary", to_cents("emp_salary"))
+    # PUT, PATCH, deletes and the outcomes all read the judged requests: store them once.
+    k = store_table(k.withColumn("_status", status).withColumn("emp_salary", to_cents("emp_salary")), "judged")
     applied = k.filter(F.col("_status") == "applied")
     last_put = (applied.filter(F.col("method") == "PUT").groupBy("emp_id")
                 .agg(F.max_by(F.struct(*EDITABLE, F.col("_order").alias("_at")), F.col("_order")).alias("_put")))
@@ -478,8 +571,9 @@ def staff_apply_requests(spark: SparkSession, root: str, out_dir: str | None = N
     new.select(*STAFF_COLUMNS).write.mode("errorifexists").parquet(path)
     outcomes = k.select("request_id", "method", "emp_id", F.col("_status").alias("status")).unionByName(
         posts.select("request_id", F.lit("POST").alias("method"), "emp_id", "status"))
-    outcomes.write.mode("errorifexists").parquet(output_path(spark, out_dir, "request_outcomes"))
-    return spark.read.parquet(path)
+    outcomes_path = output_path(spark, out_dir, "request_outcomes")
+    outcomes.write.mode("errorifexists").parquet(outcomes_path)
+    return path, spark.read.parquet(outcomes_path)
 
 
 # ---------------------------------------------------------------- new-hire forms
@@ -497,8 +591,7 @@ def validate_staff_intake(spark: SparkSession, root: str, out_dir: str | None =
     return back.select("intake_id", "batch_id", "status", "errors", "emp_id", "emp_name", "department", "salary")
 
 
-def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None = None,
-                           max_rounds: int = 64) -> DataFrame:
+def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply submitted batches all-or-nothing, in batch order.
 
     A batch applies when none of its records is rejected and none of its
@@ -507,7 +600,8 @@ def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None =
     is settled in rounds: a clean batch whose ids occur in no earlier clean
     batch is applied, one whose id occurs in an earlier applied batch is not,
     and the rest wait for the next round. Each round is a join and an
-    aggregate; rounds stop when no batch is undecided.
+    aggregate over the ids that several clean batches share. It settles at
+    least the earliest open batch, so the rounds end with every batch decided.
     """
     staff = _staff(spark, root)
     judged = quality.validate_intake(read_table(spark, root, "staff_intake"))
@@ -527,10 +621,11 @@ def gated_staff_batch_load(spark: SparkSession, root: str, out_dir: str | None =
     # decision: NULL undecided, True applied, False not applied
     decided = batches.withColumn("applied", F.when(~F.col("_clean"), F.lit(False))).checkpoint()
     ids = acc.select("batch_id", "emp_id").distinct().checkpoint()
-    for _ in range(max_rounds):
-        if decided.filter(F.col("applied").isNull()).limit(1).count() == 0:
-            break
-        state = ids.join(decided.select("batch_id", "applied", "_clean"), "batch_id")
+    clean_ids = ids.join(batches.filter("_clean").select("batch_id"), "batch_id")
+    shared = clean_ids.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("emp_id")
+    contested = clean_ids.join(shared, "emp_id", "left_semi").checkpoint()
+    while not decided.filter(F.col("applied").isNull()).isEmpty():
+        state = contested.join(decided.select("batch_id", "applied", "_clean"), "batch_id")
         # Per id: the earliest applied batch and the earliest clean undecided batch holding it.
         per_id = state.groupBy("emp_id").agg(
             F.min(F.when(F.coalesce(F.col("applied"), F.lit(False)), F.col("batch_id"))).alias("_first_applied"),

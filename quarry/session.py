@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for zone-less timestamps,
 # adaptive execution for runtime re-planning (skewed joins, partition
@@ -37,9 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only
-    when the session has none (local runs and tests) is a private scratch
-    folder created and registered.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    every executor must reach; a cluster session without it is refused. Only a
+    local session gets a private scratch folder when it has none.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="quarry-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -82,7 +84,18 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def materialize(df):
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table as Parquet in the shared folder and read it from there.
+
+    Later steps read only the columns they need, and tasks re-run after an
+    executor loss read the same rows.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate result to the shared checkpoint folder and read it from there.
 
     Used for aggregates that feed both a driver-side decision (pivot values,

@@ -45,21 +45,13 @@ def read_record_arrays(spark: SparkSession, path: str, schema: StructType | str)
             .json(path))
 
 
-# Most rows a single keyed JSON document may hold; it is built in one task.
-MAX_DOCUMENT_ROWS = 100_000
-
-
-def keyed_document(df: DataFrame, key: str, orient: str, max_rows: int = MAX_DOCUMENT_ROWS) -> DataFrame:
+def keyed_document(df: DataFrame, key: str, orient: str) -> DataFrame:
     """One row holding the whole table as a keyed JSON document.
 
     ``orient='index'``: {key: {column: value}}. ``orient='columns'``:
-    {column: {key: value}}. The document is built by a single aggregate, so
-    it is for lookup and dimension tables: the row count is checked first and
-    a table over ``max_rows`` is refused (write ``write_record_arrays`` shards
-    instead).
+    {column: {key: value}}. One document is one value, built in one task, so
+    this suits lookup tables; ``write_record_arrays`` is for tables that grow.
     """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; one keyed document would not fit one task")
     others = [c for c in df.columns if c != key]
     if orient == "index":
         m = F.map_from_entries(F.collect_list(F.struct(F.col(key), F.struct(*others))))

@@ -20,9 +20,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
-
-
-def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Register each table as a temporary view under its own name."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)
