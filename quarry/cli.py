@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quarry.plans import api, catalog, files, games, logs, orders, sales, scores, shipments, staff
+from quarry.plans import api, catalog, files, games, logs, orders, sale_versions, sales, scores, shipments, staff
 
-MODULES = [sales, games, staff, logs, scores, orders, api, catalog, files, shipments]
+MODULES = [sales, sale_versions, games, staff, logs, scores, orders, api, catalog, files, shipments]
 
 
 def jobs() -> dict:

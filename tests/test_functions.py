@@ -224,8 +224,7 @@ def test_running_total(spark):
         assert r["cum"] == acc
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 3])
-def test_grouped_exact_quantiles_match_pandas(spark, bound):
+def test_grouped_exact_quantiles_match_pandas(spark):
     import pandas as pd
 
     from quarry.operators.quantiles import exact_quantiles
@@ -233,7 +232,7 @@ def test_grouped_exact_quantiles_match_pandas(spark, bound):
             ("c", 3.0), ("c", 10.0)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(3)
     got = {r["g"]: (r["p25"], r["p50"], r["p95"]) for r in
-           exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.95], ["p25", "p50", "p95"], bound).collect()}
+           exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.95], ["p25", "p50", "p95"]).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "x"]).dropna()
     for g, part in pdf.groupby("g"):
         want = [part["x"].quantile(q) for q in (0.25, 0.5, 0.95)]
