@@ -8,8 +8,9 @@ threshold that only one in a thousand other paragraphs exceeds, a paragraph stay
 unknown. A prediction counts once a template of the same family confirms it.
 
 Paragraphs are lines; lines of over 80 words are read in overlapping windows, so
-a notice inside running text is found too. Corpus paragraphs for training are at
-most ``sample``; all text is scanned.
+a notice inside running text is found too. Corpus paragraphs for training are about
+``sample`` whatever the corpus, their first 2,000 characters each; all text is
+scanned.
 
 Defined results: null and empty texts have no notices; a repeated notice gives a
 row for every paragraph it stands in.
@@ -192,9 +193,10 @@ class Scanner:
 
 
 def corpus_paragraphs(docs: DataFrame, text: str = "text", sample: int = 5_000) -> list[list[str]]:
-    """Words of at most ``sample`` paragraphs, one a document, that look like no template."""
+    """Words of about ``sample`` random paragraphs, one a document, that name no licence."""
     lines = F.split(F.col(text), "\n")
-    some = docs.filter(F.length(text) > 0).orderBy(F.xxhash64(text)).limit(sample).select(F.substring(F.element_at(
+    filled = docs.filter(F.length(text) > 0)
+    some = filled.sample(min(1.0, sample / max(filled.count(), 1)), seed=7).select(F.substring(F.element_at(
         lines, (1 + F.pmod(F.xxhash64(text), F.size(lines))).cast("int")), 1, 2_000).alias("line")).collect()
     names = {" ".join(WORD.findall(n.lower())) for group in NAMES.values() for n in group}
     words = [WORD.findall(r.line.lower())[:WINDOW] for r in some]
