@@ -28,7 +28,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import per_worker, stored
+from quarry.llm.storage import hashed_share, per_worker, stored
 from quarry.sources.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -162,17 +162,32 @@ def normalised(start: np.ndarray, move: np.ndarray, emit: np.ndarray, prior: flo
                         emit / emit.sum(0))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words from the lowest frequency on that at most ``most`` words reach, in steps of an eighth octave."""
+    step = F.floor(8 * F.log2("n"))
+    reached, lowest = 0, float("inf")
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        reached += r["count"]
+        if reached > most:
+            break
+        lowest = r.step
+    return counts.filter(step >= lowest)
+
+
 def codes_of(rows: Iterable) -> Iterator[np.ndarray]:
     return (np.frombuffer(r.codes, np.uint16) for r in rows)
 
 
 def train(texts: DataFrame, classes: int, states: int = 8, sample: int = 4_000, first_passes: int = 12,
           full_passes: int = 2) -> HiddenMarkov:
-    """Fit on the column ``codes``: some passes over at most ``sample`` texts, then passes over all."""
+    """Fit on the column ``codes``: some passes over about ``sample`` texts, then passes over all.
+
+    ``row`` is a unique number of each text.
+    """
     context = texts.sparkSession.sparkContext
-    some = stored(texts.orderBy(F.xxhash64("codes"), "codes").limit(sample).repartition(8), "sample")
+    some = stored(hashed_share(texts, "row", sample).repartition(8), "sample")
     seeds = [np.bincount(c, minlength=classes) for c in codes_of(
-        some.filter(F.length("codes") > 200).orderBy(F.xxhash64("codes", F.lit(1))).limit(states).collect())]
+        some.filter(F.length("codes") > 200).orderBy(F.xxhash64("row", F.lit(1))).limit(states).collect())]
     seeds += [np.random.default_rng(k).random(classes) for k in range(states - len(seeds))]
     emit = np.stack([s / s.sum() for s in seeds], 1)
     model = normalised(np.ones(states), np.eye(states) * 50 + 1, 100 * emit + 20 * emit.mean(1, keepdims=True))
@@ -201,7 +216,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     ends = learned.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, kinds = words + ends, distinct + (ends > 0)
-    best = [(r.word, r.n) for r in counts.orderBy(F.col("n").desc(), "word").limit(frequent).collect()]
+    best = [(r.word, r.n) for r in frequent_words(counts, frequent).collect()]
+    best.sort(key=lambda w: (-w[1], w[0]))
     size = np.ones(1 + ENDINGS)
     for r in counts.groupBy(ending_class(F.col("word")).alias("k")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
         size[r.k] += r.n
@@ -212,7 +228,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "id", "held_out",
                               encode("text").alias("e")).select("row", "id", "held_out", "e.*"), "encoded")
 
-    known = rows.filter(~F.col("held_out")).select("codes")
+    known = rows.filter(~F.col("held_out")).select("row", "codes")
     classes = 1 + ENDINGS + min(own, len(best))
     flat = HiddenMarkov(np.ones(1), np.ones((1, 1)), np.full((classes, 1), 1 / classes))
     model = context.broadcast(train(known, classes, **options) if ends else flat)

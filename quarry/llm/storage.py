@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import store_table
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,9 +16,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps, and tasks re-run after an executor is
     lost, read the same rows from storage that every executor reaches.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store_table(df, name)
+
+
+def hashed_share(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer: those whose unique ``key`` has a small hash.
+
+    A filter does it, so no task has to merge the rows of all others.
+    """
+    bits = 40
+    limit = (size << bits) // max(df.count(), 1)
+    return df.filter(F.shiftrightunsigned(F.xxhash64(key), 64 - bits) < limit)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -9,8 +9,8 @@ Labels say only whether a document is toxic. Its grade comes from the share of
 its words that hardly occur in clean documents: toxic documents are divided into
 three grades of equal size by that share.
 
-The model is fitted on at most ``sample`` labelled documents, those whose ids
-have the smallest hashes. A fifth of them is held out to choose the probability
+The model is fitted on about ``sample`` labelled documents, those whose ids have
+the smallest hashes, or on all if there are fewer. A fifth of them is held out to choose the probability
 from which a document counts as toxic. Scoring covers every document and its
 whole text.
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.storage import columns, free_name, per_worker, stored
+from quarry.llm.storage import columns, free_name, hashed_share, per_worker, stored
 from quarry.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -99,12 +99,12 @@ def fit_cumulative_link(rows: list[np.ndarray], grades: np.ndarray, n_features:
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, features: int = 3_000) -> SeverityModel:
-    """Fit on at most ``sample`` labelled documents with the ``features`` that tell most."""
+    """Fit on about ``sample`` labelled documents with the ``features`` that tell most."""
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = hashed_share(known, "doc_id", sample)
     words = F.udf(distinct_words, T.ArrayType(T.StringType(), False), useArrow=False)
-    # The chosen labels are at most ``sample`` rows.
+    # The chosen labels are about ``sample`` rows, whatever the corpus.
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "toxic", words("text").alias("words")), "labelled")
     # Near copies of a document would make its rare words look telling: one stays of those that
