@@ -50,6 +50,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
         self.regions: list[tuple[int, str]] = [(-1, "page")]  # parent and tag
+        self.titled: set[int] = set()  # regions with a heading of their own
         self.open: list[tuple[str, bool, int]] = [("page", False, 0)]  # tag, left out, region
         self.depth: dict[str, int] = {}
         self.text: list[str] = []
@@ -87,6 +88,8 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         _, out, region = self.open[-1]
+        if tag in ("h1", "h2") and not out:
+            self.titled.add(region)
         if tag in REGION and not out:
             self.regions.append((region, tag))
             region = len(self.regions) - 1
@@ -138,15 +141,18 @@ def threshold(values: np.ndarray) -> float:
     return at
 
 
-def article_region(blocks: list, regions: list) -> int:
+def article_region(blocks: list, regions: list, titled: set[int]) -> int:
     """The region that holds most of the dense text, as an article or main element if the page has one."""
     length = np.array([len(text) for text, _, _ in blocks], float)
     ratio = smoothed(length / np.array([max(tags, 1) for _, tags, _ in blocks]))
     dense = np.where(ratio >= threshold(ratio), length, 0)
-    mass = np.zeros(len(regions))
-    np.add.at(mass, [region for _, _, region in blocks], dense + length * 1e-6)
+    mass, total = np.zeros(len(regions)), np.zeros(len(regions))
+    at = [region for _, _, region in blocks]
+    np.add.at(mass, at, dense + length * 1e-6)
+    np.add.at(total, at, length)
     for k in range(len(regions) - 1, 0, -1):  # parents come first
         mass[regions[k][0]] += mass[k]
+        total[regions[k][0]] += total[k]
     for tag in ("article", "main"):
         named = [k for k, (_, name) in enumerate(regions) if name == tag and mass[k] > 0]
         if named:
@@ -158,8 +164,11 @@ def article_region(blocks: list, regions: list) -> int:
     while True:
         best = max(inner[at], key=lambda k: mass[k], default=0)
         if not best or mass[best] < 0.7 * mass[0]:
-            return at
+            break
         at = best
+    # A title often stands just outside the text that it belongs to.
+    outer = regions[at][0]
+    return outer if outer in titled and total[outer] < 1.2 * total[at] else at
 
 
 def main_text(html: str | None) -> str:
@@ -170,7 +179,7 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     if not parser.blocks:
         return ""
-    chosen = {article_region(parser.blocks, parser.regions)}
+    chosen = {article_region(parser.blocks, parser.regions, parser.titled)}
     for k, (parent, _) in enumerate(parser.regions):
         if parent in chosen:
             chosen.add(k)

@@ -11,6 +11,10 @@ PAGES = {
         f'<body><div id="top"><ul>{LINKS}</ul></div><div class="page"><div class="text"><h1>Title &amp; more</h1>'
         f'<p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><div class="sidebar"><p>{LONG}</p></div></div>'
         f'<div class="footer">Imprint</div></body>', ["Title & more", LONG, "Short.", LONG]),
+    "title outside the text": (
+        f'<header><h1>Site</h1></header><div id="a"><div>{"".join(f"<a href=x>Go {i}</a> " for i in range(9))}</div></div>'
+        f'<div class="post"><h1>Title</h1><div class="entry"><p>{LONG}</p><p>b</p></div></div><aside>{LONG}</aside>',
+        ["Title", LONG, "b"]),
     "parts inside the article": (
         f'<main><article><header><h1>T</h1></header><p>a&nbsp;b<br>c  <b>d</b>e</p><div class="ad">Buy {LONG}</div>'
         f'<form><p>Name</p><input></form><ul><li>one<li>two</ul><section id="comments"><p>{LONG}</p></section>'
