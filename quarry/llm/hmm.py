@@ -134,7 +134,7 @@ def log_likelihood(model: HiddenMarkov, pack: list) -> Iterator[tuple[int, float
 def expected_counts(model: HiddenMarkov, texts: Iterable[np.ndarray], longest: int = 256) -> list[np.ndarray]:
     """Baum-Welch counts of starts, moves and emissions over some texts."""
     start, move, emit = (np.zeros_like(x) for x in (model.start, model.move, model.emit))
-    for pack in packs(texts, longest=longest):
+    for pack in packs(texts, 200_000, longest):  # some 100 MB of state tables at a time
         _, flat, first = side_by_side(pack)
         given, forward, scales = model.emit[flat], np.empty((len(flat), len(start))), np.empty(len(flat))
         for t, (a, b) in enumerate(zip(first, first[1:])):
@@ -202,7 +202,7 @@ def train(texts: DataFrame, classes: int, states: int = 8, sample: int = 4_000,
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text",
-                frequent: int = 200_000, own: int = 16_000, **options) -> DataFrame:
+                frequent: int = 100_000, own: int = 16_000, **options) -> DataFrame:
     """Per row: its id, ``held_out``, token counts, ``base_score`` and ``score``, both log10 probabilities.
 
     Counts and the model come from the rows where ``held_out`` is false. The
