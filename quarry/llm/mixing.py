@@ -115,14 +115,15 @@ def mix_sources(docs: DataFrame, keys: Sequence[str] = ("doc_id", "text"), weigh
     sizes = stored(docs.select("source", row).select("source", "row.*"), "sizes")
     plan = hash_thresholds(sizes, source_targets(sizes, weights, most))
     # One row per source: Spark broadcasts it when it is small, and splits a hot source otherwise.
-    plan = plan.select(F.struct(*plan.columns).alias("_plan"))
-    temporary = free_name(docs, "row")
+    temporary, found = free_name(docs, "row"), free_name(docs, "plan")
+    plan = plan.select(F.struct(*plan.columns).alias(found))
+    mine = {c: F.col(found)[c] for c in ("source", "source_size", "target", "copies", "cut")}
     joined = docs.withColumn(temporary, row).join(
-        plan, F.col("source").eqNullSafe(F.col("_plan.source")), "left")
-    extra = (F.col(temporary)["hash"] < F.col("_plan.cut")).cast("long")
+        plan, F.col("source").eqNullSafe(mine["source"]), "left")
+    extra = (F.col(temporary)["hash"] < mine["cut"]).cast("long")
     return joined.select(*columns(docs, docs.columns), F.struct(
-        F.col(temporary)["size"].alias("size"), F.col("_plan.source_size").alias("source_size"),
-        F.col("_plan.target").alias("target"), (F.col("_plan.copies") + extra).alias("copies")).alias(name))
+        F.col(temporary)["size"].alias("size"), mine["source_size"].alias("source_size"),
+        mine["target"].alias("target"), (mine["copies"] + extra).alias("copies")).alias(name))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

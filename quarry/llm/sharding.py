@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import columns, free_name, stored
+from quarry.llm.storage import columns, stored
 from quarry.sources.tables import read_table
 
 SLOTS = 4096
@@ -74,14 +74,15 @@ def rebalance(placed: list[dict], shards: int) -> list[dict]:
 
 
 def slot_rows(df: DataFrame, keys: Sequence[str], size, slots: int = SLOTS) -> DataFrame:
-    """``df`` stored with its ``_slot``, ``_size`` and ``_at``, the row's position inside its slot.
+    """``df``'s rows as structs ``_row``, with ``_slot``, ``_size`` and ``_at``, the position inside the slot.
 
     Rows are numbered per input partition and slot, and partition counts give
     the offsets, so a hot slot is not gathered in one task.
     """
-    placed = stored(df.withColumns({
-        "_slot": F.pmod(F.xxhash64(*columns(df, list(keys))), F.lit(slots)).cast("int"), "_size": size,
-        "_id": F.monotonically_increasing_id()}).withColumn("_task", F.shiftright("_id", 33)), "slots")
+    placed = stored(df.select(
+        F.struct(*columns(df, df.columns)).alias("_row"),
+        F.pmod(F.xxhash64(*columns(df, list(keys))), F.lit(slots)).cast("int").alias("_slot"), size.alias("_size"),
+        F.monotonically_increasing_id().alias("_id")).withColumn("_task", F.shiftright("_id", 33)), "slots")
     counts = placed.groupBy("_slot", "_task").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_slot").orderBy("_task")) - F.col("_n")
     offsets = counts.select("_slot", "_task", before.alias("_before"))
@@ -120,7 +121,7 @@ def assign_shards(df: DataFrame, keys: Sequence[str], size, shards: int,
     found = rows.join(F.broadcast(lookup), (F.col("_slot") == F.col("_map.slot")) & (
         F.col("_part") == F.col("_map.part")))
     result = found.select(
-        *columns(df, [c for c in df.columns if c.lower() not in ("shard", "position", "virtual_slot")]),
+        *[F.col("_row")[c].alias(c) for c in df.columns if c.lower() not in ("shard", "position", "virtual_slot")],
         F.col("_map.shard").alias("shard"),
         (F.col("_map.first") + F.floor(F.col("_at") / F.col("_parts"))).cast("long").alias("position"),
         F.col("_slot").alias("virtual_slot"))

@@ -1,7 +1,6 @@
 import itertools
 import math
 import random
-import zlib
 from collections import Counter
 
 import numpy as np

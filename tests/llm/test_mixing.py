@@ -4,7 +4,7 @@ import pytest
 
 from quarry.llm.mixing import mix_sources, mixed_documents
 
-SCHEMA = "doc_id LONG, source STRING, text STRING, hash STRING, size STRING"
+SCHEMA = "doc_id LONG, source STRING, text STRING, hash STRING, plan STRING"
 
 
 def made_up(spark):

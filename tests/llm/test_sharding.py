@@ -10,7 +10,8 @@ from quarry.llm.sharding import assign_shards, document_shards, rebalance
 def docs(spark):
     rows = [(i if i % 3 else 7, "x" * (i * 37 % 900), "s") for i in range(6000)]  # a third have one key
     rows += [(None, None, "s"), (1, "", None), (1, "", None)]
-    return spark.createDataFrame(rows, "doc_id LONG, text STRING, shard STRING").repartition(5)
+    return spark.createDataFrame(rows, "doc_id LONG, text STRING, shard STRING").withColumn(
+        "_size", F.lit("kept")).withColumn("a.b", F.lit(1)).repartition(5)
 
 
 def size():
@@ -24,6 +25,8 @@ def test_bytes_are_near_equal_and_positions_gapless(docs):
         held[r.shard] += len(r.text or "") + 8
         places[r.shard].append(r.position)
         n += 1
+    assert out.columns == ["doc_id", "text", "_size", "a.b", "shard", "position", "virtual_slot"]
+    assert out.filter("_size = 'kept'").count() == n
     assert n == 6003 and set(held) == set(range(6))
     assert max(held.values()) - min(held.values()) < 0.02 * sum(held.values()) / 6
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
