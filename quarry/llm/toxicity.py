@@ -2,7 +2,9 @@
 
 A document has one score, a weighted sum over its distinct words: each word
 brings a weight for itself and for each of its beginnings, which catches
-inflected forms. Ordered thresholds on that score separate the severity grades,
+inflected forms. As chance matches add up with length, an allowance that grows with the
+square root of the number of distinct words comes off the score; it is learned with
+the weights. The root suits toxic texts too, whose telling words repeat as they get longer. Ordered thresholds on that score separate the severity grades,
 so all grades share the weights. The result is the expected grade.
 
 Labels say only whether a document is toxic. Its grade comes from the share of
@@ -48,22 +50,33 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in range(3, 7) if len(word) >= n)]
 
 
+def text_size(words):
+    """The square root of the number of distinct words, in thousands."""
+    return np.sqrt(words / 1000)
+
+
 @dataclass
 class SeverityModel:
-    """Weights by feature, the thresholds between grades 0, 1, 2 and 3, and the probability that counts as toxic."""
+    """Weights by feature, the thresholds between grades 0, 1, 2 and 3, the probability that counts as toxic, and
+    what comes off the score of a thousand distinct words."""
 
     weights: dict[str, float]
     thresholds: list[float]
     cut: float = 0.5
+    allowance: float = 0.0
 
 
 def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit_cumulative_link(rows: list[np.ndarray], grades: np.ndarray, n_features: int, steps: int = 600,
-                        rate: float = 0.1, penalty: float = 1e-3, prior: float = 0.6) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of P(grade <= k) = sigmoid(threshold[k] - score).
+def fit_cumulative_link(rows: list[np.ndarray], sizes: np.ndarray, grades: np.ndarray, n_features: int,
+                        steps: int = 600, rate: float = 0.1, penalty: float = 1e-3,
+                        prior: float = 0.6) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights, allowance and thresholds of P(grade <= k) = sigmoid(threshold[k] - score).
+
+    The score is the sum of a document's weights less the allowance times its size (see
+    ``text_size``). The allowance covers at least the matches usual in clean documents.
 
     ``rows`` lists the features of each document, repeats counted; all speak for
     higher grades, so weights start from ``prior``, are drawn to it and aren't
@@ -72,14 +85,16 @@ def fit_cumulative_link(rows: list[np.ndarray], grades: np.ndarray, n_features:
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
     top = int(grades.max())
+    clean = grades == 0
+    usual = np.bincount(feature[clean[owner]], minlength=n_features) / max(sizes[clean].sum(), 1e-3)
     share = np.array([(grades <= k).mean() for k in range(top)])
     start = np.log(share / (1 - share))
-    at = np.concatenate([np.full(n_features, prior), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
+    at = np.concatenate([np.full(n_features, prior), [prior * usual.sum()], start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     first, second = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, steps + 1):
-        gaps = np.exp(at[n_features + 1:])
-        cuts = np.concatenate([[-np.inf], at[n_features] + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(owner, at[feature], len(rows))
+        gaps = np.exp(at[n_features + 2:])
+        cuts = np.concatenate([[-np.inf], at[n_features + 1] + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
+        score = np.bincount(owner, at[feature], len(rows)) - at[n_features] * sizes
         upper, lower = sigmoid(cuts[grades + 1] - score), sigmoid(cuts[grades] - score)
         upper[grades == top], lower[grades == 0] = 1, 0
         chance = np.maximum(upper - lower, 1e-12)
@@ -89,13 +104,15 @@ def fit_cumulative_link(rows: list[np.ndarray], grades: np.ndarray, n_features:
         by_cut = by_cut[1:top + 1] / len(rows)
         gradient = np.concatenate([
             np.bincount(feature, slope[owner], n_features) - penalty * (at[:n_features] - prior),
+            [-slope @ sizes - penalty * (at[n_features] - prior * usual.sum())],
             [by_cut.sum()], by_cut[::-1].cumsum()[::-1][1:] * gaps])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         at = at + rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
         at[:n_features] = np.maximum(at[:n_features], 0)
-    gaps = np.exp(at[n_features + 1:])
-    return at[:n_features], at[n_features] + np.concatenate([[0], np.cumsum(gaps)])
+        at[n_features] = max(at[n_features], usual @ at[:n_features])
+    gaps = np.exp(at[n_features + 2:])
+    return at[:n_features], float(at[n_features]), at[n_features + 1] + np.concatenate([[0], np.cumsum(gaps)])
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, features: int = 3_000) -> SeverityModel:
@@ -138,19 +155,21 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fea
         return ([index[f] for fs in each for f in fs if f in index],
                 sum(not foul.isdisjoint(fs) for fs in each) / max(1, len(each)))
     encoded = F.udf(encode, "features ARRAY<INT>, share DOUBLE", useArrow=False)
-    data = rows.select("doc_id", "toxic", held_out.alias("held"), encoded("words").alias("x")).select(
-        "doc_id", "toxic", "held", "x.*").orderBy("doc_id", "toxic").collect()
+    data = rows.select("doc_id", "toxic", held_out.alias("held"), F.size("words").alias("size"), encoded("words").alias("x")).select(
+        "doc_id", "toxic", "held", "size", "x.*").orderBy("doc_id", "toxic").collect()
     toxic, held_rows = np.array([r.toxic > 0 for r in data]), np.array([r.held for r in data])
+    sizes = text_size(np.array([r.size for r in data]))
     share, found = np.array([r.share for r in data]), [np.array(r.features, np.int64) for r in data]
     fit = ~held_rows if (toxic & ~held_rows).any() and (~toxic & ~held_rows).any() else ~held_rows | True
     grades = np.where(toxic, 1 + np.searchsorted(np.quantile(share[toxic], [1 / 3, 2 / 3]), share), 0)
     used, ranks = np.unique(grades[fit], return_inverse=True)  # few toxic documents may leave a grade out
-    weights, cuts = fit_cumulative_link([x for x, f in zip(found, fit) if f], ranks, len(index))
+    weights, allowance, cuts = fit_cumulative_link(
+        [x for x, f in zip(found, fit) if f], sizes[fit], ranks, len(index))
     thresholds = [float(cuts[np.searchsorted(used, k) - 1]) for k in range(1, GRADES + 1) if k <= used[-1]]
-    chance = sigmoid(np.array([weights[x].sum() for x in found]) - thresholds[0])
+    chance = sigmoid(np.array([weights[x].sum() for x in found]) - allowance * sizes - thresholds[0])
     judged = held_rows if toxic[held_rows].any() else fit
     return SeverityModel({f: float(weights[i]) for f, i in index.items()}, thresholds,
-                         best_cut(chance[judged], toxic[judged]))
+                         best_cut(chance[judged], toxic[judged]), allowance)
 
 
 def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
@@ -176,7 +195,8 @@ class Scorer(dict):
         return weight
 
     def severity(self, text: str | None) -> tuple[float, int, bool]:
-        score = sum(sorted(map(self.__getitem__, distinct_words(text))))
+        words = distinct_words(text)
+        score = sum(sorted(map(self.__getitem__, words))) - self.model.allowance * text_size(len(words))
         above = sigmoid(score - self.cuts)  # P(grade > k)
         return float(above.sum()), int((above >= 0.5).sum()), bool(above[0] >= self.model.cut)
 

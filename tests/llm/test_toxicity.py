@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.llm.toxicity import document_severity, score_severity, train_severity, without_toxic
+from quarry.llm.toxicity import distinct_words, document_severity, score_severity, train_severity, without_toxic
 
 
 def made_up(spark):
@@ -47,6 +47,10 @@ def test_accuracy_on_labels_that_training_did_not_see(spark, data_dir):
     both, said, true = found.agg(F.count_if(F.expr("severity.toxic AND toxic = 1")), F.count_if("severity.toxic"),
                                  F.count_if(F.col("toxic") == 1)).first()
     assert both / said > 0.8 and both / true > 0.8
+    # Long texts match some telling words by chance; only those with many are toxic.
+    words = F.udf(lambda t: len(distinct_words(t)), "INT", useArrow=False)
+    long = found.filter(words("text") > 1000).select("severity.toxic", F.col("toxic").alias("label")).collect()
+    assert {r.label for r in long} == {0, 1} and all(r.toxic == (r.label == 1) for r in long)
 
 
 def test_query_on_odd_rows(spark, odd):
