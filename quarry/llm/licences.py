@@ -7,13 +7,14 @@ of other text. Its probabilities are calibrated on held-out examples: below the
 threshold that only one in a thousand other paragraphs exceeds, a paragraph stays
 unknown. A prediction counts once a template of the same family confirms it.
 
-Paragraphs are lines; lines of over 80 words are read in overlapping windows, so
-a notice inside running text is found too. Corpus paragraphs for training are about
+Lines are read one by one, and the whole text in overlapping windows of 80 words
+across line breaks, so notices inside running text or wrapped over several lines are
+found too. A notice belongs to the line where it starts. Corpus paragraphs for training are about
 ``sample`` whatever the corpus, their first 2,000 characters each; all text is
 scanned.
 
 Defined results: null and empty texts have no notices; a repeated notice gives a
-row for every paragraph it stands in.
+row for every line where it starts.
 """
 
 from __future__ import annotations
@@ -89,13 +90,15 @@ def ngrams(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
-def paragraphs(text: str | None) -> Iterator[tuple[int, list[str]]]:
-    """(line number from 0, words); long lines in windows that overlap by half."""
-    for k, line in enumerate((text or "").lower().split("\n")):
-        words = WORD.findall(line)
-        if words:
-            for i in range(0, max(len(words) - WINDOW // 2, 1), WINDOW // 2):
-                yield k, words[i:i + WINDOW]
+def pieces(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
+    """First and last position of every line of up to 80 words, then of windows over all words that overlap by half."""
+    at = 0
+    for words in lines:
+        if 0 < len(words) <= WINDOW:
+            yield at, at + len(words)
+        at += len(words)
+    for i in range(0, max(at - WINDOW // 2, min(at, 1)), WINDOW // 2):
+        yield i, min(i + WINDOW, at)
 
 
 @dataclass
@@ -165,31 +168,54 @@ class Scanner:
 
     def __init__(self, model: Classifier):
         self.model = model
-        self.templates: dict[str, list[set[str]]] = {}
+        self.templates: dict[str, list[tuple[set[str], int]]] = {}  # n-grams and number of words
         for family, text in templates():
-            self.templates.setdefault(family, []).append(ngrams(WORD.findall(text.lower())))
+            self.templates.setdefault(family, []).append((ngrams(words := WORD.findall(text.lower())), len(words)))
         # N-grams without which no family can win: those that speak for one more than for other text.
         gain = (model.weights[:-1, 1:] - model.weights[:-1, :1]).max(1)
         self.telling = {g for g, i in model.index.items() if gain[i] > 0 and " " in g}
 
-    def similarity(self, family: str, found: set[str]) -> float:
-        """The largest share of a template's n-grams that the paragraph holds."""
-        return max(len(t & found) / len(t) for t in self.templates[family])
+    def confirmed(self, family: str, words: list[str]) -> tuple[float, int, int]:
+        """The largest share of a template's n-grams that the words hold, and where these begin and end."""
+        found = ngrams(words)
+        similar, size, template = max(((len(t & found) / len(t), n, t) for t, n in self.templates[family]),
+                                      key=lambda m: m[:2])
+        held = [(w in template) + (" ".join(words[i:i + 2]) in template) for i, w in enumerate(words)]
+        start = max(range(max(len(words) - size, 0) + 1), key=lambda i: sum(held[i:i + size]))
+        inside = [i for i in range(start, min(start + size, len(words))) if held[i]] or [start]
+        return similar, inside[0], inside[-1] + 1
+
+    def stated(self, words: list[str]) -> Iterator[tuple[str, float]]:
+        """The family that the words state, with its probability."""
+        chance = self.model.probabilities(words)
+        if 1 - chance[0] > self.model.threshold:
+            winner = int(chance[1:].argmax())
+            yield self.model.families[winner], float(chance[winner + 1])
 
     def notices(self, text: str | None) -> list[tuple]:
-        best: dict[int, tuple] = {}
-        for k, words in paragraphs(text):
+        lines = [WORD.findall(line) for line in (text or "").lower().split("\n")]
+        every = [w for words in lines for w in words]
+        seen = []
+        for at, end in pieces(lines):
+            words = every[at:end]
             if self.telling.isdisjoint(map(" ".join, zip(words, words[1:]))):
                 continue
-            chance = self.model.probabilities(words)
-            winner = int(chance[1:].argmax())
-            if 1 - chance[0] <= self.model.threshold:
-                continue
-            family = self.model.families[winner]
-            similar = self.similarity(family, ngrams(words))
-            if similar >= 0.75 and (k not in best or chance[winner + 1] > best[k][2]):
-                best[k] = (k, family, float(chance[winner + 1]), similar)
-        return list(best.values())
+            for family, chance in self.stated(words):
+                similar, first, last = self.confirmed(family, words)
+                if similar >= 0.75:
+                    seen.append((similar * (last - first), family, chance, similar, at + first, at + last))
+        if not seen:
+            return []
+        # The same words can be read in a line and in two windows: the reading that explains most of them counts.
+        line_of = [k for k, words in enumerate(lines) for _ in words]
+        kept: list[tuple] = []
+        best: dict[tuple[int, str], tuple] = {}
+        for notice in sorted(seen, key=lambda n: (-n[0], -n[2], n[4])):
+            _, family, chance, similar, first, last = notice
+            if all(last <= n[4] or first >= n[5] for n in kept):
+                kept.append(notice)
+                best.setdefault((line_of[first], family), (line_of[first], family, chance, similar))
+        return sorted(best.values())
 
 
 def corpus_paragraphs(docs: DataFrame, text: str = "text", sample: int = 5_000) -> list[list[str]]:

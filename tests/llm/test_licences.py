@@ -34,6 +34,28 @@ def test_held_out_notices_and_plain_sentences(model):
         assert scanner.notices(text) == [], text
 
 
+# The usual line breaks of three notices without a title.
+WRAPPED = {
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+def test_notices_wrapped_over_lines(model):
+    scanner = Scanner(model)
+    for family, text in WRAPPED.items():
+        for before in ("", "other words\n\n" * 60):
+            assert [n[:2] for n in scanner.notices(before + text)] == [(before.count("\n"), family)], text
+
+
 def test_rows_for_every_paragraph(spark, model):
     notice = "Released under the MIT License."
     inside = " ".join(["other words here"] * 200 + [notice] + ["more of them"] * 200)
