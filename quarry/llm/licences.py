@@ -5,7 +5,8 @@ paragraph states, if any. It learns from notices made of the names and phrases
 below, with words changed or lost, and from paragraphs of the corpus as examples
 of other text. Its probabilities are calibrated on held-out examples: below the
 threshold that only one in a thousand other paragraphs exceeds, a paragraph stays
-unknown. A prediction counts once a template of the same family confirms it.
+unknown. A prediction counts once a template of the same family confirms it. Where
+a paragraph states a licence, other families named in it or known by their grant count too.
 
 Lines are read one by one, and the whole text in overlapping windows of 80 words
 across line breaks, so notices inside running text or wrapped over several lines are
@@ -171,6 +172,10 @@ class Scanner:
         self.templates: dict[str, list[tuple[set[str], int]]] = {}  # n-grams and number of words
         for family, text in templates():
             self.templates.setdefault(family, []).append((ngrams(words := WORD.findall(text.lower())), len(words)))
+        self.names = {f: [f" {' '.join(WORD.findall(n.lower()))} " for n in names] for f, names in NAMES.items()}
+        # Of a grant that names its licence, as the GPL's does, the name must stand there as well.
+        own = {f: set().union(*(ngrams(n.split()) for n in names)) for f, names in self.names.items()}
+        self.grants = {f: [(t := ngrams(WORD.findall(g.lower())), t & own[f]) for g in texts] for f, texts in GRANTS.items()}
         # N-grams without which no family can win: those that speak for one more than for other text.
         gain = (model.weights[:-1, 1:] - model.weights[:-1, :1]).max(1)
         self.telling = {g for g, i in model.index.items() if gain[i] > 0 and " " in g}
@@ -185,12 +190,21 @@ class Scanner:
         inside = [i for i in range(start, min(start + size, len(words))) if held[i]] or [start]
         return similar, inside[0], inside[-1] + 1
 
-    def stated(self, words: list[str]) -> Iterator[tuple[str, float]]:
-        """The family that the words state, with its probability."""
+    def named(self, family: str, words: list[str]) -> bool:
+        """Whether a name of the family or its grant stands in the words."""
+        text, found = f" {' '.join(words)} ", ngrams(words)
+        return any(n in text for n in self.names[family]) or any(
+            len(t & found) >= 0.75 * len(t) and own <= found for t, own in self.grants.get(family, []))
+
+    def stated(self, words: list[str]) -> Iterator[tuple[str, float, bool]]:
+        """The likeliest family and all that are named, each with its probability and whether it is named."""
         chance = self.model.probabilities(words)
         if 1 - chance[0] > self.model.threshold:
             winner = int(chance[1:].argmax())
-            yield self.model.families[winner], float(chance[winner + 1])
+            for k, family in enumerate(self.model.families):
+                named = self.named(family, words)
+                if named or k == winner:
+                    yield family, float(chance[k + 1]), named
 
     def notices(self, text: str | None) -> list[tuple]:
         lines = [WORD.findall(line) for line in (text or "").lower().split("\n")]
@@ -200,19 +214,20 @@ class Scanner:
             words = every[at:end]
             if self.telling.isdisjoint(map(" ".join, zip(words, words[1:]))):
                 continue
-            for family, chance in self.stated(words):
+            for family, chance, named in self.stated(words):
                 similar, first, last = self.confirmed(family, words)
                 if similar >= 0.75:
-                    seen.append((similar * (last - first), family, chance, similar, at + first, at + last))
+                    seen.append((similar * (last - first), family, chance, similar, at + first, at + last, named))
         if not seen:
             return []
         # The same words can be read in a line and in two windows: the reading that explains most of them counts.
+        # Only families that are named can share words, as in "under the MIT License or the GNU GPL".
         line_of = [k for k, words in enumerate(lines) for _ in words]
         kept: list[tuple] = []
         best: dict[tuple[int, str], tuple] = {}
-        for notice in sorted(seen, key=lambda n: (-n[0], -n[2], n[4])):
-            _, family, chance, similar, first, last = notice
-            if all(last <= n[4] or first >= n[5] for n in kept):
+        for notice in sorted(seen, key=lambda n: (not n[6], -n[0], -n[2], n[4])):
+            _, family, chance, similar, first, last, named = notice
+            if all(last <= n[4] or first >= n[5] for n in kept if n[1] == family or not named):
                 kept.append(notice)
                 best.setdefault((line_of[first], family), (line_of[first], family, chance, similar))
         return sorted(best.values())

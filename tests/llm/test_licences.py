@@ -56,6 +56,16 @@ def test_notices_wrapped_over_lines(model):
             assert [n[:2] for n in scanner.notices(before + text)] == [(before.count("\n"), family)], text
 
 
+def test_every_family_of_a_line(model):
+    scanner = Scanner(model)
+    both = "Licensed under the MIT License or the Apache License, Version 2.0"
+    far = "Released under the MIT License. " + "other words " * 200 + "Released under the GNU GPL. " + "more words " * 30
+    families = lambda text: [n[:2] for n in scanner.notices(text)]
+    assert families(both) == [(0, "Apache"), (0, "MIT")]
+    assert families(far + "Texts are available under CC BY-SA 4.0") == [(0, "CC-BY-SA"), (0, "GPL"), (0, "MIT")]
+    assert families("Distributed under the terms of the GNU Lesser General Public License, version 2.1") == [(0, "LGPL")]
+
+
 def test_rows_for_every_paragraph(spark, model):
     notice = "Released under the MIT License."
     inside = " ".join(["other words here"] * 200 + [notice] + ["more of them"] * 200)
