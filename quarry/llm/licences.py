@@ -176,9 +176,11 @@ class Scanner:
         # Of a grant that names its licence, as the GPL's does, the name must stand there as well.
         own = {f: set().union(*(ngrams(n.split()) for n in names)) for f, names in self.names.items()}
         self.grants = {f: [(t := ngrams(WORD.findall(g.lower())), t & own[f]) for g in texts] for f, texts in GRANTS.items()}
-        # N-grams without which no family can win: those that speak for one more than for other text.
+        # N-grams without which no family can win: those that speak for one more than for other text. Single
+        # words are too common for that, but for those that are a whole name, like GPLv3.
         gain = (model.weights[:-1, 1:] - model.weights[:-1, :1]).max(1)
         self.telling = {g for g, i in model.index.items() if gain[i] > 0 and " " in g}
+        self.telling |= {n.strip() for names in self.names.values() for n in names if " " not in n.strip()}
 
     def confirmed(self, family: str, words: list[str]) -> tuple[float, int, int]:
         """The largest share of a template's n-grams that the words hold, and where these begin and end."""
@@ -212,7 +214,7 @@ class Scanner:
         seen = []
         for at, end in pieces(lines):
             words = every[at:end]
-            if self.telling.isdisjoint(map(" ".join, zip(words, words[1:]))):
+            if self.telling.isdisjoint(words) and self.telling.isdisjoint(map(" ".join, zip(words, words[1:]))):
                 continue
             for family, chance, named in self.stated(words):
                 similar, first, last = self.confirmed(family, words)

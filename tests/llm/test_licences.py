@@ -56,6 +56,12 @@ def test_notices_wrapped_over_lines(model):
             assert [n[:2] for n in scanner.notices(before + text)] == [(before.count("\n"), family)], text
 
 
+def test_names_of_one_word(model):
+    scanner = Scanner(model)
+    for text, family in {"GPLv3": "GPL", "License: GPLv3": "GPL", "License: AGPLv3": "AGPL", "LGPLv3": "LGPL"}.items():
+        assert [n[1] for n in scanner.notices(text)] == [family], text
+
+
 def test_every_family_of_a_line(model):
     scanner = Scanner(model)
     both = "Licensed under the MIT License or the Apache License, Version 2.0"
