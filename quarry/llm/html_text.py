@@ -7,7 +7,10 @@ with a Gaussian, is high in an article and low among links and buttons; two
 clusters of these values give the threshold between them. The region that holds
 most of the dense text is the article, and all its blocks are kept, short ones
 too. What a page itself marks as something else (menus, footers, adverts,
-forms, comments) is left out everywhere.
+forms, comments) is left out everywhere. As names like "related-work" or
+"no-sidebar" can also stand on an article, a mark in a longer name or an anchor
+only counts where the text is thin, and none counts on what holds most of the
+dense text, unless the page has an article element elsewhere.
 
 Defined results: null and empty pages, and pages without text, give an empty
 text; markup that is never closed ends with the page.
@@ -40,45 +43,60 @@ MARKS = set("""ad ads advert advertisement adverts alert banner breadcrumb bread
 consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
 notice overlay pager pagination popup promo promotion recommended related respond search share sharing sidebar signup
 social sponsor sponsored subscribe toolbar topbar widget""".split())
+# Marks that are no usual topic of a section, so they count as ids too.
+PLACES = set("""breadcrumb breadcrumbs comments disqus footer masthead nav navbar respond sidebar toolbar
+topbar""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+IN_HEAD = set("base link meta noscript script style template title".split())
 WORD = re.compile(r"[a-z]+")
 
 
 class Blocks(HTMLParser):
-    """Collects (text, tags, region) of every block that may belong to an article."""
+    """Collects (pieces of text with their marks, tags, region) of every block that may belong to an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[list[tuple[int, str]], int, int]] = []
         self.regions: list[tuple[int, str]] = [(-1, "page")]  # parent and tag
-        self.titled: set[int] = set()  # regions with a heading of their own
-        self.open: list[tuple[str, bool, int]] = [("page", False, 0)]  # tag, left out, region
+        self.titled: list[tuple[int, int]] = []  # regions with a heading of their own, and its mark
+        self.marks: list[tuple[int, bool]] = [(-1, False)]  # the mark around it, and whether it is certain
+        self.named: set[int] = set()  # marks in which an article or main element starts
+        self.open: list[tuple[str, bool, int, int]] = [("page", False, 0, 0)]  # tag, left out, region, mark
         self.depth: dict[str, int] = {}
-        self.text: list[str] = []
+        self.text: list[tuple[int, str]] = []
         self.tags = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
-            self.blocks.append((text, self.tags, self.open[-1][2]))
+        if any(text.strip() for _, text in self.text):
+            self.blocks.append((self.text, self.tags, self.open[-1][2]))
             self.tags = 0
+        self.text = []
 
-    def marked(self, tag: str, attrs: list) -> bool:
+    def left_out(self, tag: str, attrs: list) -> bool:
         if tag in OTHER or tag == "header" and not self.depth.get("article"):
             return True
         if not attrs or tag in ("html", "body", "main"):
             return False
         values = dict(attrs)
-        said = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        found = MARKS.intersection(WORD.findall(said)) if said else set()
-        if tag == "article" or self.depth.get("article"):
-            found = found - {"header"}
-        return bool(found) or "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
+        return "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
+
+    def marked(self, tag: str, attrs: list) -> bool | None:
+        """Whether a mark in class, id or role is certain; None without one."""
+        if not attrs or tag in ("html", "body", "main") or tag in HEADINGS:
+            return None
+        values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
+        marks = MARKS - {"header"} if tag == "article" or self.depth.get("article") else MARKS
+        if marks.isdisjoint(WORD.findall(" ".join(values.values()))):
+            return None
+        names = f"{values.get('class', '')} {values.get('role', '')}".split()
+        return not marks.isdisjoint(names) or values.get("id") in marks & PLACES
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_element("head")  # its end tag can be omitted
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((self.open[-1][3], " "))
         if tag in BLOCK:
             self.end_block()
             if self.depth.get("p"):  # a paragraph can't hold a block
@@ -87,13 +105,19 @@ class Blocks(HTMLParser):
                 self.close_element("li", {"ul", "ol"})
         if tag in VOID:
             return
-        _, out, region = self.open[-1]
+        _, out, region, mark = self.open[-1]
         if tag in ("h1", "h2") and not out:
-            self.titled.add(region)
+            self.titled.append((region, mark))
         if tag in REGION and not out:
             self.regions.append((region, tag))
             region = len(self.regions) - 1
-        self.open.append((tag, out or self.marked(tag, attrs), region))
+        out = out or self.left_out(tag, attrs)
+        if not out and (certain := self.marked(tag, attrs)) is not None:
+            self.marks.append((mark, certain))
+            mark = len(self.marks) - 1
+        if not out and tag in ("article", "main"):
+            self.named.add(mark)
+        self.open.append((tag, out, region, mark))
         self.depth[tag] = self.depth.get(tag, 0) + 1
 
     def close_element(self, tag: str, until: set[str] = frozenset()) -> None:
@@ -105,7 +129,7 @@ class Blocks(HTMLParser):
             if self.open[k][0] in until:
                 return
             k -= 1
-        for name, _, _ in self.open[k:]:
+        for name, *_ in self.open[k:]:
             self.depth[name] -= 1
         del self.open[k:]
 
@@ -117,7 +141,19 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.text.append(data)
+            self.text.append((self.open[-1][3], data))
+
+    def kept_blocks(self) -> tuple[list[tuple[str, int, int]], set[int]]:
+        """(text, tags, region) of the blocks without what marks remove, and the regions with a heading."""
+        removed = removed_marks(self.blocks, self.marks, self.named) if len(self.marks) > 1 else set()
+        kept, tags = [], 0
+        for pieces, more, region in self.blocks:
+            tags += more
+            text = " ".join("".join(t for mark, t in pieces if mark not in removed).split())
+            if text:
+                kept.append((text, tags, region))
+                tags = 0
+        return kept, {region for region, mark in self.titled if mark not in removed}
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -141,6 +177,29 @@ def threshold(values: np.ndarray) -> float:
     return at
 
 
+def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int]) -> set[int]:
+    """The marks whose text is something beside the article, and all marks inside them."""
+    if not blocks:
+        return set()
+    length = np.array([sum(len(t.strip()) for _, t in pieces) for pieces, _, _ in blocks], float)
+    ratio = length / np.array([max(tags, 1) for _, tags, _ in blocks])
+    dense = ratio >= threshold(ratio)
+    total, thick = np.zeros(len(marks)), np.zeros(len(marks))
+    for (pieces, _, _), full in zip(blocks, dense):
+        for mark, text in pieces:
+            total[mark] += len(text.strip())
+            thick[mark] += len(text.strip()) * full
+    for k in range(len(marks) - 1, 0, -1):  # outer marks come first
+        total[marks[k][0]] += total[k]
+        thick[marks[k][0]] += thick[k]
+    removed: set[int] = set()
+    for k, (outer, certain) in enumerate(marks[1:], 1):
+        most = thick[k] > thick[0] / 2 and 0 not in named
+        if outer in removed or not most and (certain or thick[k] < total[k] / 2):
+            removed.add(k)
+    return removed
+
+
 def article_region(blocks: list, regions: list, titled: set[int]) -> int:
     """The region that holds most of the dense text, as an article or main element if the page has one."""
     length = np.array([len(text) for text, _, _ in blocks], float)
@@ -177,13 +236,14 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    if not parser.blocks:
+    blocks, titled = parser.kept_blocks()
+    if not blocks:
         return ""
-    chosen = {article_region(parser.blocks, parser.regions, parser.titled)}
+    chosen = {article_region(blocks, parser.regions, titled)}
     for k, (parent, _) in enumerate(parser.regions):
         if parent in chosen:
             chosen.add(k)
-    return "\n".join(text for text, _, region in parser.blocks if region in chosen)
+    return "\n".join(text for text, _, region in blocks if region in chosen)
 
 
 def extract_text(pages: DataFrame, name: str = "text", html: str = "html") -> DataFrame:

@@ -23,6 +23,14 @@ PAGES = {
         f'<div role="alert">Cookies {LONG}</div><article>Plain text<p>x &lt;y&gt; &#233;</p></article>'
         f'<article class="comment"><p>{LONG}{LONG}</p></article><!-- {LONG} -->', ["Plain text", "x <y> é"]),
     "never closed": (f"<html><nav><ul>{LINKS}</ul></nav><article><h1>T<p><b>{LONG}<p>b", ["T", LONG, "b"]),
+    "marks on the article": (
+        f'<nav>{LINKS}</nav><div class="layout no-sidebar"><article class="post category-social"><h1>T</h1><p>{LONG}</p>'
+        f'<h2 id="related-work">Related work</h2><p>{LONG}</p><section id="search"><h2>Search</h2><p>{LONG}</p></section>'
+        f'<div class="social-links">{LINKS}</div></article></div>',
+        ["T", LONG, "Related work", LONG, "Search", LONG]),
+    "certain mark on the whole text": (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><ul>{LINKS}</ul>', [LONG, LONG]),
+    "head without an end": (f"<html><head><title>T</title><meta charset=x><body><p>{LONG}</p>", [LONG]),
+    "head and body without tags": (f"<head><title>T</title><p>{LONG}</p>", [LONG]),
     "no text": ("<html><head><title>T</title></head><body><img></body>", []),
     "plain": ("just text", ["just text"]),
 }
