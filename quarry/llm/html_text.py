@@ -4,8 +4,8 @@ The standard library's parser streams tags and text. Text gathers into blocks
 (a paragraph, a heading, a list item), each with the number of tags met since
 the block before. The ratio of text to tags, smoothed over neighbouring blocks
 with a Gaussian, is high in an article and low among links and buttons; two
-clusters of these values give the threshold between them. The region that holds
-most of the dense text is the article, and all its blocks are kept, short ones
+clusters of these values give the threshold between them. The smallest region that holds
+all of the dense text is the article, and all its blocks are kept, short ones
 too. What a page itself marks as something else (menus, footers, adverts,
 forms, comments) is left out everywhere. As names like "related-work" or
 "no-sidebar" can also stand on an article, a mark in a longer name or an anchor
@@ -177,13 +177,19 @@ def threshold(values: np.ndarray) -> float:
     return at
 
 
+def dense_blocks(ratio: np.ndarray) -> np.ndarray:
+    """Which blocks are dense by themselves; in logarithms, so that one very long paragraph doesn't hide the others."""
+    ratio = np.log(ratio)
+    return ratio >= threshold(ratio)
+
+
 def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int]) -> set[int]:
     """The marks whose text is something beside the article, and all marks inside them."""
     if not blocks:
         return set()
     length = np.array([sum(len(t.strip()) for _, t in pieces) for pieces, _, _ in blocks], float)
     ratio = length / np.array([max(tags, 1) for _, tags, _ in blocks])
-    dense = ratio >= threshold(ratio)
+    dense = dense_blocks(ratio)
     total, thick = np.zeros(len(marks)), np.zeros(len(marks))
     for (pieces, _, _), full in zip(blocks, dense):
         for mark, text in pieces:
@@ -201,17 +207,21 @@ def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int])
 
 
 def article_region(blocks: list, regions: list, titled: set[int]) -> int:
-    """The region that holds most of the dense text, as an article or main element if the page has one."""
+    """The article or main element with most of the dense text, or else the smallest region with all of it."""
     length = np.array([len(text) for text, _, _ in blocks], float)
-    ratio = smoothed(length / np.array([max(tags, 1) for _, tags, _ in blocks]))
+    ratio = length / np.array([max(tags, 1) for _, tags, _ in blocks])
+    thick = dense_blocks(ratio)
+    ratio = smoothed(ratio)
     dense = np.where(ratio >= threshold(ratio), length, 0)
-    mass, total = np.zeros(len(regions)), np.zeros(len(regions))
+    mass, total, full = np.zeros(len(regions)), np.zeros(len(regions)), np.zeros(len(regions), int)
     at = [region for _, _, region in blocks]
     np.add.at(mass, at, dense + length * 1e-6)
     np.add.at(total, at, length)
+    np.add.at(full, at, thick)
     for k in range(len(regions) - 1, 0, -1):  # parents come first
         mass[regions[k][0]] += mass[k]
         total[regions[k][0]] += total[k]
+        full[regions[k][0]] += full[k]
     for tag in ("article", "main"):
         named = [k for k, (_, name) in enumerate(regions) if name == tag and mass[k] > 0]
         if named:
@@ -222,7 +232,7 @@ def article_region(blocks: list, regions: list, titled: set[int]) -> int:
     at = 0
     while True:
         best = max(inner[at], key=lambda k: mass[k], default=0)
-        if not best or mass[best] < 0.7 * mass[0]:
+        if not best or full[best] < full[0]:
             break
         at = best
     # A title often stands just outside the text that it belongs to.

@@ -23,6 +23,12 @@ PAGES = {
         f'<div role="alert">Cookies {LONG}</div><article>Plain text<p>x &lt;y&gt; &#233;</p></article>'
         f'<article class="comment"><p>{LONG}{LONG}</p></article><!-- {LONG} -->', ["Plain text", "x <y> é"]),
     "never closed": (f"<html><nav><ul>{LINKS}</ul></nav><article><h1>T<p><b>{LONG}<p>b", ["T", LONG, "b"]),
+    "two sections": (
+        f'<div id="top"><ul>{LINKS}</ul></div><div class="page"><section><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section>'
+        f'<section><p>{LONG}</p></section></div>', [LONG] * 4),
+    "long quotation": (
+        f'<div><ul>{LINKS}</ul></div><div><p>{LONG}</p><blockquote><p>{LONG * 4}</p></blockquote><p>End of it.</p></div>',
+        [LONG, LONG * 4, "End of it."]),
     "marks on the article": (
         f'<nav>{LINKS}</nav><div class="layout no-sidebar"><article class="post category-social"><h1>T</h1><p>{LONG}</p>'
         f'<h2 id="related-work">Related work</h2><p>{LONG}</p><section id="search"><h2>Search</h2><p>{LONG}</p></section>'
