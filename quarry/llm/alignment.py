@@ -25,10 +25,10 @@ counts as one document, repeated rows too.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,9 @@ ALIGNED = ("row long, " + ", ".join(f"{n} long" for n in NUMBERS)
            + ", groups_sha256 string, rest array<struct<pair: long, links: long, top: long>>")
 VECTOR = "bucket long, sizes array<long>, bits binary, pairs binary, counts binary"
 WORD_END = re.compile(r"(?<=\S)(?= +[^ ])")
+# How byte-level vocabularies of this kind cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ODD_WHITE = re.compile(r"\s(?: |\Z)")
 BUCKETS = 64
 
 
@@ -113,17 +116,23 @@ def byte_letters() -> dict[str, int]:
 class Aligner:
     """Both tokenizers, from the contents of their files."""
 
-    def __init__(self, files: tuple[str, bytes], remember: int = 300_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
+    def __init__(self, files: tuple[str, bytes]):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_str(files[0])
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
         self.b = SentencePieceProcessor(model_proto=files[1])
-        letters, vocabulary = byte_letters(), self.a.get_vocab(with_added_tokens=True)
+        model, letters = json.loads(files[0])["model"], byte_letters()
+        vocabulary = model["vocab"]
+        merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+        ranks = [vocabulary[m.replace(" ", "", 1)] for m in merged]
+        if ranks != sorted(ranks):
+            raise ValueError("the ids of the byte-level vocabulary don't follow its merges")
+        # Special tokens have no merge and aren't single bytes. Texts never yield them.
+        common = {p: i for p, i in vocabulary.items() if len(p) == 1} | {m.replace(" ", "", 1): i for m, i in zip(merged, ranks)}
+        spelled = {bytes(letters[c] for c in p): i for p, i in common.items()}
+        self.a = Encoding("byte_level", pat_str=WORDS, mergeable_ranks=spelled, special_tokens={})
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            self.bytes_a[i] = bytes(letters[c] for c in piece) if all(c in letters for c in piece) else piece.encode()
+        for piece, i in spelled.items():
+            self.bytes_a[i] = piece
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
@@ -131,24 +140,47 @@ class Aligner:
         self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         # Pieces that span a blank after another character would tie words together.
         self.whole = any(re.search("[^▁]▁", p) for p in pieces)
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
-        self.remember = remember
 
     def words(self, text: str) -> list[str]:
-        return [" " + text] if self.whole else WORD_END.split(" " + text)
-
-    def tokens(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Each word's ids in both vocabularies; none if the tokens don't spell the word."""
-        if len(self.known) > self.remember:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        first = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
-        second = self.b.encode([w[1:] for w in new], num_threads=1)
-        for w, a, b in zip(new, first, second):
-            plain = w.encode()
-            same = b"".join([self.bytes_a[i] for i in a]) == plain == b"".join([self.bytes_b[i] for i in b])
-            self.known[w] = (a, b) if same else ([], [])
-        return [self.known[w] for w in words]
+        """The words of a text, each without the blank before it."""
+        if self.whole:
+            return [text]
+        if ODD_WHITE.search(text) or text[0] == " ":
+            return [w[1:] for w in WORD_END.split(" " + text)]
+        return text.split(" ")
+
+    def tokens(self, words: list[str], together: int = 1000) -> tuple[np.ndarray, ...]:
+        """The ids of all words in both vocabularies, and each word's number of ids: none if they don't spell it.
+
+        Words go to the tokenizers as texts of ``together`` words. Where such a
+        text can't be cut into its words again, they go one by one.
+        """
+        inner = [w for w in words if w and not w[-1].isspace()]
+        texts = [inner[i:i + together] for i in range(0, len(inner), together)] if not self.whole else []
+        found = self._encoded(texts)
+        alone = [[w] for w in (words if self.whole else [w for w in words if not w or w[-1].isspace()])]
+        alone += [[w] for ws, f in zip(texts, found) if f is None for w in ws]
+        held = [(ws, f) for ws, f in zip(texts, found) if f is not None]
+        none = np.empty(0, np.int64), np.zeros(1, np.int64)
+        held += [(ws, f or (*none, *none)) for ws, f in zip(alone, self._encoded(alone))]
+        words[:] = [w for ws, _ in held for w in ws]
+        return tuple(np.concatenate(part) for part in zip((none[0], none[0], none[0], none[0]), *[f for _, f in held]))
+
+    def _encoded(self, texts: list[list[str]]) -> list[tuple[np.ndarray, ...] | None]:
+        joined = [" ".join(ws) for ws in texts]
+        first = [self.a.encode_ordinary(" " + t) for t in joined]
+        second, out = self.b.encode(joined, num_threads=1), []
+        for ws, text, *ids in zip(texts, joined, first, second):
+            plain, parts = (" " + text).encode(), []
+            ends = np.cumsum([len(w) + 1 for w in ws] if text.isascii() else [len(w.encode()) + 1 for w in ws])
+            for i, spelled, size in zip(ids, (self.bytes_a, self.bytes_b), (self.long_a, self.long_b)):
+                i = np.array(i, np.int64)
+                stops = np.cumsum(size[i])
+                last = np.searchsorted(stops, ends)
+                if b"".join([spelled[k] for k in i.tolist()]) == plain and (stops[last] == ends).all():
+                    parts += [i, np.diff(last + 1, prepend=0)]
+            out.append(tuple(parts) if len(parts) == 4 else None)
+        return out
 
 
 class Alignment:
@@ -157,15 +189,14 @@ class Alignment:
     def __init__(self, aligner: Aligner, texts: list[str | None]):
         index: dict[str, int] = {}
         places = [[index.setdefault(w, len(index)) for w in aligner.words(t)] if t else [] for t in texts]
-        tokens = aligner.tokens(list(index))
-        self.n_a = np.array([len(a) for a, _ in tokens], np.int64)
-        self.n_b = np.array([len(b) for _, b in tokens], np.int64)
-        places = [np.array(p, np.int64) for p in places]
+        words = list(index)
+        a, self.n_a, b, self.n_b = aligner.tokens(words)
+        moved = np.empty(len(words), np.int64)  # the tokenizers take the words in another order
+        moved[[index[w] for w in words]] = np.arange(len(words))
+        places = [moved[p] if p else moved[:0] for p in places]
         self.texts = [p if self.n_a[p].all() else p[:0] for p in places]
         self.text = np.repeat(np.arange(len(texts)), [len(p) for p in self.texts])
         self.place = np.concatenate(self.texts)
-        a = np.fromiter(chain.from_iterable(a for a, _ in tokens), np.int64, self.n_a.sum())
-        b = np.fromiter(chain.from_iterable(b for _, b in tokens), np.int64, self.n_b.sum())
         end_a, end_b = np.cumsum(aligner.long_a[a]), np.cumsum(aligner.long_b[b])
         cuts = np.intersect1d(end_a, end_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
@@ -175,10 +206,10 @@ class Alignment:
         step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         self.a = np.repeat(a, times)
         self.pair = self.a * len(aligner.bytes_b) + b[np.repeat(first_b[group_a], times) + step]
-        of_token = np.repeat(np.arange(len(tokens)), self.n_a)
+        of_token = np.repeat(np.arange(len(words)), self.n_a)
         self.word = np.repeat(of_token, times)
         last = np.cumsum(size_a) - 1
-        self.n_groups = np.bincount(of_token[last], minlength=len(tokens)) if len(cuts) else self.n_a
+        self.n_groups = np.bincount(of_token[last], minlength=len(words)) if len(cuts) else self.n_a
         self.ids, self.sizes, self.names = (a, b), (size_a, size_b), aligner.names
 
     def per_text(self, of_word: np.ndarray) -> np.ndarray:
@@ -210,7 +241,10 @@ class Alignment:
         a, b = ([names[i] for i in ids.tolist()] for ids in self.ids)
         groups, i, j = [], 0, 0
         for m, n in zip(*(s.tolist() for s in self.sizes)):
-            groups.append(a[i] + "|" + b[j] if m == n == 1 else ",".join(a[i:i + m]) + "|" + ",".join(b[j:j + n]))
+            if m == n == 1:
+                groups.append(f"{a[i]}|{b[j]}")
+            else:
+                groups.append(f"{','.join(a[i:i + m])}|{','.join(b[j:j + n])}")
             i, j = i + m, j + n
         words, i = [], 0
         for n in self.n_groups.tolist():
