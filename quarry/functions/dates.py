@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.functions.text import strip_all
+
 # Accepted sale-date layouts: (shape the trimmed text must fully match, Spark pattern).
 SALE_DATE_FORMATS = [
     (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
@@ -16,7 +18,7 @@ SALE_DATE_FORMATS = [
 
 def parse_mixed_date(col: Column | str, formats=SALE_DATE_FORMATS) -> Column:
     """Text to DATE trying each layout in turn; anything else, or an impossible day, is NULL."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = strip_all(col)
     attempts = [F.when(c.rlike(shape), F.try_to_date(c, pattern)) for shape, pattern in formats]
     return F.coalesce(*attempts)
 

@@ -1,20 +1,39 @@
-"""Exact quantiles (linear interpolation at q*(n-1)) that stay distributed.
+"""Exact quantiles (linear interpolation at q*(n-1)) without sorting the values.
 
-Values are first counted per (group, distinct value), a partial aggregate
-that shrinks repeated values map-side. The counts get running totals over
-range partitions of (group, value); each group's start and size come from a
-small aggregate, and only the values at the one or two ranks around each
-quantile are picked, so no task holds a group's values.
+Values are counted in buckets that keep their order: first by magnitude, eight
+buckets for each power of two, then by equal widths. Each group's running count
+over its buckets shows which bucket holds a wanted rank. Only the values of that
+bucket are counted again, in 4,096 narrower ones, until a bucket holds one value.
+Prices in cents take two counts, any doubles six at most.
+
+Counts are combined before they are shuffled, so a group with most of the rows
+costs no more than others, and no task holds a group's values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordinal import with_running_total
+from quarry.session import store_table
+
+NARROWER = 4096
+
+
+def magnitude(v: Column) -> Column:
+    """A whole number that grows with ``v``: its sign and power of two, in eighths. NaN comes last."""
+    size = F.floor((F.least(F.log2(F.abs(v)), F.lit(1024.0)) + 1080) * 8).cast("int")
+    return F.when(F.isnan(v), 1 << 20).when(v == 0, 0).when(v > 0, size).otherwise(-size)
+
+
+def _counted(rows: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Per bucket of ``keys`` its least and greatest value, the values before it and after its end."""
+    counts = rows.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    end = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    return counts.withColumn("_end", end).withColumn("_begin", F.col("_end") - F.col("_c"))
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
@@ -23,23 +42,31 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequen
     names = list(names or [f"q{i}" for i in range(len(qs))])
     keys = list(groups) or ["_g"]
     base = df if groups else df.withColumn("_g", F.lit(0))
-    counts = (base.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    cum = with_running_total(counts, [*[F.col(k) for k in keys], F.col("_v")], "_c", "_cum")
-    spans = cum.groupBy(*keys).agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
-    local = (cum.join(spans, keys)
-             .withColumn("_end", F.col("_cum") - F.col("_start"))
-             .withColumn("_begin", F.col("_end") - F.col("_c")))
-    picks = []
-    for i, q in enumerate(qs):
-        h = F.lit(q) * (F.col("_n") - 1)
-        for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            picks.append(F.max(F.when((F.col("_begin") <= k) & (k < F.col("_end")), F.col("_v")))
-                         .alias(f"_{side}{i}"))
-    agg = local.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
-    cols = []
-    for i, (q, n) in enumerate(zip(qs, names)):
-        h = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(n))
-    return agg.select(*groups, *cols)
+    rows = base.select(*keys, F.col(value).cast("double").alias("_v")).dropna(subset=[*groups, "_v"])
+    rows = store_table(rows, "quantile-values")
+    # Each quantile lies between two ranks; ``_part`` is how far towards the second.
+    first = _counted(rows, keys, magnitude(F.col("_v"))).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    places = [F.lit(q) * (F.col("_n") - 1) for q in qs]
+    ranks = F.array(*[F.struct(F.lit(2 * i + side).alias("_t"), rank(h).alias("_k"), (h - F.floor(h)).alias("_part"))
+                      for i, h in enumerate(places) for side, rank in enumerate((F.floor, F.ceil))])
+    inside = (F.col("_k") >= F.col("_begin")) & (F.col("_k") < F.col("_end"))
+    found = first.select(*keys, "_begin", "_end", "_least", "_most", F.inline(ranks)).filter(inside)
+    found = store_table(found.select(*keys, "_t", "_part", (F.col("_k") - F.col("_begin")).alias("_k"), "_least", "_most"),
+                        "quantile-ranks")
+    done = found.filter("_least = _most")
+    while (left := found.filter("_least < _most")).limit(1).count():
+        ranges = left.select(*keys, F.col("_least").alias("_lo"), F.col("_most").alias("_hi")).distinct()
+        v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+        near = rows.join(ranges, keys).filter((v >= lo) & (v <= hi))
+        counts = _counted(near, [*keys, "_lo"], F.floor((v - lo) / F.greatest(hi - lo, F.lit(5e-324)) * NARROWER))
+        asked = left.select(*keys, "_t", "_part", "_k", F.col("_least").alias("_lo"))
+        found = store_table(asked.join(counts, [*keys, "_lo"]).filter(inside).select(
+            *keys, "_t", "_part", (F.col("_k") - F.col("_begin")).alias("_k"), "_least", "_most"), "quantile-ranks")
+        done = done.unionByName(found.filter("_least = _most"))
+    picks = done.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_t") == t, F.col("_least"))).alias(f"_v{t}") for t in range(2 * len(qs))],
+        *[F.max(F.when(F.col("_t") == 2 * i, F.col("_part"))).alias(f"_p{i}") for i in range(len(qs))])
+    return picks.select(*groups, *[
+        (F.col(f"_v{2 * i}") + F.col(f"_p{i}") * (F.col(f"_v{2 * i + 1}") - F.col(f"_v{2 * i}"))).alias(n)
+        for i, n in enumerate(names)])

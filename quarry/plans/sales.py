@@ -18,6 +18,7 @@ from quarry.functions.dates import day_name, month_name
 from quarry.operators import clean, profile, reshape
 from quarry.operators.relational import top_k
 from quarry.session import materialize, output_path, store_table
+from quarry.sources.published import publish
 from quarry.sources.tables import read_table
 
 # SQL (DuckDB dialect) for the four accepted sale-date layouts, used by the reference queries below.
@@ -247,16 +248,12 @@ def clean_sales_feed(spark: SparkSession, root: str, out_dir: str | None = None,
                      view: str = "clean_sales") -> DataFrame:
     """Clean the feed, write it as Parquet and return what was written.
 
-    Each run writes a new folder (``out_dir/clean_sales``, or a versioned
-    sibling when an earlier run's output is there) and points ``view`` at it, so
-    readers of the view see the new rows in place of the earlier output.
-    Nothing is deleted that the job did not write itself in the same run.
+    The rows replace those of earlier runs for everyone who reads the stored
+    view ``view``. Each run writes a new folder, ``out_dir/clean_sales`` or a
+    versioned sibling when an earlier run's output is there; nothing is deleted.
     """
     cleaned = clean_sales(_feed(spark, root), read_table(spark, root, "offices"))
-    path = output_path(spark, out_dir, "clean_sales")
-    cleaned.write.mode("errorifexists").parquet(path)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
-    return spark.table(view)
+    return publish(cleaned, view, output_path(spark, out_dir, "clean_sales"))
 
 
 def fill_price_group_median(spark: SparkSession, root: str) -> DataFrame:

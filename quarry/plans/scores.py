@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,14 +46,28 @@ FROM score_sheets
 """
 
 
-def curve_scores(spark: SparkSession, root: str, curve: Callable[[int], int] = lambda s: min(s + 5, 100),
+def whole_score(value) -> int | None:
+    """A user function's result as a whole score, halves rounded up; None stays None."""
+    if value is None:
+        return None
+    if isinstance(value, bool) or not isinstance(value, (int, float, Decimal, np.number)) or not math.isfinite(value):
+        raise TypeError(f"a curve must return a number, not {value!r}")
+    return math.floor(Decimal(str(value)) + Decimal("0.5"))
+
+
+def curve_scores(spark: SparkSession, root: str, curve: Callable[[int], float] = lambda s: min(s + 5, 100),
                  bands=GRADE_BANDS) -> DataFrame:
     """Every score after a user's own function, with the grades before and after.
 
     ``curve`` is plain Python and gets one score; missing scores don't reach it.
+    It may return any number, which is rounded to a whole score. Anything else
+    is an error. Scores travel in batches, and each distinct score of a batch is
+    curved once.
     """
-    apply = F.udf(lambda s: None if s is None else curve(s), "int")
-    curved = _scores(spark, root).withColumn("curved", apply("score"))
+    def apply(scores: pd.Series) -> pd.Series:
+        curved = {s: whole_score(curve(int(s))) for s in scores.dropna().unique()}
+        return scores.map(curved).astype("Int32")
+    curved = _scores(spark, root).withColumn("curved", F.pandas_udf(apply, "int")("score"))
     return curved.select("student_id", "course", "term", "submitted_at", "score", "curved",
                          letter_grade(F.col("score"), bands).alias("grade"),
                          letter_grade(F.col("curved"), bands).alias("curved_grade"))

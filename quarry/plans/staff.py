@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import to_cents
 from quarry.operators import changes, profile, quality
+from quarry.operators.hierarchy import totals_below
 from quarry.operators.ordinal import with_position
 from quarry.operators.relational import found_flags, orphans
-from quarry.session import checkpoint_root, output_path, store_table
+from quarry.session import checkpoint_root, output_path, scratch_path, store_table
 from quarry.sources.tables import read_table, table_path
 
 DEPARTMENTS = quality.DEPARTMENTS
@@ -76,11 +77,11 @@ FROM staff
 
 
 def staff_above_average(spark: SparkSession, root: str, view: str = "staff_above_average") -> DataFrame:
-    """Employees earning more than the mean salary, defined as a named view over the table."""
+    """Employees earning more than the mean salary, as a stored view that outlives the session."""
     # The view names the files' folder, not a list of files, so it follows later changes.
     source = f"parquet.`{table_path(root, 'staff')}`"
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        CREATE OR REPLACE VIEW {view} AS
         SELECT emp_id, emp_name, emp_title, emp_salary FROM {source}
         WHERE emp_salary > (SELECT avg(emp_salary) FROM {source})""")
     return spark.table(view)
@@ -247,19 +248,21 @@ GROUP BY manager_id
 
 # ---------------------------------------------------------------- storage round trips
 
-def staff_table_setup(spark: SparkSession, root: str, schema: str = "quarry_hr") -> DataFrame:
+def staff_table_setup(spark: SparkSession, root: str, table: str = "quarry_hr.staff") -> DataFrame:
     """Create a typed staff table, load it, add a column, truncate it; describe its final columns.
 
     VARCHAR lengths are enforced on insert: a longer name or title fails the load.
+    A later run finds the empty table and uses it again; one that holds rows is refused.
     """
-    table = f"{schema}.staff_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    spark.sql(f"""CREATE TABLE {table} (emp_id BIGINT, emp_name VARCHAR(200), emp_title VARCHAR(100),
+    columns = "emp_id, emp_name, emp_title, emp_salary"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (emp_id BIGINT, emp_name VARCHAR(200), emp_title VARCHAR(100),
                   emp_salary DECIMAL(18,2)) USING parquet""")
-    _staff(spark, root).select("emp_id", "emp_name", "emp_title", "emp_salary").createOrReplaceTempView(
-        "_staff_load")
-    spark.sql(f"INSERT INTO {table} SELECT emp_id, emp_name, emp_title, emp_salary FROM _staff_load")
-    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (department STRING)")
+    if spark.table(table).limit(1).count():
+        raise ValueError(f"{table} holds rows; this job empties only what it loaded itself")
+    spark.sql(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {{staff}}", staff=_staff(spark, root))
+    if "department" not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (department STRING)")
     spark.sql(f"TRUNCATE TABLE {table}")
     described = spark.sql(f"DESCRIBE TABLE {table}").filter(
         ~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
@@ -269,20 +272,21 @@ def staff_table_setup(spark: SparkSession, root: str, schema: str = "quarry_hr")
         Window.orderBy(F.monotonically_increasing_id())).cast("int")).select("position", "col_name", "data_type")
 
 
-def staff_schema_rebuild(spark: SparkSession, root: str) -> DataFrame:
+def staff_schema_rebuild(spark: SparkSession, root: str, schema: str = "quarry_rebuild") -> DataFrame:
     """Build a schema with the staff table and drop both again; the state after each step.
 
-    The schema's name is new in every run, so nothing of other runs is touched,
-    and it is dropped with its tables also when a step fails.
+    ``schema`` belongs to this job. What a stopped run left in it goes in the
+    first step of the next. The table's files lie in the shared checkpoint
+    folder, in a new place for each run, so no step deletes another run's files.
     """
-    schema = f"quarry_rebuild_{uuid.uuid4().hex[:10]}"
+    home = scratch_path(spark, schema)
     columns = ["emp_id", "emp_name", "emp_title", "emp_salary"]
     rows = _staff(spark, root).select(*columns)
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     steps = [
         ("drop schema", lambda: spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")),
-        ("create schema", lambda: spark.sql(f"CREATE SCHEMA {schema}")),
-        ("create table", lambda: spark.sql(f"CREATE TABLE {schema}.employees ({types}) USING parquet")),
+        ("create schema", lambda: spark.sql(f"CREATE SCHEMA {schema} LOCATION '{home}'")),
+        ("create table", lambda: spark.sql(f"CREATE TABLE {schema}.employees ({types}) USING parquet LOCATION '{home}-employees'")),
         ("insert rows", lambda: rows.write.insertInto(f"{schema}.employees")),
         ("drop table", lambda: spark.sql(f"DROP TABLE {schema}.employees")),
         ("drop schema", lambda: spark.sql(f"DROP SCHEMA {schema} CASCADE")),
@@ -824,3 +828,24 @@ FROM staff m JOIN (SELECT manager_id, count(*)::BIGINT AS direct_reports,
                           avg(emp_salary)::DOUBLE AS reports_mean_salary
                    FROM staff WHERE manager_id IS NOT NULL GROUP BY manager_id) r ON r.manager_id = m.emp_id
 """
+
+
+def manager_org_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager everyone below them at any depth: how many, over how many levels, and their payroll."""
+    staff = _staff(spark, root)
+    below = totals_below(staff, "emp_id", "manager_id", "emp_salary")
+    return below.join(staff.select("emp_id", "emp_name"), "emp_id").select(
+        "emp_id", "emp_name", F.col("direct").alias("direct_reports"), "people", "levels", F.col("total").alias("payroll"))
+
+
+MANAGER_ORG_ROLLUP_SQL = """
+WITH RECURSIVE up(emp_id, boss, path) AS (
+    SELECT emp_id, emp_id, [emp_id] FROM staff
+    UNION ALL
+    SELECT up.emp_id, m.emp_id, list_append(path, m.emp_id) FROM up JOIN staff s ON s.emp_id = up.boss
+    JOIN staff m ON m.emp_id = s.manager_id WHERE NOT list_contains(path, m.emp_id))
+SELECT m.emp_id, m.emp_name, count(*) FILTER (len(path) = 2) AS direct_reports, count(*) AS people,
+       max(len(path) - 1)::INT AS levels, sum(s.emp_salary)::DECIMAL(28,2) AS payroll
+FROM up JOIN staff m ON m.emp_id = up.boss JOIN staff s ON s.emp_id = up.emp_id
+WHERE up.boss <> up.emp_id GROUP BY m.emp_id, m.emp_name
+"""

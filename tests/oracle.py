@@ -28,30 +28,49 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _split(v, numbers: list):
+    """What must be equal in ``v``; its numbers go to ``numbers``."""
     if v is None:
         return ("~null",)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("n", float(f"{v:.6g}") if abs(v) < 1e15 else v)
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(f"{float(v):.6g}"))
-    if isinstance(v, int):
-        return ("n", float(v)) if abs(v) < 2 ** 53 else ("i", v)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
+    if isinstance(v, (int, float, decimal.Decimal)):
+        numbers.append(v)
+        return ("n",)
     if isinstance(v, (dt.datetime, dt.date)):
         return ("t", v.isoformat())
     if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
+        return ("l", tuple(_split(x, numbers) for x in v))
     if isinstance(v, dict):
-        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("d", tuple((k, _split(v[k], numbers)) for k in sorted(v)))
     if isinstance(v, bytes | bytearray):
         return ("y", bytes(v))
     return ("s", str(v))
 
 
+def _close(a: list, b: list) -> bool:
+    """Whole numbers are equal, others nearly so: sums in another order differ in their last digits."""
+    return all(x == y if isinstance(x, int) and isinstance(y, int)
+               else math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def _unmatched(a: list, b: list) -> list:
+    """The rows of ``a`` without a partner in ``b``."""
+    a, b = sorted(a), sorted(b)
+    if len(a) == len(b) and all(map(_close, a, b)):
+        return []
+    left, alone = list(b), []
+    for x in a:
+        partner = next((i for i, y in enumerate(left) if _close(x, y)), None)
+        if partner is None:
+            alone.append(x)
+        else:
+            del left[partner]
+    return alone + left
+
+
 def _spark_value(v):
     if hasattr(v, "asDict"):
         return {k: _spark_value(x) for k, x in v.asDict().items()}
@@ -60,12 +79,17 @@ def _spark_value(v):
     return v
 
 
-def normalised_rows(columns, rows):
-    return sorted(tuple(_norm(r[i]) for i in range(len(columns))) for r in rows)
+def rows_by_text(rows) -> dict:
+    """The numbers of each row, by everything else in the row."""
+    out: dict = {}
+    for r in rows:
+        numbers: list = []
+        out.setdefault(tuple(_split(x, numbers) for x in r), []).append(numbers)
+    return out
 
 
 def compare(spark_df, con, sql: str) -> tuple[bool, str]:
-    """(equal, message) comparing column names and row multisets, floats to 6 significant digits."""
+    """(equal, message) comparing column names and row multisets, fractions up to a millionth."""
     cols = spark_df.columns
     srows = [tuple(_spark_value(x) for x in r) for r in spark_df.collect()]
     res = con.execute(sql)
@@ -73,10 +97,9 @@ def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     drows = res.fetchall()
     if [c.lower() for c in cols] != [c.lower() for c in dcols]:
         return False, f"columns differ: {cols} vs {dcols}"
-    a, b = normalised_rows(cols, srows), normalised_rows(dcols, drows)
-    if a == b:
-        return True, f"{len(a)} rows equal"
-    sa, sb = set(a), set(b)
-    only_s = [x for x in a if x not in sb][:3]
-    only_d = [x for x in b if x not in sa][:3]
-    return False, f"rows differ: spark {len(a)} duck {len(b)}; spark-only {only_s}; duck-only {only_d}"
+    a, b = rows_by_text(srows), rows_by_text(drows)
+    differ = [(k, alone[:3]) for k in [*a, *(k for k in b if k not in a)]
+              if (alone := _unmatched(a.get(k, []), b.get(k, [])))]
+    if not differ:
+        return True, f"{len(srows)} rows equal"
+    return False, f"rows differ: spark {len(srows)} duck {len(drows)}; for example {differ[:3]}"

@@ -1,12 +1,13 @@
 """Tables that jobs write beside their result, against a plain replay of the same requests."""
 
+import math
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
 
-from quarry.plans import logs, scores, staff
+from quarry.plans import logs, sales, scores, staff
 
 FIELDS = ["emp_name", "emp_title", "emp_salary"]
 
@@ -124,3 +125,39 @@ def test_schema_rebuild_leaves_nothing(spark, odd):
                     (3, "create table", True, 1, 0), (4, "insert rows", True, 1, n), (5, "drop table", True, 0, None),
                     (6, "drop schema", False, 0, None)]
     assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_user_function_with_fractions(spark, odd):
+    for r in scores.curve_scores(spark, odd, lambda s: s * 1.1).collect():
+        assert r.curved == (None if r.score is None else math.floor(r.score * 1.1 + 0.5))
+    with pytest.raises(Exception, match="must return a number"):
+        scores.curve_scores(spark, odd, lambda s: f"{s} points").collect()
+
+
+def test_published_rows_replace_earlier_ones(spark, odd, sf001, tmp_path):
+    other = spark.newSession()
+    first = sales.clean_sales_feed(spark, odd, str(tmp_path)).count()
+    assert other.table("clean_sales").count() == first
+    running = other.table("clean_sales")
+    second = sales.clean_sales_feed(spark, sf001, str(tmp_path)).count()
+    assert second != first and other.table("clean_sales").count() == second
+    assert running.count() == first  # a query that began before
+
+
+def test_stored_view_is_seen_by_other_sessions(spark, odd):
+    n = staff.staff_above_average(spark, odd).count()
+    assert spark.newSession().table("staff_above_average").count() == n
+
+
+def test_table_setup_again_leaves_one_table(spark, odd):
+    for _ in range(2):
+        assert [r.col_name for r in staff.staff_table_setup(spark, odd).collect()] == [
+            "emp_id", "emp_name", "emp_title", "emp_salary", "department"]
+    assert spark.sql("SHOW TABLES IN quarry_hr").filter("NOT isTemporary").count() == 1
+
+
+def test_schema_rebuild_after_a_stopped_run(spark, odd):
+    spark.sql("CREATE SCHEMA quarry_rebuild")
+    spark.sql("CREATE TABLE quarry_rebuild.left_over (a INT) USING parquet")
+    staff.staff_schema_rebuild(spark, odd)
+    assert not spark.catalog.databaseExists("quarry_rebuild")
