@@ -3,8 +3,9 @@
 Values are counted in buckets that keep their order: first by magnitude, eight
 buckets for each power of two, then by equal widths. Each group's running count
 over its buckets shows which bucket holds a wanted rank. Only the values of that
-bucket are counted again, in 4,096 narrower ones, until a bucket holds one value.
-Prices in cents take two counts, any doubles six at most.
+bucket are counted again: one by one if they are few, else in 4,096 narrower
+buckets. The input is read once for each count, two times unless a bucket holds
+more than ``FEW`` values; store it first if it is costly to compute.
 
 Counts are combined before they are shuffled, so a group with most of the rows
 costs no more than others, and no task holds a group's values.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.session import store_table
 
 NARROWER = 4096
+FEW = 100_000
 
 
 def magnitude(v: Column) -> Column:
@@ -43,7 +45,6 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequen
     keys = list(groups) or ["_g"]
     base = df if groups else df.withColumn("_g", F.lit(0))
     rows = base.select(*keys, F.col(value).cast("double").alias("_v")).dropna(subset=[*groups, "_v"])
-    rows = store_table(rows, "quantile-values")
     # Each quantile lies between two ranks; ``_part`` is how far towards the second.
     first = _counted(rows, keys, magnitude(F.col("_v"))).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy(*keys)))
@@ -51,19 +52,23 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequen
     ranks = F.array(*[F.struct(F.lit(2 * i + side).alias("_t"), rank(h).alias("_k"), (h - F.floor(h)).alias("_part"))
                       for i, h in enumerate(places) for side, rank in enumerate((F.floor, F.ceil))])
     inside = (F.col("_k") >= F.col("_begin")) & (F.col("_k") < F.col("_end"))
-    found = first.select(*keys, "_begin", "_end", "_least", "_most", F.inline(ranks)).filter(inside)
-    found = store_table(found.select(*keys, "_t", "_part", (F.col("_k") - F.col("_begin")).alias("_k"), "_least", "_most"),
-                        "quantile-ranks")
-    done = found.filter("_least = _most")
-    while (left := found.filter("_least < _most")).limit(1).count():
-        ranges = left.select(*keys, F.col("_least").alias("_lo"), F.col("_most").alias("_hi")).distinct()
+    asked = [*keys, "_t", "_part", (F.col("_k") - F.col("_begin")).alias("_k"), "_c", "_least", "_most"]
+    found = store_table(first.select(*keys, "_begin", "_end", "_c", "_least", "_most", F.inline(ranks)).filter(
+        inside).select(*asked), "quantile-ranks")
+    done = found.filter("NOT _least < _most")
+    while largest := found.filter("_least < _most").agg(F.max("_c")).first()[0]:
+        left = found.filter("_least < _most").select(*keys, "_t", "_part", "_k", F.col("_least").alias("_lo"),
+                                                     F.col("_most").alias("_hi"))
         v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-        near = rows.join(ranges, keys).filter((v >= lo) & (v <= hi))
-        counts = _counted(near, [*keys, "_lo"], F.floor((v - lo) / F.greatest(hi - lo, F.lit(5e-324)) * NARROWER))
-        asked = left.select(*keys, "_t", "_part", "_k", F.col("_least").alias("_lo"))
-        found = store_table(asked.join(counts, [*keys, "_lo"]).filter(inside).select(
-            *keys, "_t", "_part", (F.col("_k") - F.col("_begin")).alias("_k"), "_least", "_most"), "quantile-ranks")
-        done = done.unionByName(found.filter("_least = _most"))
+        near = rows.join(left.select(*keys, "_lo", "_hi").distinct(), keys).filter((v >= lo) & (v <= hi))
+        width = F.greatest(hi - lo, F.lit(5e-324))
+        counts = _counted(near, [*keys, "_lo"], v if largest <= FEW else F.floor((v - lo) / width * NARROWER))
+        found = left.join(counts, [*keys, "_lo"]).filter(inside).select(*asked)
+        if largest <= FEW:
+            done = done.unionByName(found)
+            break
+        found = store_table(found, "quantile-ranks")
+        done = done.unionByName(found.filter("NOT _least < _most"))
     picks = done.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_t") == t, F.col("_least"))).alias(f"_v{t}") for t in range(2 * len(qs))],
         *[F.max(F.when(F.col("_t") == 2 * i, F.col("_part"))).alias(f"_p{i}") for i in range(len(qs))])

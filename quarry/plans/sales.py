@@ -228,7 +228,7 @@ def clean_sales(feed: DataFrame, offices: DataFrame, fixes: Mapping[str, str] =
     cap reads only their price column.
     """
     step1 = clean.fill_from_lookup(feed, "state", "sales_office", offices, "office_name", "state")
-    step2 = clean.fill_group_median(step1, "product_id", "unit_price")
+    step2 = clean.fill_group_median(step1, "product_id", "unit_price", stats_from=feed)
     step3 = step2.withColumn("sale_date", parse_mixed_date("sale_date"))
     keys = ["product_id", "sale_date", "state", "sales_office", "department", "item_name",
             "quantity", "unit_price"]

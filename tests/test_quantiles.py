@@ -3,10 +3,13 @@ import random
 import numpy as np
 import pytest
 
+from quarry.operators import quantiles
 from quarry.operators.quantiles import exact_quantiles
 
 
-def test_equals_sorting_each_group(spark):
+@pytest.mark.parametrize("few", [100_000, 5])
+def test_equals_sorting_each_group(spark, monkeypatch, few):
+    monkeypatch.setattr(quantiles, "FEW", few)
     rnd = random.Random(8)
     values = {"cents": [round(rnd.lognormvariate(3, 1), 2) for _ in range(900)], "one": [4.5], "same": [7.0] * 50,
               "signs": [rnd.gauss(0, 1) * 10 ** rnd.randint(-9, 9) for _ in range(700)] + [0.0, -0.0],
