@@ -117,12 +117,31 @@ class Symbols:
         self.take(~joined)
 
 
-def anchors(levels: list[tuple[np.ndarray, ...]], ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """(name, first window, last window, text) of the anchors, by the latest level that has one."""
+class Stretches:
+    """Hashes of any stretch of the words."""
+
+    def __init__(self, words: np.ndarray):
+        factor = 0x9E3779B97F4A7C15
+        powers, self.back = (np.full(len(words) + 1, f, U) for f in (factor, pow(factor, -1, 2 ** 64)))
+        powers[0] = self.back[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        np.multiply.accumulate(self.back, out=self.back)
+        self.sums = np.concatenate((np.zeros(1, U), np.add.accumulate(words * powers[:-1])))
+
+    def names(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return _stir((self.sums[stop] - self.sums[start]) * self.back[start] + (stop - start).astype(U))
+
+
+def anchors(levels: list[tuple[np.ndarray, ...]], words: Stretches, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """(name, first window, last window, text) of the anchors, by the latest level that has one.
+
+    The name covers all words from which the anchor's existence follows. They
+    lie in each of its windows, and are more telling than the symbol's own.
+    """
     sizes = np.maximum(np.diff(ends) - width + 1, 0)
     left = np.repeat(ends[:-1], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     found = []
-    for turn, (names, text, low, high) in reversed(list(enumerate(levels))):
+    for turn, (text, low, high) in reversed(list(enumerate(levels))):
         at = np.searchsorted(low, left)
         at[at == len(low)] = 0
         fits = (low[at] >= left) & (high[at] <= left + width)
@@ -130,7 +149,7 @@ def anchors(levels: list[tuple[np.ndarray, ...]], ends: np.ndarray, width: int)
         if len(window):
             new = np.flatnonzero(np.concatenate(([True], (np.diff(symbol) != 0) | (np.diff(window) != 1))))
             last = np.append(new[1:], len(window)) - 1
-            name = _stir(names[symbol[new]] + U(turn))
+            name = _stir(words.names(low[symbol[new]], high[symbol[new]]) + U(turn))
             found.append((name.view(np.int64), window[new], window[last], text[symbol[new]]))
         left = left[~fits]
     if not found:
@@ -140,16 +159,17 @@ def anchors(levels: list[tuple[np.ndarray, ...]], ends: np.ndarray, width: int)
     return tuple(c[order] for c in found)
 
 
-def parse(texts: list[bytes], width: int, anchor_turns: int = 7, passage_turns: tuple[int, ...] = (12, 18)):
+def parse(texts: list[bytes], width: int, anchor_turns: int = 5, passage_turns: tuple[int, ...] = (9, 12, 18)):
     """The passages and anchors of each text, as Arrow lists."""
     names, ends = word_names(texts)
+    words = Stretches(names[1])
     symbols, levels, passages = Symbols(names, ends), [], []
 
     def note(high, low, start, stop, text):
         long = stop - start >= width
         passages.append([c[long] for c in (high, low, start, stop, text)])
     for turn in range(anchor_turns + 1):
-        levels.append((symbols.names[1].copy(), symbols.text, *symbols.sure))
+        levels.append((symbols.text, *symbols.sure))
         symbols.join_pairs(turn)
     turn = anchor_turns + 1
     while len(symbols.text):
@@ -173,7 +193,7 @@ def parse(texts: list[bytes], width: int, anchor_turns: int = 7, passage_turns:
         [pa.array(high[order].view(np.int64)), pa.array(low[order].view(np.int64)),
          pa.array((start[order] - begin).astype(np.int32)), pa.array((stop[order] - begin).astype(np.int32))],
         fields=list(PASSAGE))
-    name, begins, lasts, owner = anchors(levels, ends, width)
+    name, begins, lasts, owner = anchors(levels, words, ends, width)
     second = pa.StructArray.from_arrays(
         [pa.array(name), pa.array((begins - ends[owner]).astype(np.int32)),
          pa.array((lasts - ends[owner]).astype(np.int32))], fields=list(ANCHOR))
@@ -275,6 +295,14 @@ def with_ranges(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
         "of", "marked")
 
 
+def marked_rows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """(id, mark, text); only texts whose id occurs more than once need a mark to be told apart, others have 0."""
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    again = stored(rows.groupBy(F.col("id").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repeated_ids")
+    return rows.join(again, F.col("id").eqNullSafe(F.col("of")), "left").select(
+        "id", F.when(F.col("n") > 1, F.xxhash64("text")).otherwise(0).alias("mark"), "text")
+
+
 def repeated_words(rows: DataFrame, width: int) -> DataFrame:
     """(id, mark, ranges): the words that windows with an earlier copy cover, for rows (id, mark, text)."""
     symbols = stored(parsed(rows, width), "symbols")
@@ -309,7 +337,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     A word goes if a window of ``width`` words covers it whose words also start earlier.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
+    rows = marked_rows(docs, id_column, text)
     ranges = stored(repeated_words(rows, width), "repeats")
     rest = F.udf(kept_text, "n_words long, n_removed long, kept string", useArrow=False)
     return with_ranges(rows, ranges, "left").select(F.col("id").alias(id_column), rest("text", "ranges").alias("r")).select(
