@@ -17,6 +17,7 @@ from quarry.functions.dates import month_end, month_label, parse_mixed_date, wee
 from quarry.functions.dates import day_name, month_name
 from quarry.operators import clean, profile, reshape
 from quarry.operators.relational import top_k
+from quarry.operators.udf import GEOMETRIC_MEAN, LONGEST_RISE, Fold, fold_ordered
 from quarry.session import materialize, output_path, store_table
 from quarry.sources.published import publish
 from quarry.sources.tables import read_table
@@ -805,3 +806,27 @@ SELECT feed_file AS resend_file, line_no AS resend_line, received_at, o.file AS
        (epoch_us(received_at) - epoch_us(o.at)) / 1e6 AS delay_seconds, o IS NOT NULL AS matched
 FROM w WHERE resend
 """
+
+
+def user_price_folds(spark: SparkSession, root: str, folds: Mapping[str, Fold] | None = None) -> DataFrame:
+    """Each product's prices in order of arrival, folded by a user's own functions.
+
+    By default into their geometric mean and the most prices in a row that each
+    exceed the one before. Copies of a feed line count once.
+    """
+    prices = _feed(spark, root).select("product_id", "received_at", "feed_file", "line_no", "unit_price").filter(
+        "unit_price > 0").dropDuplicates(["feed_file", "line_no"])
+    return fold_ordered(prices, "product_id", ["received_at", "feed_file", "line_no"], "unit_price",
+                        dict(folds or {"geometric_mean": GEOMETRIC_MEAN, "longest_rise": LONGEST_RISE}), "prices")
+
+
+USER_PRICE_FOLDS_SQL = """
+WITH p AS (SELECT DISTINCT product_id, received_at, feed_file, line_no, unit_price FROM sales_feed WHERE unit_price > 0),
+b AS (SELECT *, coalesce(unit_price > lag(unit_price) OVER w, false) AS rises FROM p
+      WINDOW w AS (PARTITION BY product_id ORDER BY received_at, feed_file, line_no)),
+r AS (SELECT *, count(*) FILTER (NOT rises) OVER (
+          PARTITION BY product_id ORDER BY received_at, feed_file, line_no ROWS UNBOUNDED PRECEDING) AS run FROM b),
+n AS (SELECT product_id, run, count(*) AS length, sum(ln(unit_price)) AS logs FROM r GROUP BY ALL)
+SELECT product_id, sum(length)::BIGINT AS prices, exp(sum(logs) / sum(length)) AS geometric_mean,
+       max(length) AS longest_rise FROM n GROUP BY product_id
+"""
