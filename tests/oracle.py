@@ -88,6 +88,12 @@ def rows_by_text(rows) -> dict:
     return out
 
 
+def differences(first, second) -> list:
+    """What tells two lists of rows apart, their order aside; nothing if they are equal."""
+    a, b = (rows_by_text([tuple(_spark_value(x) for x in r) for r in rows]) for rows in (first, second))
+    return [(k, alone[:3]) for k in [*a, *(k for k in b if k not in a)] if (alone := _unmatched(a.get(k, []), b.get(k, [])))]
+
+
 def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     """(equal, message) comparing column names and row multisets, fractions up to a millionth."""
     cols = spark_df.columns
@@ -97,9 +103,7 @@ def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     drows = res.fetchall()
     if [c.lower() for c in cols] != [c.lower() for c in dcols]:
         return False, f"columns differ: {cols} vs {dcols}"
-    a, b = rows_by_text(srows), rows_by_text(drows)
-    differ = [(k, alone[:3]) for k in [*a, *(k for k in b if k not in a)]
-              if (alone := _unmatched(a.get(k, []), b.get(k, [])))]
+    differ = differences(srows, drows)
     if not differ:
         return True, f"{len(srows)} rows equal"
     return False, f"rows differ: spark {len(srows)} duck {len(drows)}; for example {differ[:3]}"

@@ -6,7 +6,7 @@ import pytest
 
 from quarry.plans import games, logs, sales, scores, shipments, staff
 from tests.test_reference_sql import CASES
-from tests.oracle import normalised_rows
+from tests.oracle import differences
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -39,11 +39,11 @@ def test_results_do_not_depend_on_partition_counts(spark, data_dir, job):
         spark.conf.set("spark.sql.files.maxPartitionBytes", "65536" if parts == "7" else "134217728")
         try:
             df = job(spark, root)
-            results.append(normalised_rows(df.columns, [tuple(r) for r in df.collect()]))
+            results.append(df.collect())
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert results[0] == results[1]
+    assert not differences(*results)
 
 
 @pytest.mark.parametrize("job", [logs.last_logs_per_logger, scores.latest_scores_per_student],
