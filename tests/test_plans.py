@@ -11,7 +11,11 @@ from tests.oracle import differences
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
-@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+# These two run functions that users write in Python.
+NATIVE = [c[0] for c in CASES if c[0].__name__ not in ("curve_scores", "user_price_folds")]
+
+
+@pytest.mark.parametrize("job", NATIVE, ids=[j.__name__ for j in NATIVE])
 def test_no_python_in_plan(spark, data_dir, job):
     df = job(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
