@@ -10,7 +10,9 @@ too. What a page itself marks as something else (menus, footers, adverts,
 forms, comments) is left out everywhere. As names like "related-work" or
 "no-sidebar" can also stand on an article, a mark in a longer name or an anchor
 only counts where the text is thin, and none counts on what holds most of the
-dense text, unless the page has an article element elsewhere.
+dense text, unless the page has an article element elsewhere. A form counts as such
+a mark, as some pages stand in one as a whole; its controls and labels never stay.
+Articles inside a list are taken for reader comments where other text can be the article.
 
 Defined results: null and empty pages, and pages without text, give an empty
 text; markup that is never closed ends with the page.
@@ -36,12 +38,12 @@ thead tr ul""".split())
 # Elements that can be the region of an article.
 REGION = set("article blockquote body center div main section table td".split())
 # Elements whose text never belongs to an article.
-OTHER = set("""aside button dialog footer form head iframe nav noscript object script select style svg template
-textarea title""".split())
+OTHER = set("""aside button datalist dialog footer head iframe label legend nav noscript object script select style svg
+template textarea title""".split())
 # Words in class, id and role that mark something beside the article.
 MARKS = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
-notice overlay pager pagination popup promo promotion recommended related respond search share sharing sidebar signup
+notice overlay pager pagination popup promo promotion recommended related replies respond search share sharing sidebar signup
 social sponsor sponsored subscribe toolbar topbar widget""".split())
 # Marks that are no usual topic of a section, so they count as ids too.
 PLACES = set("""breadcrumb breadcrumbs comments disqus footer masthead nav navbar respond sidebar toolbar
@@ -57,10 +59,12 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[list[tuple[int, str]], int, int]] = []
-        self.regions: list[tuple[int, str]] = [(-1, "page")]  # parent and tag
-        self.titled: list[tuple[int, int]] = []  # regions with a heading of their own, and its mark
+        self.regions: list[tuple[int, str]] = [(-1, "page")]  # parent and tag, "comment" for an article in a list
+        self.titled: list[tuple[int, int, str]] = []  # regions with a heading of their own, its mark and tag
         self.marks: list[tuple[int, bool]] = [(-1, False)]  # the mark around it, and whether it is certain
-        self.named: set[int] = set()  # marks in which an article or main element starts
+        self.named: set[int] = set()  # marks in which an article or main element starts, forms aside
+        self.forms: set[int] = set()  # marks that are forms
+        self.around: set[int] = set()  # forms around an article or main element
         self.open: list[tuple[str, bool, int, int]] = [("page", False, 0, 0)]  # tag, left out, region, mark
         self.depth: dict[str, int] = {}
         self.text: list[tuple[int, str]] = []
@@ -72,8 +76,11 @@ class Blocks(HTMLParser):
             self.tags = 0
         self.text = []
 
+    def in_article(self) -> bool:
+        return bool(self.depth.get("article") or self.depth.get("main"))
+
     def left_out(self, tag: str, attrs: list) -> bool:
-        if tag in OTHER or tag == "header" and not self.depth.get("article"):
+        if tag in OTHER or tag == "header" and not self.in_article():
             return True
         if not attrs or tag in ("html", "body", "main"):
             return False
@@ -81,11 +88,13 @@ class Blocks(HTMLParser):
         return "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
 
     def marked(self, tag: str, attrs: list) -> bool | None:
-        """Whether a mark in class, id or role is certain; None without one."""
+        """Whether a mark in class, id or role is certain; None without one. A form is a certain mark."""
+        if tag == "form":
+            return True
         if not attrs or tag in ("html", "body", "main") or tag in HEADINGS:
             return None
         values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        marks = MARKS - {"header"} if tag == "article" or self.depth.get("article") else MARKS
+        marks = MARKS - {"header"} if tag == "article" or self.in_article() else MARKS
         if marks.isdisjoint(WORD.findall(" ".join(values.values()))):
             return None
         names = f"{values.get('class', '')} {values.get('role', '')}".split()
@@ -107,16 +116,22 @@ class Blocks(HTMLParser):
             return
         _, out, region, mark = self.open[-1]
         if tag in ("h1", "h2") and not out:
-            self.titled.append((region, mark))
+            self.titled.append((region, mark, tag))
         if tag in REGION and not out:
-            self.regions.append((region, tag))
+            self.regions.append((region, "comment" if tag == "article" and self.depth.get("li") else tag))
             region = len(self.regions) - 1
         out = out or self.left_out(tag, attrs)
         if not out and (certain := self.marked(tag, attrs)) is not None:
             self.marks.append((mark, certain))
             mark = len(self.marks) - 1
+            if tag == "form":
+                self.forms.add(mark)
         if not out and tag in ("article", "main"):
-            self.named.add(mark)
+            outer = mark
+            while outer in self.forms:
+                self.around.add(outer)
+                outer = self.marks[outer][0]
+            self.named.add(outer)
         self.open.append((tag, out, region, mark))
         self.depth[tag] = self.depth.get(tag, 0) + 1
 
@@ -143,9 +158,9 @@ class Blocks(HTMLParser):
         if not self.open[-1][1]:
             self.text.append((self.open[-1][3], data))
 
-    def kept_blocks(self) -> tuple[list[tuple[str, int, int]], set[int]]:
-        """(text, tags, region) of the blocks without what marks remove, and the regions with a heading."""
-        removed = removed_marks(self.blocks, self.marks, self.named) if len(self.marks) > 1 else set()
+    def kept_blocks(self) -> tuple[list[tuple[str, int, int]], dict[int, str]]:
+        """(text, tags, region) of the blocks without what marks remove, and the highest heading of regions."""
+        removed = removed_marks(self.blocks, self.marks, self.named, self.around) if len(self.marks) > 1 else set()
         kept, tags = [], 0
         for pieces, more, region in self.blocks:
             tags += more
@@ -153,7 +168,11 @@ class Blocks(HTMLParser):
             if text:
                 kept.append((text, tags, region))
                 tags = 0
-        return kept, {region for region, mark in self.titled if mark not in removed}
+        titled: dict[int, str] = {}
+        for region, mark, tag in self.titled:
+            if mark not in removed:
+                titled[region] = min(tag, titled.get(region, tag))
+        return kept, titled
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -183,7 +202,7 @@ def dense_blocks(ratio: np.ndarray) -> np.ndarray:
     return ratio >= threshold(ratio)
 
 
-def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int]) -> set[int]:
+def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int], around: set[int]) -> set[int]:
     """The marks whose text is something beside the article, and all marks inside them."""
     if not blocks:
         return set()
@@ -200,14 +219,14 @@ def removed_marks(blocks: list, marks: list[tuple[int, bool]], named: set[int])
         thick[marks[k][0]] += thick[k]
     removed: set[int] = set()
     for k, (outer, certain) in enumerate(marks[1:], 1):
-        most = thick[k] > thick[0] / 2 and 0 not in named
+        most = k in around or thick[k] > thick[0] / 2 and 0 not in named
         if outer in removed or not most and (certain or thick[k] < total[k] / 2):
             removed.add(k)
     return removed
 
 
-def article_region(blocks: list, regions: list, titled: set[int]) -> int:
-    """The article or main element with most of the dense text, or else the smallest region with all of it."""
+def article_region(blocks: list, regions: list, titled: dict[int, str]) -> int:
+    """The article or main element with a title and most of the dense text, or else the smallest region with all of it."""
     length = np.array([len(text) for text, _, _ in blocks], float)
     ratio = length / np.array([max(tags, 1) for _, tags, _ in blocks])
     thick = dense_blocks(ratio)
@@ -218,14 +237,20 @@ def article_region(blocks: list, regions: list, titled: set[int]) -> int:
     np.add.at(mass, at, dense + length * 1e-6)
     np.add.at(total, at, length)
     np.add.at(full, at, thick)
+    own = mass.copy()  # without comments
+    headed = np.zeros(len(regions), bool)  # has the page's title
+    headed[[k for k, tag in titled.items() if tag == "h1"]] = True
     for k in range(len(regions) - 1, 0, -1):  # parents come first
-        mass[regions[k][0]] += mass[k]
-        total[regions[k][0]] += total[k]
-        full[regions[k][0]] += full[k]
-    for tag in ("article", "main"):
-        named = [k for k, (_, name) in enumerate(regions) if name == tag and mass[k] > 0]
+        outer, name = regions[k]
+        mass[outer] += mass[k]
+        own[outer] += 0 if name == "comment" else own[k]
+        total[outer] += total[k]
+        full[outer] += full[k]
+        headed[outer] |= headed[k] and name != "comment"
+    for tag in ("article", "main", "comment"):
+        named = [k for k, (_, name) in enumerate(regions) if name == tag and own[k] >= (1 if tag == "main" else 1e-9)]
         if named:
-            return max(named, key=lambda k: (mass[k], -k))
+            return max(named, key=lambda k: (headed[k], own[k], -k))
     inner: list[list[int]] = [[] for _ in regions]
     for k, (parent, _) in enumerate(regions[1:], 1):
         inner[parent].append(k)
@@ -251,7 +276,7 @@ def main_text(html: str | None) -> str:
         return ""
     chosen = {article_region(blocks, parser.regions, titled)}
     for k, (parent, _) in enumerate(parser.regions):
-        if parent in chosen:
+        if parent in chosen and parser.regions[k][1] != "comment":
             chosen.add(k)
     return "\n".join(text for text, _, region in blocks if region in chosen)
 

@@ -37,6 +37,23 @@ PAGES = {
     "certain mark on the whole text": (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><ul>{LINKS}</ul>', [LONG, LONG]),
     "head without an end": (f"<html><head><title>T</title><meta charset=x><body><p>{LONG}</p>", [LONG]),
     "head and body without tags": (f"<head><title>T</title><p>{LONG}</p>", [LONG]),
+    "page inside a form": (
+        f'<body><form action="x"><ul>{LINKS}</ul><div id="main"><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><p>b</p></div>'
+        f'<label>Name</label><input><select><option>One</select></form>', [LONG, LONG, LONG, "b"]),
+    "article inside a form": (
+        f'<form><ul>{LINKS}</ul><article><h1>T</h1><p>{LONG}</p></article><div class="comments"><p>{LONG * 3}</p></div></form>',
+        ["T", LONG]),
+    "form beside an article": (f'<article><p>{LONG}</p></article><form><p>{LONG * 3}</p></form>', [LONG]),
+    "comments as listed articles": (
+        f'<article><h1>T</h1><p>{LONG}</p></article><ol class="thread"><li><article><p>{LONG * 4}</p></article></ol>', ["T", LONG]),
+    "listed comments beside plain text": (
+        f'<main><h1>T</h1><p>{LONG}</p><ol><li><article><p>{LONG * 4}</p></article></ol></main>', ["T", LONG]),
+    "comments as articles in a section": (
+        f'<article><div><h1>T</h1></div><p>{LONG}</p></article><section><article><p>{LONG * 4}</p></article></section>',
+        ["T", LONG]),
+    "title in a header of main": (
+        f'<header><h1>Site</h1></header><main><header><h1>T</h1></header><p>{LONG}</p></main>', ["T", LONG]),
+    "only listed articles": (f'<ul><li><article><p>{LONG}</p></article></ul>', [LONG]),
     "no text": ("<html><head><title>T</title></head><body><img></body>", []),
     "plain": ("just text", ["just text"]),
 }
