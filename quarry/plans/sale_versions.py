@@ -15,8 +15,8 @@ from quarry.sources.tables import read_table
 LINE = ["feed_file", "line_no", "received_at", *SALE_VALUES]
 
 
-def sales_feed_latest_lines(spark: SparkSession, root: str, resend_prefix: str = "resend_") -> DataFrame:
-    """Each sale in its last version, with the number of its lines.
+def with_sale(lines: DataFrame, resend_prefix: str = "resend_") -> DataFrame:
+    """Distinct feed lines with ``sale``, the (received_at, feed_file, line_no) of the first line of their sale.
 
     A re-sent line belongs to the latest regular line with the same sale values
     that arrived before it; without one, re-sent lines of equal values are one
@@ -24,19 +24,28 @@ def sales_feed_latest_lines(spark: SparkSession, root: str, resend_prefix: str =
     others are sales of one line.
     """
     resent = F.element_at(F.split("feed_file", "/"), -1).startswith(resend_prefix)
-    lines = store_table(read_table(spark, root, "sales_feed").select(*LINE).distinct().withColumns(
+    lines = store_table(lines.select(*LINE).distinct().withColumns(
         {"_resent": F.coalesce(resent, F.lit(False)), "_values": F.xxhash64(*SALE_VALUES)}), "feed-lines")
     values = lines.filter("_resent").select("_values").distinct()
     place = F.struct("received_at", "feed_file", "line_no")
-    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
-    earlier = Window.partitionBy(*SALE_VALUES).orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.join(values, "_values", "left_semi").withColumn(
-        "_sale", F.max(F.when(~F.col("_resent"), place)).over(earlier))
-    found = found.withColumn("_sale", F.when(F.col("_resent"), F.col("_sale")).otherwise(place))
-    orphan = F.when(F.col("_sale").isNull(), F.struct(*SALE_VALUES))
-    merged = found.groupBy("_sale", orphan.alias("_orphan")).agg(
-        F.max_by(F.struct(*LINE), place).alias("_last"), F.count(F.lit(1)).cast("int").alias("versions"))
-    single = lines.join(values, "_values", "left_anti").select(*LINE, F.lit(1).alias("versions"))
+    by_arrival = Window.partitionBy(*SALE_VALUES).orderBy(F.unix_micros(F.col("received_at").cast("timestamp")))
+    before = by_arrival.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = by_arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    regular = F.max(F.when(~F.col("_resent"), place)).over(before)
+    orphan = F.min(F.when(F.col("_resent"), place)).over(so_far)
+    compared = lines.join(values, "_values", "left_semi").select(
+        *LINE, F.when(F.col("_resent"), F.coalesce(regular, orphan)).otherwise(place).alias("sale"), F.lit(True).alias("compared"))
+    single = lines.join(values, "_values", "left_anti").select(*LINE, place.alias("sale"), F.lit(False).alias("compared"))
+    return single.unionByName(compared)
+
+
+def sales_feed_latest_lines(spark: SparkSession, root: str, resend_prefix: str = "resend_") -> DataFrame:
+    """Each sale in its last version, with the number of its lines."""
+    lines = with_sale(read_table(spark, root, "sales_feed"), resend_prefix)
+    merged = lines.filter("compared").groupBy("sale").agg(
+        F.max_by(F.struct(*LINE), F.struct("received_at", "feed_file", "line_no")).alias("_last"),
+        F.count(F.lit(1)).cast("int").alias("versions"))
+    single = lines.filter("NOT compared").select(*LINE, F.lit(1).alias("versions"))
     return single.unionByName(merged.select("_last.*", "versions"))
 
 

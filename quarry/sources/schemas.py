@@ -11,6 +11,8 @@ SCHEMAS = {
     "sales_feed": "feed_file STRING, line_no INT, received_at TIMESTAMP_NTZ, product_id STRING, "
                   "sale_date STRING, state STRING, sales_office STRING, department STRING, "
                   "item_name STRING, quantity INT, unit_price DOUBLE",
+    "sales_corrections": "correction_id BIGINT, received_at TIMESTAMP_NTZ, feed_file STRING, line_no INT, "
+                         "sale_date STRING, quantity INT, unit_price DOUBLE",
     "staff": "emp_id BIGINT, emp_name STRING, emp_title STRING, department STRING, "
              f"emp_salary DECIMAL(18,2), manager_id BIGINT, hire_date DATE, address {ADDRESS}",
     "staff_intake": "intake_id BIGINT, batch_id BIGINT, record_no INT, submitted_at TIMESTAMP_NTZ, "

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["products", "offices", "sales_feed", "staff", "staff_intake", "staff_requests", "staff_followups", "app_logs",
+TABLES = ["products", "offices", "sales_feed", "sales_corrections", "staff", "staff_intake", "staff_requests", "staff_followups", "app_logs",
           "game_titles", "score_sheets", "raw_orders", "api_payloads", "events", "embeddings",
           "customer", "supplier", "part", "orders", "lineitem", "nation", "region"]
 
