@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import strip_all
 from quarry.functions.levels import LEVELS, level_rank, normalized_level
 from quarry.session import output_path
 from quarry.sources.tables import read_table
@@ -216,3 +217,43 @@ SELECT logger, ts::DATE AS day, count(*)::BIGINT AS records,
        max((epoch_us(ingested_at) - epoch_us(ts)) / 1e6) AS max_delay_seconds
 FROM app_logs GROUP BY ALL
 """
+
+
+def log_error_incidents(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
+    """Errors of a logger that follow one another by at most ``gap_minutes``, as one incident.
+
+    Errors within one stretch of that length always belong together, so they
+    are aggregated first. Only these stretches are put in order, and their number
+    depends on the time covered, not on the number of errors.
+    """
+    gap = gap_minutes * 60_000_000
+    errors = _logs(spark, root).distinct().select("logger", "ts", "message", normalized_level("level").alias("level")).filter(
+        F.col("level").isin("ERROR", "CRITICAL"))
+    last_line = F.element_at(F.split(strip_all("message"), "\n"), -1)
+    exception = F.when(F.contains("message", F.lit("Traceback (most recent call last):")),
+                       strip_all(F.substring_index(last_line, ":", 1)))
+    at = F.unix_micros(F.col("ts").cast("timestamp"))
+    stretches = errors.groupBy("logger", F.floor(at / gap).alias("stretch")).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.min(at).alias("first"), F.max(at).alias("last"),
+        F.count(F.lit(1)).alias("errors"), F.bool_or(F.col("level") == "CRITICAL").alias("critical"),
+        F.collect_set(exception).alias("exceptions"))
+    in_order = Window.partitionBy("logger").orderBy("stretch")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("incident", F.sum("starts").over(in_order))
+    return numbered.groupBy("logger", "incident").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("errors").alias("errors"),
+        F.bool_or("critical").alias("critical"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("exceptions")))).alias("exceptions")).drop("incident")
+
+
+LOG_ERROR_INCIDENTS_SQL = f"""
+WITH e AS (SELECT logger, ts, {LEVEL_SQL} AS level,
+                  CASE WHEN contains(message, 'Traceback (most recent call last):')
+                       THEN trim(split_part(string_split(trim(message, ' \t\n\r'), chr(10))[-1], ':', 1), ' \t\n\r') END AS x
+           FROM (SELECT DISTINCT * FROM app_logs) WHERE {LEVEL_SQL} IN ('ERROR', 'CRITICAL')),
+n AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY logger ORDER BY ts) > INTERVAL 10 MINUTE, true) AS starts FROM e),
+i AS (SELECT *, sum(starts::INT) OVER (PARTITION BY logger ORDER BY ts RANGE UNBOUNDED PRECEDING) AS incident FROM n)
+SELECT logger, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS errors, bool_or(level = 'CRITICAL') AS critical,
+       coalesce(list_sort(list(DISTINCT x) FILTER (x IS NOT NULL)), []) AS exceptions
+FROM i GROUP BY logger, incident
+"""

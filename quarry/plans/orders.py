@@ -54,32 +54,42 @@ def normalize_orders_1nf(spark: SparkSession, root: str) -> DataFrame:
         first.alias("cust_firstname"), rest.alias("cust_lastname"), "cust_address", "cust_email", "cust_pass")
 
 
-def order_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Each web order as an invoice: priced lines, and an adjustment when they miss the order total.
+MONEY = "decimal(18,2)"
+
+
+def invoice_line(name, quantity, price, amount):
+    return F.struct(name.alias("item_name"), quantity.cast("int").alias("quantity"), price.cast(MONEY).alias("price"),
+                    amount.cast(MONEY).alias("amount"))
+
+
+def priced_lines(orders: DataFrame) -> DataFrame:
+    """``orders`` with their item lists as ``lines`` of name, quantity, price and amount.
 
     Item names may hold commas and semicolons, so an item ends at its first
     quantity and price that a separator or the end of the text follows.
     """
     item = r"(?s)(.*?) x([0-9]+) @ ([0-9]+(?:\.[0-9]+)?)\s*(?:[,;]|\z)"
-    edge, money = r"^[\s,;]+|[\s,;]+\z", "decimal(18,2)"
+    edge = r"^[\s,;]+|[\s,;]+\z"
     text = F.coalesce(F.col("order_items"), F.lit(""))
     names, amounts, prices = (F.regexp_extract_all(text, F.lit(item), F.lit(k)) for k in (1, 2, 3))
 
-    def line(name, quantity, price, amount):
-        return F.struct(name.alias("item_name"), quantity.cast("int").alias("quantity"), price.cast(money).alias("price"),
-                        amount.cast(money).alias("amount"))
     none = F.lit(None)
-    lines = F.transform(F.arrays_zip(names.alias("n"), amounts.alias("q"), prices.alias("p")), lambda x: line(
-        F.regexp_replace(x["n"], edge, ""), x["q"].try_cast("int"), x["p"].try_cast(money),
-        x["q"].try_cast("int") * x["p"].try_cast(money)))
+    lines = F.transform(F.arrays_zip(names.alias("n"), amounts.alias("q"), prices.alias("p")), lambda x: invoice_line(
+        F.regexp_replace(x["n"], edge, ""), x["q"].try_cast("int"), x["p"].try_cast(MONEY),
+        x["q"].try_cast("int") * x["p"].try_cast(MONEY)))
     left = F.regexp_replace(F.regexp_replace(text, item, ""), edge, "")
-    rest = F.when(left != "", F.array(line(left, none, none, none))).otherwise(F.array().cast(
-        f"array<struct<item_name:string,quantity:int,price:{money},amount:{money}>>"))
-    priced = _orders(spark, root).select("order_ref", "order_total", F.concat(lines, rest).alias("lines"))
+    rest = F.when(left != "", F.array(invoice_line(left, none, none, none))).otherwise(F.array().cast(
+        f"array<struct<item_name:string,quantity:int,price:{MONEY},amount:{MONEY}>>"))
+    return orders.withColumn("lines", F.concat(lines, rest))
+
+
+def order_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Each web order as an invoice: priced lines, and an adjustment when they miss the order total."""
+    priced = priced_lines(_orders(spark, root)).select("order_ref", "order_total", "lines")
     total = F.aggregate("lines", F.lit(0).cast("decimal(28,2)"), lambda a, x: (
-        a + F.coalesce(x["amount"], F.lit(0).cast(money))).cast("decimal(28,2)"))
+        a + F.coalesce(x["amount"], F.lit(0).cast(MONEY))).cast("decimal(28,2)"))
     missing = F.col("order_total") - total
-    full = F.when(missing != 0, F.array_append("lines", line(F.lit("Adjustment"), none, none, missing))).otherwise(
+    full = F.when(missing != 0, F.array_append("lines", invoice_line(F.lit("Adjustment"), F.lit(None), F.lit(None), missing))).otherwise(
         F.col("lines"))
     return priced.select("order_ref", "order_total", full.alias("lines")).select(
         "order_ref", "order_total", F.size("lines").alias("n_lines"), "lines")
