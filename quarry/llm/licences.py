@@ -11,8 +11,9 @@ a paragraph states a licence, other families named in it or known by their grant
 Lines are read one by one, and the whole text in overlapping windows of 80 words
 across line breaks, so notices inside running text or wrapped over several lines are
 found too. A notice belongs to the line where it starts. Corpus paragraphs for training are about
-``sample`` whatever the corpus, their first 2,000 characters each; all text is
-scanned.
+``sample`` whatever the corpus, 80 words from a random place of each; all text is
+scanned. A text that the classifier takes for a notice, and that puts something under a licence
+which no template knows, gives the family "unknown". A denial ("not licensed under ...") gives none.
 
 Defined results: null and empty texts have no notices; a repeated notice gives a
 row for every line where it starts.
@@ -39,13 +40,15 @@ NOTICES = "ARRAY<STRUCT<paragraph: INT, family: STRING, probability: DOUBLE, sim
 # Names by which notices call the licence families.
 NAMES = {
     "MIT": ["MIT License", "MIT licence", "MIT/X11 license"],
-    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache Software License"],
+    "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache Software License",
+               "Apache-2.0"],
     "GPL": ["GNU General Public License, version 3", "GNU General Public License version 2 or later", "GNU GPL", "GPLv3",
-            "GPL-2.0 license"],
-    "LGPL": ["GNU Lesser General Public License, version 2.1", "GNU LGPL", "LGPLv3"],
-    "AGPL": ["GNU Affero General Public License, version 3", "GNU AGPL", "AGPLv3"],
-    "BSD": ["BSD License", "3-clause BSD license", "BSD 2-Clause License", "BSD-3-Clause license"],
-    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL-2.0 license"],
+            "GPL-2.0 license", "GPL-2.0", "GPL-3.0"],
+    "LGPL": ["GNU Lesser General Public License, version 2.1", "GNU LGPL", "LGPLv3", "LGPL-2.1", "LGPL-3.0"],
+    "AGPL": ["GNU Affero General Public License, version 3", "GNU AGPL", "AGPLv3", "AGPL-3.0"],
+    "BSD": ["BSD License", "3-clause BSD license", "BSD 2-Clause License", "BSD-3-Clause license", "BSD-3-Clause",
+            "BSD-2-Clause"],
+    "MPL": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL-2.0 license", "MPL-2.0"],
     "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License", "CC BY 3.0"],
     "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 3.0"],
     "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License",
@@ -58,13 +61,13 @@ PHRASES = [
     "{}", "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "Released under {}.",
     "This work is licensed under the {}.", "This work is licensed under {}.", "This file is part of a project under the {}.",
     "Distributed under the terms of the {}.", "Available under the {}, see the LICENSE file.",
-    "You may use, copy and modify this software under the terms of the {}.",
+    "You may use, copy and modify this software under the terms of the {}.", "SPDX-License-Identifier: {}", "License: {}",
 ]
 
 # Sentences by which a family is known without its name.
 GRANTS = {
     "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"],
+            "documentation files, to deal in the Software without restriction", "SPDX-License-Identifier: MIT", "License: MIT"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
     "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -80,6 +83,12 @@ OTHER = ["The driving license was issued by the public office.", "Work is releas
          "The university released a creative work under a new name."]
 
 
+# Something is put under a licence of any name, and the same denied; both over words joined by blanks.
+PLACED = re.compile(r"\b(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of the )?"
+                    r"(?:[a-z0-9]+ ){1,6}?licen[sc]e\b")
+DENIED = re.compile(r"\b(?:not|never|no longer|isn t|aren t|wasn t) (?:[a-z]+ ){0,2}(?:under|by) (?:(?:the|a|terms|of) )*")
+
+
 def templates() -> list[tuple[str, str]]:
     """(family, text) of every notice that names and phrases make, and the grants."""
     made = [(family, phrase.format(name)) for family, names in NAMES.items() for name in names for phrase in PHRASES]
@@ -164,6 +173,12 @@ def train_classifier(other: list[list[str]], seed: int = 7, copies: int = 12, st
     return model
 
 
+def denied(words: list[str], first: int, last: int) -> bool:
+    """Whether the notice at these positions is one that the text denies: a denial begins before it and leads up to it."""
+    before = "".join(w + " " for w in words[max(first - 9, 0):first])
+    return any(m.start() <= len(before) <= m.end() for m in DENIED.finditer(before + " ".join(words[first:last])))
+
+
 class Scanner:
     """Finds notices with a classifier and confirms them with the templates."""
 
@@ -216,10 +231,18 @@ class Scanner:
             words = every[at:end]
             if self.telling.isdisjoint(words) and self.telling.isdisjoint(map(" ".join, zip(words, words[1:]))):
                 continue
-            for family, chance, named in self.stated(words):
+            stated = list(self.stated(words))
+            for family, chance, named in stated:
                 similar, first, last = self.confirmed(family, words)
-                if similar >= 0.75:
-                    seen.append((similar * (last - first), family, chance, similar, at + first, at + last, named))
+                if similar >= 0.75 and not denied(every, at + first, at + last):
+                    # Beside another family's notice, the words of its own tell how likely this one is.
+                    own = self.model.probabilities(words[first:last])[1 + self.model.families.index(family)]
+                    seen.append((similar * (last - first), family, max(chance, float(own)), similar, at + first, at + last, named))
+            for place in PLACED.finditer(text := " ".join(words)) if stated else ():
+                first = at + text.count(" ", 0, place.start())
+                last = first + place.group().count(" ") + 1
+                if not denied(every, first, last):
+                    seen.append((0.0, "unknown", max(chance for _, chance, _ in stated), 0.0, first, last, False))
         if not seen:
             return []
         # The same words can be read in a line and in two windows: the reading that explains most of them counts.
@@ -239,15 +262,22 @@ def corpus_paragraphs(docs: DataFrame, text: str = "text", sample: int = 5_000)
     """Words of about ``sample`` random paragraphs, one a document, that name no licence."""
     lines = F.split(F.col(text), "\n")
     filled = docs.filter(F.length(text) > 0)
-    some = filled.sample(min(1.0, sample / max(filled.count(), 1)), seed=7).select(F.substring(F.element_at(
-        lines, (1 + F.pmod(F.xxhash64(text), F.size(lines))).cast("int")), 1, 2_000).alias("line")).collect()
+    line = F.element_at(lines, (1 + F.pmod(F.xxhash64(text), F.size(lines))).cast("int"))
+    some = filled.sample(min(1.0, sample / max(filled.count(), 1)), seed=7).select(F.split(line, r"\s+").alias("words"))
+    start = 1 + F.pmod(F.xxhash64("words"), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)))
+    # No licence word is longer than 40 letters; longer ones count as unknown all the same.
+    short = F.transform(F.slice("words", start.cast("int"), WINDOW), lambda w: F.left(w, F.lit(40)))
+    some = some.select(F.array_join(short, " ").alias("line")).collect()
     names = {" ".join(WORD.findall(n.lower())) for group in NAMES.values() for n in group}
     words = [WORD.findall(r.line.lower())[:WINDOW] for r in some]
     return [w for w in words if w and not any(n in " ".join(w) for n in names)]
 
 
 def find_licences(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
-    """A row for each paragraph with a confirmed notice: the columns of ``docs`` but the text, and those of NOTICES."""
+    """A row for each paragraph with a confirmed notice: the columns of ``docs`` but the text, and those of NOTICES.
+
+    A column of ``docs`` that has the name of one of these gives way to it.
+    """
     held = docs.sparkSession.sparkContext.broadcast(model)
     scan = F.udf(lambda t: per_worker(held, Scanner).notices(t), NOTICES, useArrow=False)
     name = free_name(docs, "notice")

@@ -62,6 +62,25 @@ def test_names_of_one_word(model):
         assert [n[1] for n in scanner.notices(text)] == [family], text
 
 
+def test_identifiers_unknown_licences_and_denials(model):
+    scanner = Scanner(model)
+    for text, families in {
+        "SPDX-License-Identifier: MIT": ["MIT"], "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL"], "Apache-2.0": ["Apache"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD"], "License: MIT": ["MIT"],
+        "Licensed under the Eclipse Public License 2.0": ["unknown"],
+        "The data is released under the Open Database License": ["unknown"],
+        "This code is not licensed under the MIT License": [], "It is no longer available under the GNU GPL": [],
+        "It is not covered by warranty. Licensed under the MIT License": ["MIT"],
+        "Wir fahren mit dem Rad, mit Freunden und mit Proviant": [], "The server runs version 2.0 of its software": [],
+    }.items():
+        assert [n[1] for n in scanner.notices(text)] == families, text
+
+
+def test_each_family_has_its_own_probability(model):
+    found = Scanner(model).notices("Licensed under the MIT License or the Apache License, Version 2.0")
+    assert [n[1] for n in found] == ["Apache", "MIT"] and all(n[2] > 0.5 for n in found)
+
+
 def test_every_family_of_a_line(model):
     scanner = Scanner(model)
     both = "Licensed under the MIT License or the Apache License, Version 2.0"
