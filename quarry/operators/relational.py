@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import store_table
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (which must break every tie), numbered 1..k.
@@ -20,6 +22,16 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def for_lookup(keys: DataFrame, most: int = 4_000_000) -> DataFrame:
+    """Short ``keys`` to join many rows with: stored, and broadcast if there are at most ``most``.
+
+    Spark plans a join from estimates, which can't tell that a filter leaves few
+    keys, and would shuffle the other side. Once counted, they let its rows stay in place.
+    """
+    keys = store_table(keys, "lookup-keys")
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL child key values with no parent row, with the number of child rows holding each.
 

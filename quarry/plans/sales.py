@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import month_end, month_label, parse_mixed_date, week_ending_sunday
 from quarry.functions.dates import day_name, month_name
 from quarry.operators import clean, profile, reshape
-from quarry.operators.relational import top_k
+from quarry.operators.relational import for_lookup, top_k
 from quarry.operators.udf import GEOMETRIC_MEAN, LONGEST_RISE, Fold, fold_ordered
 from quarry.session import materialize, output_path, store_table
 from quarry.sources.published import publish
@@ -774,12 +774,12 @@ def resend_reconciliation(spark: SparkSession, root: str, resend_prefix: str = "
     running window). No pairs of lines are formed, so a common combination of
     values costs one sorted pass, not a quadratic join.
     """
-    lines = _lines(_feed(spark, root), "received_at", *SALE_VALUES)
     base_name = F.element_at(F.split("feed_file", "/"), -1)
-    rows = lines.withColumn("_resend", base_name.startswith(resend_prefix)).withColumn(
-        "_values", F.xxhash64(*SALE_VALUES))
-    # Few sales are ever re-sent: only lines whose values may match one go on to the window.
-    rows = rows.join(rows.filter("_resend").select("_values").distinct(), "_values", "left_semi")
+    rows = _feed(spark, root).select("feed_file", "line_no", "received_at", *SALE_VALUES).withColumn(
+        "_resend", base_name.startswith(resend_prefix)).withColumn("_values", F.xxhash64(*SALE_VALUES))
+    # Few sales are ever re-sent: only lines whose values may match one are shuffled at all.
+    resent = for_lookup(rows.filter("_resend").select("_values").distinct())
+    rows = rows.join(resent, "_values", "left_semi").distinct()
     original = F.when(~F.col("_resend"), F.struct(F.col("feed_file").alias("file"), F.col("line_no").alias("line"),
                                                    F.col("received_at").alias("at")))
     w = (Window.partitionBy(*SALE_VALUES).orderBy("received_at", "feed_file", "line_no")
