@@ -2,50 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_label, parse_mixed_date
 from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.relational import for_lookup
 from quarry.plans.api import ORDER_PAGE_SCHEMA, usable_bodies
 from quarry.plans.sales import SALE_DAY_SQL, SALE_VALUES
 from quarry.session import store_table
 from quarry.sources.tables import read_table
 
-LINE = ["feed_file", "line_no", "received_at", *SALE_VALUES]
+PLACE = ["feed_file", "line_no", "received_at"]
 
 
-def with_sale(lines: DataFrame, resend_prefix: str = "resend_") -> DataFrame:
-    """Distinct feed lines with ``sale``, the (received_at, feed_file, line_no) of the first line of their sale.
+def with_sale(lines: DataFrame, resend_prefix: str = "resend_", columns: Sequence[str] = SALE_VALUES) -> DataFrame:
+    """Distinct feed lines with ``columns`` and ``sale``, the (received_at, feed_file, line_no) of the first line of their sale.
 
     A re-sent line belongs to the latest regular line with the same sale values
     that arrived before it; without one, re-sent lines of equal values are one
     sale. Only lines whose values were re-sent at all are compared; all
-    others are sales of one line.
+    others are sales of one line. These are shuffled once, to find copies, with
+    the asked columns and a hash of the rest.
     """
     resent = F.element_at(F.split("feed_file", "/"), -1).startswith(resend_prefix)
-    lines = store_table(lines.select(*LINE).distinct().withColumns(
-        {"_resent": F.coalesce(resent, F.lit(False)), "_values": F.xxhash64(*SALE_VALUES)}), "feed-lines")
-    values = lines.filter("_resent").select("_values").distinct()
+    lines = lines.select(*PLACE, *SALE_VALUES).withColumns(
+        {"_resent": F.coalesce(resent, F.lit(False)), "_values": F.xxhash64(*SALE_VALUES)})
+    values = for_lookup(lines.filter("_resent").select("_values").distinct())
+    kept = [*PLACE, *columns]
+    rest = [] if set(SALE_VALUES) <= set(columns) else ["_values"]
     place = F.struct("received_at", "feed_file", "line_no")
     by_arrival = Window.partitionBy(*SALE_VALUES).orderBy(F.unix_micros(F.col("received_at").cast("timestamp")))
     before = by_arrival.rangeBetween(Window.unboundedPreceding, -1)
     so_far = by_arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     regular = F.max(F.when(~F.col("_resent"), place)).over(before)
     orphan = F.min(F.when(F.col("_resent"), place)).over(so_far)
-    compared = lines.join(values, "_values", "left_semi").select(
-        *LINE, F.when(F.col("_resent"), F.coalesce(regular, orphan)).otherwise(place).alias("sale"), F.lit(True).alias("compared"))
-    single = lines.join(values, "_values", "left_anti").select(*LINE, place.alias("sale"), F.lit(False).alias("compared"))
+    compared = lines.join(values, "_values", "left_semi").distinct().select(
+        *kept, F.when(F.col("_resent"), F.coalesce(regular, orphan)).otherwise(place).alias("sale"), F.lit(True).alias("compared"))
+    single = lines.join(values, "_values", "left_anti").select(*kept, *rest).distinct().select(
+        *kept, place.alias("sale"), F.lit(False).alias("compared"))
     return single.unionByName(compared)
 
 
-def sales_feed_latest_lines(spark: SparkSession, root: str, resend_prefix: str = "resend_") -> DataFrame:
+def sales_feed_latest_lines(spark: SparkSession, root: str, resend_prefix: str = "resend_",
+                            columns: Sequence[str] = SALE_VALUES) -> DataFrame:
     """Each sale in its last version, with the number of its lines."""
-    lines = with_sale(read_table(spark, root, "sales_feed"), resend_prefix)
+    lines = with_sale(read_table(spark, root, "sales_feed"), resend_prefix, columns)
+    kept = [*PLACE, *columns]
     merged = lines.filter("compared").groupBy("sale").agg(
-        F.max_by(F.struct(*LINE), F.struct("received_at", "feed_file", "line_no")).alias("_last"),
+        F.max_by(F.struct(*kept), F.struct("received_at", "feed_file", "line_no")).alias("_last"),
         F.count(F.lit(1)).cast("int").alias("versions"))
-    single = lines.filter("NOT compared").select(*LINE, F.lit(1).alias("versions"))
+    single = lines.filter("NOT compared").select(*kept, F.lit(1).alias("versions"))
     return single.unionByName(merged.select("_last.*", "versions"))
 
 
@@ -78,7 +87,7 @@ QUALIFY row_number() OVER (PARTITION BY sale_file, sale_line, orphan
 def supplier_range_report(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: catalogue products, how many never sold, and the sales of the whole range."""
     amount = F.col("quantity") * F.col("unit_price")
-    sold = sales_feed_latest_lines(spark, root).groupBy("product_id").agg(
+    sold = sales_feed_latest_lines(spark, root, columns=["product_id", "quantity", "unit_price"]).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("quantity"), F.sum(amount).alias("revenue"))
     return read_table(spark, root, "products").select("product_id", "supplier").join(sold, "product_id", "left").groupBy(
         "supplier").agg(
@@ -111,7 +120,7 @@ def latest_web_orders(spark: SparkSession, root: str) -> DataFrame:
 def channel_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Sales, quantity and revenue per month of the stores and the web shop, with their share of the month."""
     fields = ["sale_date", "quantity", "unit_price"]
-    store = sales_feed_latest_lines(spark, root).select(F.lit("store").alias("channel"), *fields)
+    store = sales_feed_latest_lines(spark, root, columns=fields).select(F.lit("store").alias("channel"), *fields)
     web = latest_web_orders(spark, root).select(F.lit("web").alias("channel"), *fields)
     totals = store.unionByName(web).groupBy(month_label(parse_mixed_date("sale_date")).alias("month"), "channel").agg(
         F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),

@@ -26,3 +26,14 @@ def plan(df):
 
 def test_resent_lines_are_matched_without_shuffling_the_feed(spark, small, no_estimates):
     assert "SortMergeJoin" not in plan(sales.resend_reconciliation(spark, small))
+
+
+def test_latest_lines_are_found_without_joining_the_feed_by_a_shuffle(spark, small, no_estimates):
+    assert "SortMergeJoin" not in plan(sale_versions.sales_feed_latest_lines(spark, small))
+
+
+def test_latest_lines_with_some_columns(spark, odd):
+    some = ["product_id", "sale_date", "unit_price"]
+    got = sale_versions.sales_feed_latest_lines(spark, odd, columns=some)
+    want = sale_versions.sales_feed_latest_lines(spark, odd).select(got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
