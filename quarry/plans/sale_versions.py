@@ -132,10 +132,13 @@ def channel_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def chained_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Monthly price index per department, chained over the products priced in both months."""
-    priced = sales_feed_latest_lines(spark, root).filter("unit_price > 0").withColumn(
-        "month", month_label(parse_mixed_date("sale_date"))).filter("month IS NOT NULL")
+    sold = sales_feed_latest_lines(spark, root, columns=["product_id", "sale_date", "unit_price"])
+    # Stored, as the medians read them more than once.
+    priced = store_table(sold.filter("unit_price > 0").select(
+        "product_id", month_label(parse_mixed_date("sale_date")).alias("month"), "unit_price").filter(
+        "month IS NOT NULL"), "priced-sales")
     catalogue = read_table(spark, root, "products").select("product_id", "department")
-    medians = exact_quantiles(priced.select("product_id", "month", "unit_price"), ["product_id", "month"],
+    medians = exact_quantiles(priced, ["product_id", "month"],
                               "unit_price", [0.5], ["price"])
     prices = store_table(medians.join(catalogue, "product_id"), "month-prices")
     by_month = Window.partitionBy("department").orderBy("month")  # one row a month
