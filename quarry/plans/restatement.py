@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_label, parse_mixed_date
+from quarry.operators.relational import for_lookup
 from quarry.plans.sale_versions import SALES_FEED_LATEST_LINES_SQL, with_sale
 from quarry.plans.sales import SALE_DAY_SQL
 from quarry.session import store_table
@@ -39,17 +40,21 @@ def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
 
     A correction names a line and applies to that line's sale from the moment
     that both are there; the last one sent counts. Sales without a correction keep
-    one state and need no comparison, so only corrected sales are shuffled.
+    one state and need no comparison. Lines that were neither re-sent nor corrected
+    are such sales, so only the others are joined.
     """
-    lines = store_table(with_sale(read_table(spark, root, "sales_feed")), "sale-lines")
     corrections = read_table(spark, root, "sales_corrections").withColumnRenamed("received_at", "sent_at")
-    named = lines.select("feed_file", "line_no", "received_at", "sale")
+    line = F.xxhash64("feed_file", "line_no").alias("_line")
+    touched = for_lookup(corrections.select(line).distinct().withColumn("touched", F.lit(True)))
+    lines = with_sale(read_table(spark, root, "sales_feed"), columns=["sale_date", "quantity", "unit_price"])
+    lines = store_table(lines.select("*", line).join(touched, "_line", "left").drop("_line"), "sale-lines")
+    alone = F.col("touched").isNull() & ~F.col("compared")
+    named = lines.filter(~alone).select("feed_file", "line_no", "received_at", "sale")
     changes = store_table(corrections.join(named, ["feed_file", "line_no"]).select(
         "sale", micros(F.greatest("sent_at", "received_at")).alias("at"),
         state(1, "sent_at", F.col("correction_id")).alias("state")), "sale-changes")
-    first = lines.filter(F.col("sale") == F.struct("received_at", "feed_file", "line_no")).select(
-        "sale", micros(F.col("received_at")).alias("at"),
-        state(0, "received_at", F.lit(None).cast("long")).alias("state"))
+    own = [micros(F.col("received_at")).alias("at"), state(0, "received_at", F.lit(None).cast("long")).alias("state")]
+    first = lines.filter(~alone & (F.col("sale") == F.struct("received_at", "feed_file", "line_no"))).select("sale", *own)
 
     month_end = micros(F.add_months(F.to_date("month", "yyyy-MM"), 1).cast("timestamp"))
     corrected = changes.select("sale").distinct()
@@ -60,7 +65,8 @@ def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
     known = states.unionByName(asked, allowMissingColumns=True).select(
         "month", F.max("state").over(whole.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)).alias("then"),
         F.max("state").over(whole).alias("now")).filter("month IS NOT NULL")
-    single = first.join(corrected, "sale", "left_anti").select(
+    single = lines.filter(alone).select(*own).unionByName(
+        first.join(corrected, "sale", "left_anti").drop("sale")).select(
         F.col("state.month").alias("month"), "at", F.col("state").alias("now")).filter("month IS NOT NULL").select(
         "month", F.when(F.col("at") < month_end, F.col("now")).alias("then"), "now")
 

@@ -37,3 +37,14 @@ def test_latest_lines_with_some_columns(spark, odd):
     got = sale_versions.sales_feed_latest_lines(spark, odd, columns=some)
     want = sale_versions.sales_feed_latest_lines(spark, odd).select(got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_restatement_stores_only_what_it_needs(spark, small, monkeypatch):
+    stored = {}
+
+    def store(df, name):
+        stored[name] = df.columns
+        return df
+    monkeypatch.setattr(restatement, "store_table", store)
+    restatement.sales_restatement(spark, small)
+    assert not {"item_name", "state", "sales_office", "department"} & set(stored["sale-lines"])
