@@ -24,6 +24,23 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sales_table_keeps_state_only_for_resent_and_corrected_values(spark, tmp_path):
+    day = dt.datetime(2024, 1, 5)
+    lines = spark.createDataFrame([
+        (file, n, day + dt.timedelta(days=late), f"P{n}", "2024-01-05", "CA", "North", "Toys", "Kite", 1, 5.0)
+        for file, n, late in (("a.csv", 1, 0), ("a.csv", 2, 0), ("a.csv", 3, 0), ("a.csv", 4, 0), ("resend_b.csv", 2, 1))],
+        SCHEMAS["sales_feed"])
+    corrections = spark.createDataFrame([(1, day, "a.csv", 3, "2024-01-06", 2, 5.0)], SCHEMAS["sales_corrections"])
+    a, b, work = (str(tmp_path / part) for part in ("lines", "corrections", "work"))
+    lines.write.parquet(a)
+    corrections.write.parquet(b)
+    got = corrected_sales.update_sales(spark, a, b, work)
+    assert sorted((r.feed_file, r.line_no, r.quantity, r.versions, r.corrections) for r in got.collect()) == [
+        ("a.csv", 1, 1, 1, 0), ("a.csv", 3, 2, 1, 1), ("a.csv", 4, 1, 1, 0), ("resend_b.csv", 2, 1, 2, 0)]
+    kept = spark.read.parquet(f"{work}/compared").select("feed_file", "line_no").collect()
+    assert sorted(map(tuple, kept)) == [("a.csv", 2), ("a.csv", 3), ("resend_b.csv", 2)]
+
+
 def test_resent_lines_are_matched_without_shuffling_the_feed(spark, small, no_estimates):
     assert "SortMergeJoin" not in plan(sales.resend_reconciliation(spark, small))
 
