@@ -69,11 +69,9 @@ def csv_row_window(spark: SparkSession, root: str, skip: int = 2, n: int = 10,
     lines = read_table(spark, root, "sales_feed").dropDuplicates(["feed_file", "line_no"]).select(
         "feed_file", "line_no", "product_id", "sale_date")
     path = output_path(spark, out_dir, "feed_files_csv")
-    # All lines of one feed file go to one task, sorted, and become one file.
-    (lines.repartition("feed_file").sortWithinPartitions("feed_file", "line_no")
-     .write.mode("errorifexists").partitionBy("feed_file").options(**csv._COMMON).csv(path))
-    back = csv.read_csv(spark, path, "line_no INT, product_id STRING, sale_date STRING, feed_file STRING")
-    numbered = csv.with_row_in_file(back.select("*"))
+    csv.write_csv_by_key(lines, path, "feed_file", ["line_no"])
+    back = csv.read_csv(spark, path, "feed_file STRING, line_no INT, product_id STRING, sale_date STRING")
+    numbered = csv.with_row_in_file(back, last=skip + n)
     return (numbered.filter(F.col("row_in_file").between(skip + 1, skip + n))
             .select("feed_file", "row_in_file", "line_no", "product_id", "sale_date"))
 

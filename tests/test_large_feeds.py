@@ -65,3 +65,19 @@ def test_restatement_stores_only_what_it_needs(spark, small, monkeypatch):
     monkeypatch.setattr(restatement, "store_table", store)
     restatement.sales_restatement(spark, small)
     assert not {"item_name", "state", "sales_office", "department"} & set(stored["sale-lines"])
+
+
+def test_one_csv_file_for_each_key(spark, tmp_path):
+    # made-up cells for the test: quotes, separators, line breaks, empty text and NULL, also as keys
+    rows = [(k, n, text) for k in ("a/b.csv", "", None, 'q"=,') for n, text in enumerate(('x"y', "", None, "one\ntwo,", " é "))]
+    df = spark.createDataFrame(rows, "k string, n int, v string")
+    path = str(tmp_path / "files")
+    csv.write_csv_by_key(df, path, "k", ["n"])
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    back = csv.with_row_in_file(csv.read_csv(spark, path, df.schema), last=4)
+    assert sorted(map(str, back.collect())) == sorted(
+        str(r) for r in df.withColumn("row_in_file", F.col("n") + 1).filter("n < 4").collect())
+
+
+def test_row_window_reads_the_files_once(spark, small):
+    assert plan(files.csv_row_window(spark, small)).count("FileScan csv") == 1
