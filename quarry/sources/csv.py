@@ -32,9 +32,13 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write with a header line; fields holding ',', quotes or line breaks are quoted."""
-    df.write.mode(mode).options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 200_000) -> None:
+    """Write with a header line; fields holding ',', quotes or line breaks are quoted.
+
+    A file with line breaks inside fields can't be split, so one task reads it
+    whole. ``rows_per_file`` keeps files small however much a task writes.
+    """
+    df.write.mode(mode).options(**_COMMON).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def write_csv_by_key(df: DataFrame, path: str, key: str, order: Sequence[str]) -> None:

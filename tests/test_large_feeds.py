@@ -67,6 +67,13 @@ def test_restatement_stores_only_what_it_needs(spark, small, monkeypatch):
     assert not {"item_name", "state", "sales_office", "department"} & set(stored["sale-lines"])
 
 
+def test_csv_files_stay_small_however_much_a_task_writes(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    csv.write_csv(spark.range(0, 450_000, numPartitions=1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert csv.read_csv(spark, path, "id long").count() == 450_000
+
+
 def test_one_csv_file_for_each_key(spark, tmp_path):
     # made-up cells for the test: quotes, separators, line breaks, empty text and NULL, also as keys
     rows = [(k, n, text) for k in ("a/b.csv", "", None, 'q"=,') for n, text in enumerate(('x"y', "", None, "one\ntwo,", " é "))]
