@@ -44,9 +44,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_fi
 def write_csv_by_key(df: DataFrame, path: str, key: str, order: Sequence[str]) -> None:
     """Write the rows of each ``key`` as one CSV file with a header, in ``order``, all in the new folder ``path``.
 
-    There can be very many keys. Spark's own writer makes a folder for each and
-    takes far longer for that than for the rows, so each task writes its sorted
-    lines itself. A file gets its name once it is complete, also when a task runs twice.
+    There can be very many keys. Spark's own writer makes a folder for each and is
+    slower with them, so each task writes its sorted lines itself. A file gets its name once it is complete, also when a task runs twice.
     """
     from pyarrow import fs
     uri = path.replace("file:/", "file:///", 1) if path.startswith("file:/") and "://" not in path else path

@@ -88,3 +88,23 @@ def test_one_csv_file_for_each_key(spark, tmp_path):
 
 def test_row_window_reads_the_files_once(spark, small):
     assert plan(files.csv_row_window(spark, small)).count("FileScan csv") == 1
+
+
+def test_clustered_layout_gives_a_large_key_its_own_file(spark, tmp_path):
+    key = F.when(F.col("id") % 10 < 4, F.lit("k050")).when(F.col("id") % 100 == 9, F.lit(None)).otherwise(
+        F.format_string("k%03d", F.col("id") % 101))
+    df = spark.range(5000).select(key.alias("k"), "id")
+    path = str(tmp_path / "clustered")
+    layout.write_clustered(df, path, "k", most=500)
+    back = spark.read.parquet(path)
+    assert back.exceptAll(df).count() == 0 and back.count() == 5000
+    ranges = back.groupBy(F.input_file_name().alias("f")).agg(
+        F.min(F.coalesce("k", F.lit(""))).alias("lo"), F.max(F.coalesce("k", F.lit(""))).alias("hi"),
+        F.count(F.lit(1)).alias("n")).orderBy("lo").collect()
+    assert all(a["hi"] < b["lo"] for a, b in zip(ranges, ranges[1:]))
+    assert [r["n"] > 2000 for r in ranges if r["lo"] <= "k050" <= r["hi"]] == [True]
+    assert all(r["n"] <= 1000 for r in ranges if r["lo"] != "k050")
+    for name in os.listdir(path):
+        if name.endswith(".parquet"):
+            keys = [r[0] or "" for r in spark.read.parquet(f"{path}/{name}").coalesce(1).select("k").collect()]
+            assert keys == sorted(keys)
